@@ -1,0 +1,6 @@
+"""DuckDB SQL that states what some reports return, used to test them.
+
+Each constant is a query over the tables registered as views under their own names.
+"""
+
+ALL: dict[str, str] = {}
