@@ -127,3 +127,14 @@ def most_frequent_class_by_day(spark: SparkSession, tables_dir: str) -> DataFram
 def unlabeled_class_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that yield no record, with why: 'blank' or 'ids_only'."""
     return C.unlabeled_lines(_lines(spark, tables_dir))
+
+
+def class_counts_upsert(spark: SparkSession, tables_dir: str, year: int = 2026) -> DataFrame:
+    """Stored class counts kept current by monthly runs over newly landed files, then a final
+    run without cutoff; state (counts and the ledger of counted paths) lives in a new folder
+    under the checkpoint root."""
+    from spreadkit.plans import jobs, storage
+
+    lines = read_table(spark, tables_dir, "class_lines").select("path", "landed_at", "line")
+    state = storage.new_work_dir(spark, "class-counts-upsert")
+    return jobs.class_counts_upsert_runs(spark, lines, state, [*jobs.month_end_cutoffs(year), None])

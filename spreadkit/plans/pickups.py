@@ -163,3 +163,18 @@ def daily_pickup_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = pts.groupBy("day").agg(F.count(F.lit(1)).alias("n_points"))
     per_day = H.hull_diameter(H.convex_hull(pts, ["day"]), ["day"])
     return counts.join(per_day, "day").select("day", "n_points", "n_vertices", "diameter")
+
+
+def diameter_job(spark: SparkSession, tables_dir: str, k_sample: int = SAMPLE_K, seed: int = SEED, k_centers: int = CENTERS_K) -> DataFrame:
+    """The point-spread job: exact, sampled and k-center diameters of all valid pickups."""
+    from spreadkit.plans import jobs
+
+    return jobs.diameter_job(spark, read_table(spark, tables_dir, "pickup_lines"), k_sample, seed, k_centers).result
+
+
+def hull_diameter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact diameter through the hull; the hull vertices are written under the checkpoint root."""
+    from spreadkit.plans import jobs, storage
+
+    hull_dir = storage.new_work_dir(spark, "pickup-hull")
+    return jobs.hull_diameter_job(spark, read_table(spark, tables_dir, "pickup_lines"), hull_dir).result

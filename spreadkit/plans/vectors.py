@@ -15,6 +15,7 @@ from spreadkit.operators import pairs as P
 from spreadkit.operators import sampling as S
 from spreadkit.operators import selection as SEL
 from spreadkit.operators.diameter import centers_diameter, diameter_estimate
+from spreadkit.sources.points import point_line_rejects, read_points
 from spreadkit.sources.tables import read_table, spread
 from spreadkit.sources.vectors import feature_points, feature_vector_rejects as _rejects
 
@@ -124,3 +125,27 @@ def collection_spread(spark: SparkSession, tables_dir: str, k: int = K_PICK) ->
     centers = K.farthest_first(pts, D, k, group_cols=["collection"])
     diam = centers_diameter(centers, D, ["collection"]).withColumnRenamed("diameter", "diameter_kcenter")
     return counts.join(diam, "collection").select("collection", "n_points", "diameter_kcenter")
+
+
+LINE_D = 8
+
+
+def _vector_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread(read_table(spark, tables_dir, "vector_lines"))
+
+
+def vector_line_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature-vector lines that are well-formed 8-dimensional points of finite numbers."""
+    return read_points(_vector_lines(spark, tables_dir), LINE_D)
+
+
+def vector_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feature-vector line that is not a valid 8-dimensional point, with the reason."""
+    return point_line_rejects(_vector_lines(spark, tables_dir), LINE_D)
+
+
+def diversity_job(spark: SparkSession, tables_dir: str, k: int = K_PICK, L: int = GROUPS) -> DataFrame:
+    """Two-round diverse selection over the valid vectors of the landed vector lines."""
+    from spreadkit.plans import jobs
+
+    return jobs.diversity_job(spark, read_table(spark, tables_dir, "vector_lines"), k, L, LINE_D).result
