@@ -138,3 +138,110 @@ def class_counts_upsert(spark: SparkSession, tables_dir: str, year: int = 2026)
     lines = read_table(spark, tables_dir, "class_lines").select("path", "landed_at", "line")
     state = storage.new_work_dir(spark, "class-counts-upsert")
     return jobs.class_counts_upsert_runs(spark, lines, state, [*jobs.month_end_cutoffs(year), None])
+
+
+# DuckDB statements of what the reports above return, over the tables registered as views.
+# The tokenizer is restated with a window over exploded tokens, independent of the Spark form.
+_RECORDS_SQL = r"""
+WITH toks AS (
+    SELECT line_id, path, landed_at, list_filter(string_split(line, ' '), lambda x: x <> '') AS t
+    FROM class_lines
+), flat AS (
+    SELECT line_id, path, landed_at, unnest(t) AS tok, unnest(generate_series(0, len(t) - 1)) AS pos
+    FROM toks
+), tagged AS (
+    SELECT line_id, path, landed_at, tok, pos,
+           regexp_full_match(tok, '[0-9]+') AS is_id,
+           COALESCE(last_value(CASE WHEN regexp_full_match(tok, '[0-9]+') THEN CAST(tok AS BIGINT) END IGNORE NULLS)
+                    OVER (PARTITION BY line_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS record_id
+    FROM flat
+), records AS (
+    SELECT line_id, CAST(pos AS INTEGER) AS token_no, record_id, tok AS class, path, landed_at
+    FROM tagged WHERE NOT is_id
+)
+"""
+
+TOKENIZE_CLASSES_SQL = _RECORDS_SQL + "SELECT line_id, token_no, record_id, class FROM records"
+
+CLASS_COUNTS_SQL = _RECORDS_SQL + "SELECT class, count(*) AS n FROM records GROUP BY class"
+
+BUCKET_CLASS_COUNTS_SQL = _RECORDS_SQL + """
+SELECT CAST(((record_id % 7) + 7) % 7 AS INTEGER) AS bucket, class, count(*) AS n
+FROM records GROUP BY ALL"""
+
+CLASS_COUNTS_SORTED_SQL = _RECORDS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY class) AS INTEGER) AS rank, class, n
+FROM (SELECT class, count(*) AS n FROM records GROUP BY class)"""
+
+PARTITION_CLASS_COUNTS_SQL = _RECORDS_SQL + """
+SELECT CAST(((record_id % 7) + 7) % 7 AS INTEGER) AS partition_id, class, count(*) AS n
+FROM records GROUP BY ALL"""
+
+FILTER_CLASSES_SQL = _RECORDS_SQL + """
+SELECT class, count(*) AS n FROM records WHERE contains(class, 'ware') GROUP BY class"""
+
+EXCLUDE_CLASSES_SQL = _RECORDS_SQL + """
+SELECT class, count(*) AS n FROM records
+WHERE class NOT IN (SELECT class FROM excluded_classes WHERE class IS NOT NULL) GROUP BY class"""
+
+MOST_FREQUENT_CLASS_SQL = _RECORDS_SQL + """
+SELECT class, count(*) AS n FROM records GROUP BY class ORDER BY n DESC, class LIMIT 1"""
+
+TOP_CLASS_AFTER_EXCLUSION_SQL = _RECORDS_SQL + """
+SELECT class, count(*) AS n FROM records
+WHERE class NOT IN (SELECT class FROM excluded_classes WHERE class IS NOT NULL)
+GROUP BY class ORDER BY n DESC, class LIMIT 1"""
+
+PARTITION_SIZES_SQL = _RECORDS_SQL + """
+SELECT CAST(((record_id % 7) + 7) % 7 AS INTEGER) AS partition_id, count(*) AS n FROM records GROUP BY ALL"""
+
+MAX_PARTITION_SIZE_SQL = _RECORDS_SQL + """
+SELECT max(n) AS max_partition_size FROM (
+    SELECT ((record_id % 7) + 7) % 7 AS p, count(*) AS n FROM records GROUP BY ALL)"""
+
+PARTITION_SKEW_SQL = _RECORDS_SQL + """
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS n_records, max(n) AS max_partition_size,
+       sum(n) / 7.0 AS mean_partition_size, max(n) / (sum(n) / 7.0) AS skew
+FROM (SELECT ((record_id % 7) + 7) % 7 AS p, count(*) AS n FROM records GROUP BY ALL)"""
+
+BUCKET_CLASS_SHARE_SQL = _RECORDS_SQL + """
+SELECT bucket, class, n, n / sum(n) OVER (PARTITION BY bucket) AS share FROM (
+    SELECT CAST(((record_id % 7) + 7) % 7 AS INTEGER) AS bucket, class, count(*) AS n FROM records GROUP BY ALL)"""
+
+CLASS_COUNTS_BY_FILE_SQL = _RECORDS_SQL + "SELECT path, class, count(*) AS n FROM records GROUP BY ALL"
+
+CLASS_COUNTS_BY_DAY_SQL = _RECORDS_SQL + """
+SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, class, count(*) AS n FROM records GROUP BY ALL"""
+
+MOST_FREQUENT_CLASS_BY_DAY_SQL = _RECORDS_SQL + """
+SELECT day, class, n FROM (
+    SELECT day, class, n, row_number() OVER (PARTITION BY day ORDER BY n DESC, class) AS r FROM (
+        SELECT CAST(timezone('UTC', landed_at) AS DATE) AS day, class, count(*) AS n FROM records GROUP BY ALL))
+WHERE r = 1"""
+
+UNLABELED_CLASS_LINES_SQL = r"""
+SELECT line_id, line, CASE WHEN len(t) = 0 THEN 'blank' ELSE 'ids_only' END AS reason FROM (
+    SELECT line_id, line, list_filter(string_split(line, ' '), lambda x: x <> '') AS t FROM class_lines)
+WHERE len(list_filter(t, lambda x: NOT regexp_full_match(x, '[0-9]+'))) = 0"""
+
+REFERENCE_SQL = {
+    "tokenize_classes": TOKENIZE_CLASSES_SQL,
+    "class_counts": CLASS_COUNTS_SQL,
+    "bucket_class_counts": BUCKET_CLASS_COUNTS_SQL,
+    "class_counts_bucketed": CLASS_COUNTS_SQL,
+    "class_counts_sorted": CLASS_COUNTS_SORTED_SQL,
+    "partition_class_counts": PARTITION_CLASS_COUNTS_SQL,
+    "filter_classes": FILTER_CLASSES_SQL,
+    "exclude_classes": EXCLUDE_CLASSES_SQL,
+    "most_frequent_class": MOST_FREQUENT_CLASS_SQL,
+    "top_class_after_exclusion": TOP_CLASS_AFTER_EXCLUSION_SQL,
+    "partition_sizes": PARTITION_SIZES_SQL,
+    "max_partition_size": MAX_PARTITION_SIZE_SQL,
+    "partition_skew": PARTITION_SKEW_SQL,
+    "bucket_class_share": BUCKET_CLASS_SHARE_SQL,
+    "class_counts_by_file": CLASS_COUNTS_BY_FILE_SQL,
+    "class_counts_by_day": CLASS_COUNTS_BY_DAY_SQL,
+    "most_frequent_class_by_day": MOST_FREQUENT_CLASS_BY_DAY_SQL,
+    "unlabeled_class_lines": UNLABELED_CLASS_LINES_SQL,
+    "class_counts_upsert": CLASS_COUNTS_SQL,
+}

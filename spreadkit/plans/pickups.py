@@ -178,3 +178,83 @@ def hull_diameter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     hull_dir = storage.new_work_dir(spark, "pickup-hull")
     return jobs.hull_diameter_job(spark, read_table(spark, tables_dir, "pickup_lines"), hull_dir).result
+
+
+# DuckDB statements of what the reports above return, over the tables registered as views.
+def judged_lines_sql(table: str, d: int) -> str:
+    """Lines of ``table`` with ``reason`` (NULL when accepted) and ``vec``, for d-dimensional points."""
+    return rf"""
+WITH split AS (
+    SELECT *, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM {table}
+), parsed AS (
+    SELECT *, list_transform(
+        list_transform(f, lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')),
+        lambda x: CASE WHEN regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN TRY_CAST(x AS DOUBLE) END) AS vals
+    FROM split
+), judged AS (
+    SELECT *, CASE
+        WHEN NOT regexp_matches(line, '[^\x00-\x20]') THEN 'blank'
+        WHEN len(f) <> {d} THEN 'field_count'
+        WHEN NOT list_bool_and(list_transform(vals, lambda x: x IS NOT NULL AND isfinite(x))) THEN 'bad_number'
+    END AS reason
+    FROM parsed
+)
+"""
+
+
+PICKUP_POINTS_SQL = judged_lines_sql("pickup_lines", 2) + "SELECT line_id AS id, vals AS vec FROM judged WHERE reason IS NULL"
+
+PICKUP_LINE_REJECTS_SQL = judged_lines_sql("pickup_lines", 2) + "SELECT line_id, line, reason FROM judged WHERE reason IS NOT NULL"
+
+POINT_COUNT_SQL = judged_lines_sql("pickup_lines", 2) + "SELECT count(*) AS n FROM judged WHERE reason IS NULL"
+
+PICKUP_QUALITY_BY_FILE_SQL = judged_lines_sql("pickup_lines", 2) + """
+SELECT path, count(*) AS n_lines, count(*) FILTER (WHERE reason IS NULL) AS n_points,
+       count(*) FILTER (WHERE reason = 'blank') AS n_blank,
+       count(*) FILTER (WHERE reason = 'field_count') AS n_field_count,
+       count(*) FILTER (WHERE reason = 'bad_number') AS n_bad_number
+FROM judged GROUP BY path"""
+
+COINCIDENT_PICKUPS_SQL = judged_lines_sql("pickup_lines", 2) + """
+SELECT vals[1] AS lat, vals[2] AS lon, count(*) AS n, min(line_id) AS first_id
+FROM judged WHERE reason IS NULL GROUP BY ALL HAVING count(*) >= 2"""
+
+_DEPOT_PAIRS_SQL = judged_lines_sql("pickup_lines", 2) + """
+, pairs AS (
+    SELECT j.line_id AS id, d.depot_id,
+           sqrt((j.vals[1] - d.lat) * (j.vals[1] - d.lat) + (j.vals[2] - d.lon) * (j.vals[2] - d.lon)) AS dist
+    FROM judged j, depots d WHERE j.reason IS NULL
+)
+"""
+
+PICKUP_DEPOT_DISTANCES_SQL = _DEPOT_PAIRS_SQL + "SELECT id, depot_id, dist FROM pairs"
+
+NEAREST_DEPOT_SQL = _DEPOT_PAIRS_SQL + """
+SELECT id, depot_id, dist FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY dist, depot_id) AS r FROM pairs) WHERE r = 1"""
+
+DEPOT_LOAD_SQL = _DEPOT_PAIRS_SQL + """
+, nearest AS (
+    SELECT id, depot_id, dist FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY dist, depot_id) AS r FROM pairs) WHERE r = 1)
+SELECT d.depot_id, count(n.id) AS n, max(n.dist) AS max_dist
+FROM depots d LEFT JOIN nearest n ON n.depot_id = d.depot_id GROUP BY d.depot_id"""
+
+SAMPLE_PICKUPS_SQL = judged_lines_sql("pickup_lines", 2) + """
+SELECT CAST(row_number() OVER (ORDER BY md5('7:' || CAST(line_id AS VARCHAR)), line_id) AS INTEGER) AS rank,
+       line_id AS id, vals AS vec
+FROM judged WHERE reason IS NULL
+ORDER BY md5('7:' || CAST(line_id AS VARCHAR)), line_id LIMIT 100"""
+
+REFERENCE_SQL = {
+    "read_points": PICKUP_POINTS_SQL,
+    "point_line_rejects": PICKUP_LINE_REJECTS_SQL,
+    "point_count": POINT_COUNT_SQL,
+    "pickup_quality_by_file": PICKUP_QUALITY_BY_FILE_SQL,
+    "coincident_pickups": COINCIDENT_PICKUPS_SQL,
+    "pickup_depot_distances": PICKUP_DEPOT_DISTANCES_SQL,
+    "nearest_depot": NEAREST_DEPOT_SQL,
+    "depot_load": DEPOT_LOAD_SQL,
+    "sample_pickups": SAMPLE_PICKUPS_SQL,
+}

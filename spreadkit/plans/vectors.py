@@ -15,6 +15,7 @@ from spreadkit.operators import pairs as P
 from spreadkit.operators import sampling as S
 from spreadkit.operators import selection as SEL
 from spreadkit.operators.diameter import centers_diameter, diameter_estimate
+from spreadkit.plans.pickups import judged_lines_sql
 from spreadkit.sources.points import point_line_rejects, read_points
 from spreadkit.sources.tables import read_table, spread
 from spreadkit.sources.vectors import feature_points, feature_vector_rejects as _rejects
@@ -149,3 +150,26 @@ def diversity_job(spark: SparkSession, tables_dir: str, k: int = K_PICK, L: int
     from spreadkit.plans import jobs
 
     return jobs.diversity_job(spark, read_table(spark, tables_dir, "vector_lines"), k, L, LINE_D).result
+
+
+# DuckDB statements of what the reports above return, over the tables registered as views.
+FEATURE_VECTOR_REJECTS_SQL = """
+SELECT vec_id, reason FROM (
+    SELECT vec_id, CASE
+        WHEN vec IS NULL THEN 'null'
+        WHEN len(vec) <> 16 THEN 'length'
+        WHEN list_bool_or(list_transform(vec, lambda x: x IS NULL)) THEN 'null_element'
+        WHEN list_bool_or(list_transform(vec, lambda x: NOT isfinite(x))) THEN 'not_finite'
+    END AS reason
+    FROM feature_vectors)
+WHERE reason IS NOT NULL"""
+
+VECTOR_LINE_POINTS_SQL = judged_lines_sql("vector_lines", LINE_D) + "SELECT line_id AS id, vals AS vec FROM judged WHERE reason IS NULL"
+
+VECTOR_LINE_REJECTS_SQL = judged_lines_sql("vector_lines", LINE_D) + "SELECT line_id, line, reason FROM judged WHERE reason IS NOT NULL"
+
+REFERENCE_SQL = {
+    "feature_vector_rejects": FEATURE_VECTOR_REJECTS_SQL,
+    "read_vectors": VECTOR_LINE_POINTS_SQL,
+    "vector_line_rejects": VECTOR_LINE_REJECTS_SQL,
+}
