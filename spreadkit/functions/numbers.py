@@ -22,20 +22,18 @@ DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z
 
 _HAS_VISIBLE = r"[^\x00-\x20]"
 _TRAILING_COMMAS = r",+\z"
-_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# A whole field: optional control/space padding around one decimal number (captured).
+_FIELD = r"\A[\x00-\x20]*(" + DECIMAL_NUMBER[2:-2] + r")[\x00-\x20]*\z"
 
 REJECT_REASONS = ("blank", "field_count", "bad_number")
 
 
-def _strip_control(field: Column) -> Column:
-    return F.regexp_replace(field, _EDGE_CONTROL, "")
-
-
 def parse_number_fields(line: Column, d: int) -> Column:
     """``struct(reason, vec)`` for one line: ``vec`` is set when ``reason`` is null."""
     fields = F.split(F.regexp_replace(line, _TRAILING_COMMAS, ""), ",", -1)
-    stripped = F.transform(fields, _strip_control)
-    values = F.transform(stripped, lambda f: F.when(f.rlike(DECIMAL_NUMBER), f.try_cast("double")))
+    # One regular expression per field both strips the padding and checks the syntax; a
+    # field that does not match extracts as '' and casts to null.
+    values = F.transform(fields, lambda f: F.regexp_extract(f, _FIELD, 1).try_cast("double"))
     all_finite = F.forall(
         values,
         lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))),

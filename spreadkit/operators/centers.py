@@ -9,21 +9,30 @@ hold a third of all rows and no task ever holds a whole group.
 Distances are written out per dimension against the centers, fully inside generated code:
 the centers are literals when there is one group, and a broadcast table of per-group center
 arrays otherwise (bounded by groups x k rows, checked).
+
+Groups whose size is checked to be small are traversed by a NumPy kernel in a single job
+instead; both paths pick the same centers.
 """
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from typing import Sequence
 
-from pyspark import StorageLevel
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from spreadkit.functions.columns import distance, sq_distance
+from spreadkit.operators import kernels
+from spreadkit.operators.ordering import cached
 
 # Centers per pass travel through the driver: at most this many groups are allowed.
 MAX_GROUPS = 100_000
+# Largest group (points x dimensions) traversed inside one task.
+KERNEL_MAX_ELEMENTS = 4_000_000
 
 
 def _check_k(k: int) -> int:
@@ -46,48 +55,92 @@ def farthest_first(
     k: int,
     group_cols: Sequence[str] = (),
     first_ids: DataFrame | None = None,
+    kernel_max_elements: int = KERNEL_MAX_ELEMENTS,
 ) -> DataFrame:
     """Farthest-first centers per group: ``*group, rank, id, vec`` with min(k, size) rows each.
 
     The first center of a group is its lowest id, or the id given for the group by
     ``first_ids`` (columns ``*group, id``). No id is chosen twice.
+
+    Group sizes are counted first. When every group holds at most ``kernel_max_elements``
+    coordinates, each group is traversed by a NumPy kernel in one task (one job instead of
+    k); otherwise the traversal runs as k distributed passes and no task holds a group.
+    Both paths give the same centers.
     """
     k = _check_k(k)
     group_cols = list(group_cols)
     spark: SparkSession = points.sparkSession
-    pts = points.select(*group_cols, F.col("id").cast("long").alias("id"), F.col("vec").cast("array<double>").alias("vec"))
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if first_ids is None:
-            firsts = pts.groupBy(*group_cols).agg(F.min(F.struct("id", "vec")).alias("_c"))
-        else:
-            firsts = pts.join(first_ids.select(*group_cols, "id"), [*group_cols, "id"]).groupBy(*group_cols).agg(
-                F.min(F.struct("id", "vec")).alias("_c")
-            )
-        rows = firsts.collect()
-        if len(rows) > MAX_GROUPS:
-            raise ValueError(f"farthest-first over {len(rows)} groups exceeds the limit of {MAX_GROUPS}")
-        chosen = {_to_key(r, group_cols): [(r["_c"]["id"], list(r["_c"]["vec"]))] for r in rows}
-        for rnd in range(1, k):
-            active = {g: cs for g, cs in chosen.items() if len(cs) == rnd}
-            if not active:
-                break
-            best = _next_centers(spark, pts, d, group_cols, active)
-            for r in best:
-                if r["_b"] is None:
-                    continue
-                chosen[_to_key(r, group_cols)].append((r["_b"]["id"], list(r["_b"]["vec"])))
-        out = []
-        for g, cs in chosen.items():
-            for rank, (cid, vec) in enumerate(cs, start=1):
-                out.append((*g, rank, cid, vec))
+    proj = points.select(*group_cols, F.col("id").cast("long").alias("id"), F.col("vec").cast("array<double>").alias("vec"))
+    holder = nullcontext(proj) if points.is_cached else cached(proj)
+    with holder as pts:
+        sizes = pts.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).collect()
+        if len(sizes) > MAX_GROUPS:
+            raise ValueError(f"farthest-first over {len(sizes)} groups exceeds the limit of {MAX_GROUPS}")
         schema = StructType(
             [pts.schema[c] for c in group_cols]
             + [StructField("rank", IntegerType()), StructField("id", LongType()), StructField("vec", ArrayType(DoubleType()))]
         )
-        return spark.createDataFrame(out, schema)
-    finally:
-        pts.unpersist()
+        if not sizes:
+            return spark.createDataFrame([], schema)
+        firsts = {}
+        if first_ids is not None:
+            firsts = {_to_key(r, group_cols): r["id"] for r in first_ids.select(*group_cols, "id").collect()}
+        if max(r["_n"] for r in sizes) * d <= kernel_max_elements:
+            rows = _traverse_in_kernel(pts, d, k, group_cols, firsts, schema).collect()
+        else:
+            rows = _traverse_distributed(spark, pts, d, k, group_cols, first_ids)
+        return spark.createDataFrame([tuple(r) for r in rows], schema)
+
+
+def _plain(v):
+    return v.item() if hasattr(v, "item") else v
+
+
+def _traverse_in_kernel(pts: DataFrame, d: int, k: int, group_cols: list, firsts: dict, schema: StructType) -> DataFrame:
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        key = tuple(_plain(frame[c].iloc[0]) for c in group_cols)
+        ids = frame["id"].to_numpy(np.int64)
+        coords = np.array([np.asarray(v, dtype=np.float64) for v in frame["vec"]]).reshape(len(ids), d)
+        first = firsts.get(key)
+        first_pos = None
+        if first is not None:
+            hits = np.nonzero(ids == first)[0]
+            first_pos = int(hits[0]) if len(hits) else None
+        picked = kernels.farthest_first(ids, coords, k, first_pos)
+        out = pd.DataFrame({
+            "rank": np.arange(1, len(picked) + 1, dtype=np.int32),
+            "id": ids[picked],
+            "vec": [coords[p] for p in picked],
+        })
+        for i, c in enumerate(group_cols):
+            out[c] = key[i]
+        return out[[*group_cols, "rank", "id", "vec"]]
+
+    grouped = pts.groupBy(*group_cols) if group_cols else pts.groupBy(F.lit(0).alias("_all"))
+    return grouped.applyInPandas(run, schema)
+
+
+def _traverse_distributed(spark, pts: DataFrame, d: int, k: int, group_cols: list, first_ids: DataFrame | None) -> list:
+    if first_ids is None:
+        firsts = pts.groupBy(*group_cols).agg(F.min(F.struct("id", "vec")).alias("_c"))
+    else:
+        firsts = pts.join(first_ids.select(*group_cols, "id"), [*group_cols, "id"]).groupBy(*group_cols).agg(
+            F.min(F.struct("id", "vec")).alias("_c")
+        )
+    chosen = {_to_key(r, group_cols): [(r["_c"]["id"], list(r["_c"]["vec"]))] for r in firsts.collect()}
+    for rnd in range(1, k):
+        active = {g: cs for g, cs in chosen.items() if len(cs) == rnd}
+        if not active:
+            break
+        for r in _next_centers(spark, pts, d, group_cols, active):
+            if r["_b"] is None:
+                continue
+            chosen[_to_key(r, group_cols)].append((r["_b"]["id"], list(r["_b"]["vec"])))
+    out = []
+    for g, cs in chosen.items():
+        for rank, (cid, vec) in enumerate(cs, start=1):
+            out.append((*g, rank, cid, vec))
+    return out
 
 
 def _next_centers(spark, pts: DataFrame, d: int, group_cols: list, active: dict):
@@ -132,13 +185,19 @@ def nearest_center(points: DataFrame, centers: DataFrame, d: int) -> DataFrame:
 
 
 def coverage_radius(points: DataFrame, centers: DataFrame, d: int) -> DataFrame:
-    """Largest distance of any point to its nearest center, and the point (ties to lowest id)."""
+    """Largest distance of any point to its nearest center, and the point (ties to lowest id).
+
+    One pass with a single-row aggregate; the result is one row (none without points).
+    """
+    spark = points.sparkSession
     cs = [list(r["vec"]) for r in centers.select("vec").collect()]
+    schema = "radius double, id bigint"
     if not cs:
-        return points.limit(0).select(F.lit(None).cast("double").alias("radius"), F.col("id"))
+        return spark.createDataFrame([], schema)
     dist = _nearest_literal(F.col("vec"), cs, d)
-    best = points.agg(F.max(F.struct(dist.alias("radius"), (-F.col("id")).alias("neg_id"))).alias("_b"))
-    return best.filter(F.col("_b").isNotNull()).select(F.col("_b.radius").alias("radius"), (-F.col("_b.neg_id")).alias("id"))
+    best = points.agg(F.max(F.struct(dist.alias("radius"), (-F.col("id")).alias("neg_id"))).alias("_b")).collect()[0]["_b"]
+    rows = [] if best is None else [(best["radius"], -best["neg_id"])]
+    return spark.createDataFrame(rows, schema)
 
 
 def squared_nearest(vec: Column, centers: Sequence[Sequence[float]], d: int) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadkit.functions.columns import sq_distance
+from spreadkit.operators.ordering import cached
 from spreadkit.operators.pairs import group_pair_stats
 
 
@@ -18,6 +19,11 @@ def diameter_estimate(points: DataFrame, d: int) -> DataFrame:
     satisfies ``|xy| <= |xp| + |py| <= 2 |pq|``, so ``|pq| >= D / 2``. Two passes, no shuffle
     beyond two single-row aggregates.
     """
+    with cached(points) as pts:
+        return _diameter_estimate(pts, d)
+
+
+def _diameter_estimate(points: DataFrame, d: int) -> DataFrame:
     spark = points.sparkSession
     first = points.agg(F.min(F.struct("id", "vec")).alias("_p")).collect()[0]["_p"]
     if first is None:

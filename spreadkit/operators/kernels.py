@@ -128,12 +128,24 @@ def sq_dist_to(points: np.ndarray, center: np.ndarray) -> np.ndarray:
     return acc
 
 
-def sq_dist_block(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Matrix of squared distances between rows of ``a`` and rows of ``b`` (dimension order)."""
-    acc = np.zeros((a.shape[0], b.shape[0]), dtype=np.float64)
-    for j in range(a.shape[1]):
-        diff = a[:, j][:, None] - b[:, j][None, :]
-        acc += diff * diff
+def sq_dist_block(a: np.ndarray, b: np.ndarray, rows_per_chunk: int = 32) -> np.ndarray:
+    """Matrix of squared distances between rows of ``a`` and rows of ``b`` (dimension order).
+
+    Works on row chunks with in-place arithmetic so the working set stays in cache; every
+    entry is still ``((a0-b0)^2 + (a1-b1)^2) + ...`` in dimension order.
+    """
+    n, m = a.shape[0], b.shape[0]
+    acc = np.zeros((n, m), dtype=np.float64)
+    bt = np.ascontiguousarray(b.T)
+    tmp = np.empty((min(rows_per_chunk, max(n, 1)), m), dtype=np.float64)
+    for start in range(0, n, rows_per_chunk):
+        stop = min(n, start + rows_per_chunk)
+        out = acc[start:stop]
+        t = tmp[: stop - start]
+        for j in range(a.shape[1]):
+            np.subtract(a[start:stop, j][:, None], bt[j][None, :], out=t)
+            np.multiply(t, t, out=t)
+            np.add(out, t, out=out)
     return acc
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
 from typing import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +45,22 @@ def with_rank(df: DataFrame, key: str, name: str = "rank") -> DataFrame:
     return ranked.select((F.col("_offset") + pos).cast("int").alias(name), *df.columns)
 
 
+@contextmanager
+def cached(df: DataFrame):
+    """Keep ``df`` in memory (spilling to disk) for several passes; release it afterwards.
+
+    A frame that is already cached is used as it is and left cached.
+    """
+    if df.is_cached:
+        yield df
+        return
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def top_one(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """The first row in ``order``; a per-partition top-1 followed by one small merge."""
     return df.orderBy(*order).limit(1)

@@ -78,15 +78,25 @@ _SUMMARY = StructType([
 
 def _summary_kernel(d: int):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        lo, hi, sq = _tile_pairs(frame, d)
-        if len(sq) == 0:
+        same, ia, pa, ib, pb = _split(frame, d)
+        sq = kernels.sq_dist_block(pa, pb)
+        if same:
+            valid = np.triu(np.ones(sq.shape, dtype=bool), k=1)
+        else:
+            valid = np.ones(sq.shape, dtype=bool)
+        n_pairs = int(valid.sum())
+        if n_pairs == 0:
             return pd.DataFrame({"sq": [None], "id_a": [None], "id_b": [None], "sum_dist": [0.0], "n_pairs": [0]})
-        best = np.max(sq)
-        hit = np.nonzero(sq == best)[0]
-        pick = hit[np.lexsort((hi[hit], lo[hit]))[0]]
+        masked = np.where(valid, sq, -np.inf)
+        best = masked.max()
+        rows, cols = np.nonzero(masked == best)
+        lo = np.minimum(ia[rows], ib[cols])
+        hi = np.maximum(ia[rows], ib[cols])
+        pick = np.lexsort((hi, lo))[0]
+        total = float(np.sqrt(sq[valid]).sum())
         return pd.DataFrame({
             "sq": [float(best)], "id_a": [int(lo[pick])], "id_b": [int(hi[pick])],
-            "sum_dist": [float(np.sum(np.sqrt(sq)))], "n_pairs": [int(len(sq))],
+            "sum_dist": [total], "n_pairs": [n_pairs],
         })
 
     return run
@@ -158,20 +168,27 @@ def _candidates_kernel(d: int, need: int):
         lo, hi, sq = _tile_pairs(frame, d)
         if len(sq) == 0:
             return pd.DataFrame({"id_a": lo, "id_b": hi, "sq": sq})
-        order = np.lexsort((hi, lo, -sq))
-        used: set = set()
-        found = 0
-        cut = len(order) - 1
-        for pos, r in enumerate(order):
-            a, b = int(lo[r]), int(hi[r])
-            if a in used or b in used:
-                continue
-            used.update((a, b))
-            found += 1
-            if found >= need:
-                cut = pos
+        # Walk the largest pairs first; only a prefix is sorted, widened until it holds
+        # ``need`` disjoint pairs or covers the whole tile.
+        top = min(len(sq), 64 * need)
+        while True:
+            head = np.argpartition(-sq, top - 1)[:top] if top < len(sq) else np.arange(len(sq))
+            head = head[np.lexsort((hi[head], lo[head], -sq[head]))]
+            used: set = set()
+            found, cut = 0, None
+            for r in head:
+                a, b = int(lo[r]), int(hi[r])
+                if a in used or b in used:
+                    continue
+                used.update((a, b))
+                found += 1
+                if found >= need:
+                    cut = r
+                    break
+            if cut is not None or top == len(sq):
                 break
-        threshold = sq[order[cut]]
+            top = min(len(sq), top * 4)
+        threshold = sq[cut] if cut is not None else -np.inf
         keep = sq >= threshold
         return pd.DataFrame({"id_a": lo[keep], "id_b": hi[keep], "sq": sq[keep]})
 

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadkit.functions.columns import md5_order_key, sq_distance
+from spreadkit.operators import kernels
+from spreadkit.operators.ordering import cached
 
 # Up to this many sample coordinates (k x d) are written into the plan as literals; larger
-# samples are broadcast as one array row instead.
-MAX_LITERAL_TERMS = 1024
+# samples are measured by a vectorised kernel over Arrow batches.
+MAX_LITERAL_TERMS = 64
 
 
 def sample_points(points: DataFrame, k: int, seed: int) -> DataFrame:
@@ -28,6 +33,23 @@ def sample_points(points: DataFrame, k: int, seed: int) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy("_key", "id")).cast("int").alias("rank"), "id", "vec")
 
 
+def _batch_farthest(sample_vecs, d: int):
+    """Per Arrow batch: row count and the largest squared distance to any sample vector."""
+    centers = np.asarray(sample_vecs, dtype=np.float64).reshape(len(sample_vecs), d)
+
+    def run(batches):
+        for frame in batches:
+            if frame.empty:
+                continue
+            pts = np.array([np.asarray(v, dtype=np.float64) for v in frame["vec"]]).reshape(len(frame), d)
+            best = -np.inf
+            for start in range(0, len(centers), 256):
+                best = max(best, float(kernels.sq_dist_block(pts, centers[start:start + 256]).max()))
+            yield pd.DataFrame({"n": [len(frame)], "sq": [best]})
+
+    return run
+
+
 def _max_sq_to_set(points: DataFrame, sample_rows, d: int) -> Column:
     vecs = [list(r["vec"]) for r in sample_rows]
     return F.greatest(*[sq_distance(F.col("vec"), v, d) for v in vecs]) if len(vecs) > 1 else sq_distance(F.col("vec"), vecs[0], d)
@@ -39,6 +61,11 @@ def diameter_sampled(points: DataFrame, k: int, seed: int, d: int) -> DataFrame:
     Fails unless ``1 <= k < n``. The sample (k rows) is fixed first; then one pass over the
     unsampled points computes each one's farthest sample point.
     """
+    with cached(points) as pts:
+        return _diameter_sampled(pts, k, seed, d)
+
+
+def _diameter_sampled(points: DataFrame, k: int, seed: int, d: int) -> DataFrame:
     sample = sample_points(points, k, seed).collect()
     if len(sample) < k:
         raise ValueError(f"sampled diameter needs more than k={k} points, found {len(sample)}")
@@ -48,10 +75,8 @@ def diameter_sampled(points: DataFrame, k: int, seed: int, d: int) -> DataFrame:
         far = _max_sq_to_set(rest, sample, d)
         agg = rest.agg(F.count(F.lit(1)).alias("_n"), F.max(far).alias("_sq"))
     else:
-        # One constant array of the k sample vectors, folded into the plan.
-        arr = F.array(*[F.array(*[F.lit(float(x)) for x in r["vec"]]) for r in sample])
-        far = F.array_max(F.transform(arr, lambda s: sq_distance(F.col("vec"), s, d)))
-        agg = rest.agg(F.count(F.lit(1)).alias("_n"), F.max(far).alias("_sq"))
+        batches = rest.mapInPandas(_batch_farthest([list(r["vec"]) for r in sample], d), "n long, sq double")
+        agg = batches.agg(F.sum("n").alias("_n"), F.max("sq").alias("_sq"))
     row = agg.collect()[0]
     if row["_n"] == 0:
         raise ValueError(f"sampled diameter needs more than k={k} points, found {k}")

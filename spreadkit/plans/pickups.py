@@ -16,6 +16,7 @@ from spreadkit.operators import depots as DP
 from spreadkit.operators import hull as H
 from spreadkit.operators import sampling as S
 from spreadkit.operators.diameter import centers_diameter, diameter_estimate
+from spreadkit.operators.ordering import cached
 from spreadkit.sources.points import judge_lines, point_line_rejects, read_points
 from spreadkit.sources.tables import read_table, spread
 
@@ -136,9 +137,9 @@ def pickup_k_center(spark: SparkSession, tables_dir: str, k: int = CENTERS_K) ->
 
 def pickup_k_center_seeded(spark: SparkSession, tables_dir: str, k: int = CENTERS_K, seed: int = SEED) -> DataFrame:
     """k farthest-first pickup centers, starting at the seeded sample's first point."""
-    pts = points(spark, tables_dir)
-    first = S.sample_points(pts, 1, seed).select("id")
-    return K.farthest_first(pts, D, k, first_ids=first)
+    with cached(points(spark, tables_dir)) as pts:
+        first = S.sample_points(pts, 1, seed).select("id")
+        return K.farthest_first(pts, D, k, first_ids=first)
 
 
 def pickup_diameter_kcenter(spark: SparkSession, tables_dir: str, k: int = CENTERS_K) -> DataFrame:
@@ -148,8 +149,8 @@ def pickup_diameter_kcenter(spark: SparkSession, tables_dir: str, k: int = CENTE
 
 def kcenter_coverage_radius(spark: SparkSession, tables_dir: str, k: int = CENTERS_K) -> DataFrame:
     """Largest distance of a pickup to its nearest of the k centers, and that pickup."""
-    pts = points(spark, tables_dir)
-    return K.coverage_radius(pts, K.farthest_first(pts, D, k), D)
+    with cached(points(spark, tables_dir)) as pts:
+        return K.coverage_radius(pts, K.farthest_first(pts, D, k), D)
 
 
 def pickup_diameter_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,13 +13,15 @@ from spreadkit.functions.numbers import parse_number_fields
 
 
 def judge_lines(lines: DataFrame, d: int, line_col: str = "line") -> DataFrame:
-    """All input columns plus ``reason`` (null for a good line) and ``vec`` (null for a bad one)."""
+    """All input columns plus ``reason`` (null for a good line) and ``vec`` (null for a bad one).
+
+    The parse is produced by a generator (``inline`` of a one-element array). As a plain
+    projection, a later filter on ``reason`` would be rewritten into the parse expression
+    itself: evaluated twice, and pushed below any exchange that spreads the lines over
+    tasks. The generator keeps one evaluation per line, after the exchange.
+    """
     parsed = parse_number_fields(F.col(line_col), d)
-    return lines.withColumn("_parsed", parsed).select(
-        *[c for c in lines.columns],
-        F.col("_parsed.reason").alias("reason"),
-        F.col("_parsed.vec").alias("vec"),
-    )
+    return lines.select(*lines.columns, F.inline(F.array(parsed)))
 
 
 def read_points(lines: DataFrame, d: int = 2, id_col: str = "line_id", keep: tuple = ()) -> DataFrame:

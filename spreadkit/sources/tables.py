@@ -17,15 +17,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None, key: str | None = None) -> DataFrame:
     """Spread rows over at least ``min_partitions`` tasks before costly per-row work.
 
-    A large input already scans as many splits, so nothing is added. Only a scan with fewer
-    splits than the cluster has cores (a small file, or one written as a single row group)
-    gets a round-robin exchange, which is cheap at that size and lets all cores work.
+    A large input is stored as many files and already scans as many splits, so nothing is
+    added. Only a scan of fewer files than the cluster has cores (a small table, possibly a
+    single row group) gets an exchange, hashed on ``key`` (default: the first column, a
+    unique id in every table here), which is cheap at that size and lets all cores work.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if len(df.inputFiles()) >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, key or df.columns[0])

@@ -1,0 +1,28 @@
+"""Operators with a single-task path for small inputs and a distributed path for large ones
+must give the same rows whichever path runs."""
+
+from pyspark.sql import functions as F
+
+from spreadkit.operators import centers as K
+from spreadkit.plans import pickups, vectors
+
+
+def _rows(df, *cols):
+    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+
+
+def test_farthest_first_paths_agree_ungrouped(spark, sf_dir):
+    pts = pickups.points(spark, sf_dir)
+    small = K.farthest_first(pts, 2, 8)
+    large = K.farthest_first(pts, 2, 8, kernel_max_elements=0)
+    assert _rows(small, "rank", "id") == _rows(large, "rank", "id")
+
+
+def test_farthest_first_paths_agree_grouped_and_seeded(spark, sf_dir):
+    pts = vectors.points(spark, sf_dir).withColumn("bucket", F.pmod(F.col("id"), F.lit(5)).cast("int"))
+    firsts = pts.groupBy("bucket").agg(F.max("id").alias("id"))
+    small = K.farthest_first(pts, 16, 6, group_cols=["bucket"], first_ids=firsts)
+    large = K.farthest_first(pts, 16, 6, group_cols=["bucket"], first_ids=firsts, kernel_max_elements=0)
+    assert _rows(small, "bucket", "rank", "id") == _rows(large, "bucket", "rank", "id")
+    starts = {r["bucket"]: r["id"] for r in firsts.collect()}
+    assert all(r["id"] == starts[r["bucket"]] for r in small.collect() if r["rank"] == 1)
