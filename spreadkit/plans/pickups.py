@@ -259,3 +259,15 @@ REFERENCE_SQL = {
     "depot_load": DEPOT_LOAD_SQL,
     "sample_pickups": SAMPLE_PICKUPS_SQL,
 }
+
+
+def pickup_spread_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed pickup file: valid points, hull vertices and exact diameter.
+
+    Shows which files widen the spread (for example files with swapped coordinates), the
+    per-file counterpart of the per-day spread.
+    """
+    pts = xy(spark, tables_dir, keep=("path",))
+    counts = pts.groupBy("path").agg(F.count(F.lit(1)).alias("n_points"))
+    per_file = H.hull_diameter(H.convex_hull(pts, ["path"]), ["path"])
+    return counts.join(per_file, "path").select("path", "n_points", "n_vertices", "diameter")

@@ -15,6 +15,7 @@ from spreadkit.operators import pairs as P
 from spreadkit.operators import sampling as S
 from spreadkit.operators import selection as SEL
 from spreadkit.operators.diameter import centers_diameter, diameter_estimate
+from spreadkit.operators.ordering import cached
 from spreadkit.plans.pickups import judged_lines_sql
 from spreadkit.sources.points import point_line_rejects, read_points
 from spreadkit.sources.tables import read_table, spread
@@ -173,3 +174,13 @@ REFERENCE_SQL = {
     "read_vectors": VECTOR_LINE_POINTS_SQL,
     "vector_line_rejects": VECTOR_LINE_REJECTS_SQL,
 }
+
+
+def vector_line_diameter_report(spark: SparkSession, tables_dir: str, k_sample: int = SAMPLE_K, seed: int = SEED, k_centers: int = K_PICK) -> DataFrame:
+    """Exact, sampled and k-center diameters of the valid vectors of the landed vector lines."""
+    with cached(vector_line_points(spark, tables_dir)) as pts:
+        exact = P.diameter_exact(pts, LINE_D).collect()[0]["diameter"]
+        sampled = S.diameter_sampled(pts, k_sample, seed, LINE_D).collect()[0]["diameter"]
+        kc = centers_diameter(K.farthest_first(pts, LINE_D, k_centers), LINE_D).collect()[0]["diameter"]
+    rows = [("exact", None, exact), ("sampled", int(k_sample), sampled), ("kcenter", int(k_centers), kc)]
+    return spark.createDataFrame(rows, "method string, k int, diameter double")
