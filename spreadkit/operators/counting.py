@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spreadkit.functions.tokens import DIGITS_TOKEN, line_records, nonempty_tokens
 from spreadkit.operators.ordering import top_one, with_rank
+from spreadkit.session import materialize
 
 # Tables of excluded classes are broadcast only up to this many rows.
 MAX_BROADCAST_EXCLUSIONS = 1_000_000
@@ -65,7 +66,14 @@ def class_counts_bucketed(records: DataFrame, k: int) -> DataFrame:
 
 
 def class_counts_sorted(counts: DataFrame) -> DataFrame:
-    """Counts with ``rank`` = position of the class in ascending UTF-8 byte order."""
+    """Counts with ``rank`` = position of the class in ascending UTF-8 byte order.
+
+    Ranking reads the count table more than once; the table (one row per class, small next
+    to the records) is written to the checkpoint folder once so the records are not
+    tokenized again for every read.
+    """
+    if not counts.is_cached:
+        counts = materialize(counts)
     return with_rank(counts, "class").select("rank", "class", "n")
 
 

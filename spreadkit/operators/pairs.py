@@ -220,22 +220,34 @@ _GROUP_STATS_FIELDS = [
 ]
 
 
-def _group_stats_kernel(group_cols: list, d: int):
+def _group_stats_kernel(group_cols: list, d: int, rows_per_chunk: int = 1024):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         ids = frame["id"].to_numpy(np.int64)
         pts = np.array([np.asarray(v, dtype=np.float64) for v in frame["vec"]]).reshape(len(ids), d)
         n = len(ids)
         row = {"n_points": n, "sq": None, "id_a": None, "id_b": None, "sum_dist": 0.0, "n_pairs": 0}
+        best, pair, total = -np.inf, None, 0.0
+        # Row chunks against the later points only: memory is chunk x n, never n x n.
+        for start in range(0, max(n - 1, 0), rows_per_chunk):
+            stop = min(n - 1, start + rows_per_chunk)
+            sq = kernels.sq_dist_block(pts[start:stop], pts[start + 1:])
+            r_idx = np.arange(start, stop)[:, None]
+            c_idx = np.arange(start + 1, n)[None, :]
+            valid = c_idx > r_idx
+            total += float(np.sqrt(sq[valid]).sum())
+            masked = np.where(valid, sq, -np.inf)
+            top = masked.max()
+            if top < best:
+                continue
+            rr, cc = np.nonzero(masked == top)
+            a, b = ids[start + rr], ids[start + 1 + cc]
+            lo, hi = np.minimum(a, b), np.maximum(a, b)
+            pick = np.lexsort((hi, lo))[0]
+            cand = (int(lo[pick]), int(hi[pick]))
+            if top > best or cand < pair:
+                best, pair = float(top), cand
         if n >= 2:
-            sq = kernels.sq_dist_block(pts, pts)
-            r, c = np.triu_indices(n, k=1)
-            vals = sq[r, c]
-            lo, hi = np.minimum(ids[r], ids[c]), np.maximum(ids[r], ids[c])
-            best = np.max(vals)
-            hit = np.nonzero(vals == best)[0]
-            pick = hit[np.lexsort((hi[hit], lo[hit]))[0]]
-            row.update(sq=float(best), id_a=int(lo[pick]), id_b=int(hi[pick]),
-                       sum_dist=float(np.sum(np.sqrt(vals))), n_pairs=int(len(vals)))
+            row.update(sq=best, id_a=pair[0], id_b=pair[1], sum_dist=total, n_pairs=n * (n - 1) // 2)
         out = pd.DataFrame({k: [v] for k, v in row.items()})
         for col in group_cols:
             out[col] = frame[col].iloc[0]

@@ -23,6 +23,11 @@ from spreadkit.operators import kernels
 from spreadkit.operators.centers import farthest_first
 from spreadkit.operators.ordering import with_rank
 from spreadkit.operators.pairs import group_pair_stats, matching_candidates
+from spreadkit.session import materialize
+
+
+# Largest set matched inside one task (its pair matrix is this size squared).
+MATCHING_KERNEL_MAX = 8192
 
 
 def _check(k: int, name: str = "k") -> int:
@@ -56,9 +61,16 @@ def _matching_kernel(group_cols: list, d: int, k: int):
 
 
 def greedy_matching_bounded(points: DataFrame, d: int, k: int, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Greedy matching per group on sets bounded by the caller (e.g. coreset outputs)."""
+    """Greedy matching per group on sets bounded by the caller (e.g. coreset outputs).
+
+    Each group is matched inside one task; groups above ``MATCHING_KERNEL_MAX`` points are
+    refused (use :func:`greedy_matching`, which has no such limit).
+    """
     k = _check(k)
     group_cols = list(group_cols)
+    sizes = points.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).collect()[0][0]
+    if sizes is not None and sizes > MATCHING_KERNEL_MAX:
+        raise ValueError(f"a matching group holds {sizes} points, above the single-task limit {MATCHING_KERNEL_MAX}")
     schema = StructType(
         [points.schema[c] for c in group_cols]
         + [StructField("rank", IntegerType()), StructField("id", LongType()), StructField("vec", ArrayType(DoubleType()))]
@@ -86,7 +98,7 @@ def greedy_matching(points: DataFrame, d: int, k: int) -> DataFrame:
     if rounds:
         # The candidate pairs are few; they are written to the checkpoint folder once so the
         # rounds below do not repeat the all-pairs pass.
-        cands = matching_candidates(pts, d, rounds).checkpoint(eager=True)
+        cands = materialize(matching_candidates(pts, d, rounds))
         for _ in range(rounds):
             remaining = cands.filter(~F.col("id_a").isin(picked) & ~F.col("id_b").isin(picked)) if picked else cands
             best = remaining.orderBy(F.col("sq").desc(), "id_a", "id_b").limit(1).collect()
@@ -103,9 +115,11 @@ def diversity_select(points: DataFrame, d: int, k: int, L: int, group_cols: Sequ
     """Two-round diverse selection: coreset of ``id mod L`` groups, then greedy matching.
 
     The matching sees at most ``L * k`` points per group, so it runs as one bounded kernel
-    per group.
+    per group; past the single-task limit (ungrouped) it runs distributed.
     """
     core = coreset(points, d, k, L, group_cols)
+    if not group_cols and k * L > MATCHING_KERNEL_MAX:
+        return greedy_matching(core.select("id", "vec"), d, k)
     return greedy_matching_bounded(core.select(*group_cols, "id", "vec"), d, k, group_cols)
 
 

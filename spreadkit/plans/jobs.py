@@ -37,6 +37,8 @@ log = logging.getLogger("spreadkit.jobs")
 
 # Counted-path ledgers are broadcast up to this many paths (one row per landed file).
 MAX_BROADCAST_PATHS = 1_000_000
+# New files per run listed in the scan filter itself; more are matched by a broadcast semi join.
+MAX_LITERAL_PATHS = 10_000
 
 
 @dataclass
@@ -155,36 +157,42 @@ def upsert_class_counts(spark: SparkSession, lines: DataFrame, state_dir: str, c
     """Add the records of files landed up to ``cutoff`` and not yet counted; return the version.
 
     ``lines`` has ``path, landed_at, line``; all lines of a path share one ``landed_at``.
-    State: ``counts`` and ``paths`` (the ledger of counted paths) are versioned together,
-    and the commit marker of ``counts`` is written last, so a run that stops early leaves
-    the previous version in force and its rerun counts exactly the same files.
+    New files are found on ``path, landed_at`` alone (a light scan) by an anti join with the
+    ledger of counted paths; only their lines are then read, through a filter on ``path``
+    that reaches the Parquet scan. ``counts`` and ``paths`` are versioned together and the
+    commit marker of ``counts`` is written last, so a run that stops early leaves the previous
+    version in force and its rerun counts exactly the same files.
     """
     counts_dir, paths_dir = f"{state_dir}/counts", f"{state_dir}/paths"
     prev = storage.latest_version(spark, counts_dir)
     version = 0 if prev is None else prev + 1
-    todo = lines if cutoff is None else lines.filter(F.col("landed_at") <= F.lit(cutoff))
-    if prev is not None:
-        ledger = storage.read_version(spark, paths_dir, prev)
-        if ledger.count() <= MAX_BROADCAST_PATHS:
-            ledger = F.broadcast(ledger)
-        todo = todo.join(ledger, "path", "left_anti")
-        old_counts = storage.read_version(spark, counts_dir, prev)
+    landed = lines.select("path", "landed_at")
+    if cutoff is not None:
+        landed = landed.filter(F.col("landed_at") <= F.lit(cutoff))
+    candidates = landed.select("path").distinct()
+    ledger = storage.read_version(spark, paths_dir, prev) if prev is not None else None
+    if ledger is not None:
+        small = ledger.count() <= MAX_BROADCAST_PATHS
+        candidates = candidates.join(F.broadcast(ledger) if small else ledger, "path", "left_anti")
+    new_paths = [r["path"] for r in candidates.collect()]
+    if len(new_paths) <= MAX_LITERAL_PATHS:
+        todo = lines.filter(F.col("path").isin(new_paths))
     else:
-        ledger = None
-        old_counts = None
+        todo = lines.join(F.broadcast(spark.createDataFrame([(p,) for p in new_paths], "path string")), "path", "left_semi")
     new_counts = C.class_counts(C.tokenize_classes(todo.select("line"), line_id=None))
-    if old_counts is not None:
+    if prev is not None:
+        old_counts = storage.read_version(spark, counts_dir, prev)
         merged = old_counts.withColumnRenamed("n", "_old").join(new_counts, "class", "full_outer").select(
             "class", (F.coalesce("_old", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("n")
         )
     else:
         merged = new_counts
-    new_paths = todo.select("path").distinct()
-    ledger_out = new_paths if ledger is None else ledger.unionByName(new_paths).distinct()
+    added = spark.createDataFrame([(p,) for p in new_paths], "path string")
+    ledger_out = added if ledger is None else ledger.unionByName(added)
     # Paths first (no marker), then counts with the marker that commits the run.
     ledger_out.write.mode("overwrite").parquet(f"{paths_dir}/v={version}")
     storage.write_version(merged, counts_dir, version)
-    log.info("class counts version %d committed (cutoff %s)", version, cutoff)
+    log.info("class counts version %d committed (cutoff %s, %d new files)", version, cutoff, len(new_paths))
     return version
 
 

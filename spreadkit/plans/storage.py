@@ -13,25 +13,13 @@ in force, and rerunning it overwrites the unfinished version.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a local temporary one is set only when none is."""
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="spreadkit-checkpoints-")
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+from spreadkit.session import checkpoint_root
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
