@@ -1,0 +1,156 @@
+"""The operator catalogue under its short names, with the dimension inferred when omitted.
+
+Each function takes and returns DataFrames. Points are ``(id, vec)`` with ``vec`` an
+``array<double>`` of one fixed length; ``d=None`` reads that length from one row.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spreadkit.operators import centers as _centers
+from spreadkit.operators import counting as _counting
+from spreadkit.operators import hull as _hull
+from spreadkit.operators import pairs as _pairs
+from spreadkit.operators import sampling as _sampling
+from spreadkit.operators import selection as _selection
+from spreadkit.operators.diameter import centers_diameter
+from spreadkit.sources.points import read_points as _read_points
+from spreadkit.sources.text import read_lines as _read_lines
+
+
+def dimension(points: DataFrame) -> int:
+    """Length of the point vectors (read from one row); 0 for no points."""
+    row = points.select(F.size("vec").alias("d")).limit(1).collect()
+    return int(row[0]["d"]) if row else 0
+
+
+def _d(points: DataFrame, d: int | None) -> int:
+    return dimension(points) if d is None else int(d)
+
+
+# Sources and layout
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of every file under ``path``: ``path, line_no, line``."""
+    return _read_lines(spark, path)
+
+
+def read_points(lines: DataFrame, d: int) -> DataFrame:
+    """Valid ``d``-dimensional points ``(id, vec)`` of ``line_id, line`` rows."""
+    return _read_points(lines, d)
+
+
+def point_count(points: DataFrame) -> DataFrame:
+    """Number of points, one row ``n``."""
+    return points.agg(F.count(F.lit(1)).alias("n"))
+
+
+def rebalance(df: DataFrame, num_partitions: int, id_col: str | None = None) -> DataFrame:
+    """Spread rows over partitions (by ``id mod K`` when ``id_col`` is given)."""
+    return _counting.rebalance(df, num_partitions, id_col)
+
+
+# Class counting
+tokenize_classes = _counting.tokenize_classes
+bucket_class_counts = _counting.bucket_class_counts
+class_counts_bucketed = _counting.class_counts_bucketed
+class_counts_sorted = _counting.class_counts_sorted
+class_counts = _counting.class_counts
+filter_classes = _counting.filter_classes
+exclude_classes = _counting.exclude_classes
+most_frequent_class = _counting.most_frequent_class
+max_partition_size = _counting.max_partition_size
+
+
+def partition_class_counts(records: DataFrame) -> DataFrame:
+    """Classes counted inside each physical partition of ``records`` as laid out now."""
+    return records.groupBy(F.spark_partition_id().alias("partition_id"), "class").agg(F.count(F.lit(1)).alias("n"))
+
+
+def partition_sizes(records: DataFrame) -> DataFrame:
+    """Rows per non-empty physical partition of ``records`` as laid out now."""
+    return _counting.physical_partition_sizes(records)
+
+
+# Distances and diameter
+def pairwise_distances(points: DataFrame, other: DataFrame | None = None, squared: bool = False, d: int | None = None) -> DataFrame:
+    """Distances of all unordered pairs of ``points``, or of all pairs across two sets."""
+    d = _d(points, d)
+    if other is None:
+        return _pairs.pairwise_distances(points, d, squared=squared)
+    return _pairs.cross_distances(points, other, d, squared=squared)
+
+
+def farthest_pair(points: DataFrame, d: int | None = None) -> DataFrame:
+    return _pairs.farthest_pair(points, _d(points, d))
+
+
+def diameter_exact(points: DataFrame, d: int | None = None) -> DataFrame:
+    d = _d(points, d)
+    if d == 2:
+        return diameter_hull(points).select("diameter")
+    return _pairs.diameter_exact(points, d)
+
+
+def sample_points(points: DataFrame, k: int, seed: int) -> DataFrame:
+    return _sampling.sample_points(points, k, seed)
+
+
+def diameter_sampled(points: DataFrame, k: int, seed: int, d: int | None = None) -> DataFrame:
+    return _sampling.diameter_sampled(points, k, seed, _d(points, d))
+
+
+def convex_hull(points: DataFrame) -> DataFrame:
+    """Hull of 2-D points ``(id, vec)``: ``rank, id, x, y``."""
+    return _hull.convex_hull(points.select("id", F.col("vec")[0].alias("x"), F.col("vec")[1].alias("y")))
+
+
+def diameter_hull(points: DataFrame) -> DataFrame:
+    """Exact 2-D diameter through the hull: ``diameter, n_vertices``."""
+    return _hull.hull_diameter(convex_hull(points))
+
+
+def avg_pairwise_distance(points: DataFrame, d: int | None = None) -> DataFrame:
+    return _pairs.avg_pairwise_distance(points, _d(points, d))
+
+
+# Centers and diversity
+def nearest_center_distance(points: DataFrame, centers: DataFrame, d: int | None = None) -> DataFrame:
+    """Each point's distance to its nearest center: ``id, center_id, dist``."""
+    return _centers.nearest_center(points, centers, _d(points, d))
+
+
+def k_center(points: DataFrame, k: int, seed: int | None = None, d: int | None = None) -> DataFrame:
+    """Farthest-first centers ``rank, id, vec``; the first is the lowest id, or the seeded
+    sample's first point when ``seed`` is given."""
+    d = _d(points, d)
+    first = None if seed is None else _sampling.sample_points(points, 1, seed).select("id")
+    return _centers.farthest_first(points, d, k, first_ids=first)
+
+
+def diameter_kcenter(points: DataFrame, k: int, seed: int | None = None, d: int | None = None) -> DataFrame:
+    d = _d(points, d)
+    return centers_diameter(k_center(points, k, seed, d), d)
+
+
+def coreset(points: DataFrame, k: int, L: int, d: int | None = None) -> DataFrame:
+    return _selection.coreset(points, _d(points, d), k, L).select("bucket", "rank", "id", "vec")
+
+
+def greedy_matching(points: DataFrame, k: int, d: int | None = None) -> DataFrame:
+    return _selection.greedy_matching(points, _d(points, d), k)
+
+
+def diversity_select(points: DataFrame, k: int, L: int, d: int | None = None) -> DataFrame:
+    return _selection.diversity_select(points, _d(points, d), k, L)
+
+
+def diameter_report(points: DataFrame, k: int, seed: int, k_centers: int | None = None, d: int | None = None) -> DataFrame:
+    """Exact, sampled (``k``, ``seed``) and k-center diameters: ``method, k, diameter``."""
+    d = _d(points, d)
+    kc = k if k_centers is None else k_centers
+    exact = diameter_exact(points, d).select(F.lit("exact").alias("method"), F.lit(None).cast("int").alias("k"), "diameter")
+    sampled = diameter_sampled(points, k, seed, d).select(F.lit("sampled").alias("method"), F.lit(k).cast("int").alias("k"), "diameter")
+    kcen = diameter_kcenter(points, kc, None, d).select(F.lit("kcenter").alias("method"), F.lit(kc).cast("int").alias("k"), "diameter")
+    return exact.unionByName(sampled).unionByName(kcen)

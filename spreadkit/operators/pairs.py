@@ -151,11 +151,56 @@ def _pairs_kernel(d: int):
     return run
 
 
-def pairwise_distances(points: DataFrame, d: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Every unordered pair of distinct ids: ``id_a < id_b, dist``; n(n-1)/2 rows."""
+def pairwise_distances(points: DataFrame, d: int, block_rows: int = BLOCK_ROWS, squared: bool = False) -> DataFrame:
+    """Every unordered pair of distinct ids: ``id_a < id_b, dist``; n(n-1)/2 rows.
+
+    With ``squared`` the column holds the squared distance instead.
+    """
     n = points.count()
     tiles = _tiles(points, d, block_rows, n)
-    return tiles.groupBy("_tp", "_tq").applyInPandas(_pairs_kernel(d), _PAIRS)
+    out = tiles.groupBy("_tp", "_tq").applyInPandas(_pairs_kernel(d), _PAIRS)
+    return out.select("id_a", "id_b", (F.col("dist") * F.col("dist")).alias("dist")) if squared else out
+
+
+def _cross_kernel(d: int, squared: bool):
+    vcols = [f"v{i}" for i in range(d)]
+
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        left = frame[frame["_side"] == 0]
+        right = frame[frame["_side"] == 1]
+        sq = kernels.sq_dist_block(left[vcols].to_numpy(np.float64), right[vcols].to_numpy(np.float64))
+        r, c = np.indices(sq.shape).reshape(2, -1)
+        vals = sq[r, c]
+        return pd.DataFrame({
+            "id_a": left["id"].to_numpy(np.int64)[r],
+            "id_b": right["id"].to_numpy(np.int64)[c],
+            "dist": vals if squared else np.sqrt(vals),
+        })
+
+    return run
+
+
+def cross_distances(points: DataFrame, other: DataFrame, d: int, block_rows: int = BLOCK_ROWS, squared: bool = False) -> DataFrame:
+    """Every pair (a in ``points``, b in ``other``): ``id_a, id_b, dist``.
+
+    Both sides are cut into hashed blocks; tile (i, j) brings block i of one side and block
+    j of the other into one task, so every pair is formed exactly once and no task holds more
+    than two blocks.
+    """
+    na, nb = points.count(), other.count()
+    ba, bb = max(1, math.ceil(na / block_rows)), max(1, math.ceil(nb / block_rows))
+    cols = [F.col("id").cast("long").alias("id")] + [F.col("vec")[i].cast("double").alias(f"v{i}") for i in range(d)]
+    left = points.select(
+        *cols, F.lit(0).alias("_side"),
+        F.pmod(F.xxhash64("id"), F.lit(ba)).cast("int").alias("_ti"),
+        F.explode(F.sequence(F.lit(0), F.lit(bb - 1))).alias("_tj"),
+    )
+    right = other.select(
+        *cols, F.lit(1).alias("_side"),
+        F.explode(F.sequence(F.lit(0), F.lit(ba - 1))).alias("_ti"),
+        F.pmod(F.xxhash64("id"), F.lit(bb)).cast("int").alias("_tj"),
+    )
+    return left.unionByName(right).groupBy("_ti", "_tj").applyInPandas(_cross_kernel(d, squared), _PAIRS)
 
 
 _CAND = StructType([

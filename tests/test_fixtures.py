@@ -167,3 +167,19 @@ def test_exact_orientation_on_nearly_collinear_points(spark):
     from tests import brute
     want = brute.convex_hull({i: c for i, c in enumerate(coords)})
     assert [r["id"] for r in sorted(hull, key=lambda r: r["rank"])] == want
+
+
+def test_catalogue_names(spark):
+    from spreadkit.operators import catalog
+
+    pts = points_df(spark, RECT)
+    assert catalog.dimension(pts) == 2
+    assert catalog.diameter_exact(pts).collect()[0][0] == 5.0
+    assert ranked_ids(catalog.k_center(pts, 4)) == [0, 2, 1, 3]
+    other = points_df(spark, [(0, 0), (3, 4)])
+    cross = rows(catalog.pairwise_distances(pts, other), "id_a", "id_b", "dist")
+    assert len(cross) == 12 and (3, 0, 3.0) in cross and (2, 1, math.sqrt(2)) in cross
+    sq = rows(catalog.pairwise_distances(pts, squared=True), "id_a", "id_b", "dist")
+    assert (0, 2, 25.0) in sq and len(sq) == 15
+    report = dict(rows(catalog.diameter_report(pts, 2, 7), "method", "diameter"))
+    assert report["exact"] == 5.0 and 2.5 <= report["sampled"] <= 5.0 and 2.5 <= report["kcenter"] <= 5.0
