@@ -29,6 +29,7 @@ from spreadkit.operators import sampling as S
 from spreadkit.operators import selection as SEL
 from spreadkit.operators.diameter import centers_diameter
 from spreadkit.plans import storage
+from spreadkit.session import materialize
 from spreadkit.sources.points import judge_lines, read_points
 from spreadkit.sources.tables import spread
 from spreadkit.sources.text import read_lines
@@ -174,11 +175,14 @@ def upsert_class_counts(spark: SparkSession, lines: DataFrame, state_dir: str, c
     if ledger is not None:
         small = ledger.count() <= MAX_BROADCAST_PATHS
         candidates = candidates.join(F.broadcast(ledger) if small else ledger, "path", "left_anti")
-    new_paths = [r["path"] for r in candidates.collect()]
-    if len(new_paths) <= MAX_LITERAL_PATHS:
-        todo = lines.filter(F.col("path").isin(new_paths))
+    # The run's new paths are fixed once (written to the checkpoint folder), so the lines
+    # counted and the ledger written below describe exactly the same files.
+    added = materialize(candidates)
+    n_new = added.count()
+    if n_new <= MAX_LITERAL_PATHS:
+        todo = lines.filter(F.col("path").isin([r["path"] for r in added.collect()]))
     else:
-        todo = lines.join(F.broadcast(spark.createDataFrame([(p,) for p in new_paths], "path string")), "path", "left_semi")
+        todo = lines.join(F.broadcast(added) if n_new <= MAX_BROADCAST_PATHS else added, "path", "left_semi")
     new_counts = C.class_counts(C.tokenize_classes(todo.select("line"), line_id=None))
     if prev is not None:
         old_counts = storage.read_version(spark, counts_dir, prev)
@@ -187,12 +191,11 @@ def upsert_class_counts(spark: SparkSession, lines: DataFrame, state_dir: str, c
         )
     else:
         merged = new_counts
-    added = spark.createDataFrame([(p,) for p in new_paths], "path string")
     ledger_out = added if ledger is None else ledger.unionByName(added)
     # Paths first (no marker), then counts with the marker that commits the run.
     ledger_out.write.mode("overwrite").parquet(f"{paths_dir}/v={version}")
     storage.write_version(merged, counts_dir, version)
-    log.info("class counts version %d committed (cutoff %s, %d new files)", version, cutoff, len(new_paths))
+    log.info("class counts version %d committed (cutoff %s, %d new files)", version, cutoff, n_new)
     return version
 
 

@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a local temporary one is set only when none is."""
+    """The session's checkpoint folder (``spark.checkpoint.dir``), shared by all executors.
+
+    Only a local session without one gets a temporary folder; on a cluster the setting is
+    required, because a machine-local folder is not visible to other executors.
+    """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="spreadkit-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return local
