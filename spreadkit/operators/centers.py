@@ -21,6 +21,7 @@ from typing import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
@@ -28,11 +29,17 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 from spreadkit.functions.columns import distance, sq_distance
 from spreadkit.operators import kernels
 from spreadkit.operators.ordering import cached
+from spreadkit.session import materialize
 
 # Centers per pass travel through the driver: at most this many groups are allowed.
 MAX_GROUPS = 100_000
 # Largest group (points x dimensions) traversed inside one task.
 KERNEL_MAX_ELEMENTS = 4_000_000
+# Up to this k each pass recomputes the distance to all chosen centers (no state written);
+# beyond it every point carries its nearest-center distance from pass to pass.
+RECOMPUTE_UP_TO_K = 16
+# The carried state is written to the checkpoint folder every this many passes.
+CHECKPOINT_EVERY = 8
 
 
 def _check_k(k: int) -> int:
@@ -87,8 +94,10 @@ def farthest_first(
             firsts = {_to_key(r, group_cols): r["id"] for r in first_ids.select(*group_cols, "id").collect()}
         if max(r["_n"] for r in sizes) * d <= kernel_max_elements:
             rows = _traverse_in_kernel(pts, d, k, group_cols, firsts, schema).collect()
-        else:
+        elif k <= RECOMPUTE_UP_TO_K:
             rows = _traverse_distributed(spark, pts, d, k, group_cols, first_ids)
+        else:
+            rows = _traverse_incremental(spark, pts, d, k, group_cols, first_ids)
         return spark.createDataFrame([tuple(r) for r in rows], schema)
 
 
@@ -168,6 +177,60 @@ def _next_centers(spark, pts: DataFrame, d: int, group_cols: list, active: dict)
     return cand.groupBy(*group_cols).agg(best_expr(dist)).collect()
 
 
+def _traverse_incremental(spark, pts: DataFrame, d: int, k: int, group_cols: list, first_ids: DataFrame | None) -> list:
+    """Farthest-first with per-point state ``(_dist, _chosen)`` carried between passes.
+
+    Each pass folds only the newest center of each group into ``_dist`` (``least`` of rooted
+    distances, as in the recomputing path), so the total work is O(n k d). The state is
+    persisted per pass and checkpointed every ``CHECKPOINT_EVERY`` passes, which keeps the
+    plan short and lets a lost executor restart from files instead of from the source.
+    """
+    if first_ids is None:
+        firsts = pts.groupBy(*group_cols).agg(F.min(F.struct("id", "vec")).alias("_c"))
+    else:
+        firsts = pts.join(first_ids.select(*group_cols, "id"), [*group_cols, "id"]).groupBy(*group_cols).agg(
+            F.min(F.struct("id", "vec")).alias("_c")
+        )
+    newest = [(_to_key(r, group_cols), r["_c"]["id"], list(r["_c"]["vec"])) for r in firsts.collect()]
+    chosen = {g: [(cid, vec)] for g, cid, vec in newest}
+    state = pts.select(*group_cols, "id", "vec", F.lit(float("inf")).alias("_dist"), F.lit(False).alias("_chosen"))
+    previous = None
+    for rnd in range(1, k):
+        if not newest:
+            break
+        if group_cols:
+            table = spark.createDataFrame(
+                [(*g, cid, vec) for g, cid, vec in newest],
+                StructType([pts.schema[c] for c in group_cols] + [StructField("_nid", LongType()), StructField("_nvec", ArrayType(DoubleType()))]),
+            )
+            # One row per group: bounded by the group count checked above.
+            joined = state.join(F.broadcast(table), group_cols, "left")
+            new_dist = F.coalesce(distance(F.col("vec"), F.col("_nvec"), d), F.lit(float("inf")))
+            hit = F.coalesce(F.col("id") == F.col("_nid"), F.lit(False))
+        else:
+            (_, nid, nvec), = newest
+            joined = state
+            new_dist = distance(F.col("vec"), nvec, d)
+            hit = F.col("id") == F.lit(nid)
+        state = joined.select(
+            *group_cols, "id", "vec", F.least(F.col("_dist"), new_dist).alias("_dist"), (F.col("_chosen") | hit).alias("_chosen")
+        )
+        state = materialize(state) if rnd % CHECKPOINT_EVERY == 0 else state.persist(StorageLevel.MEMORY_AND_DISK)
+        if previous is not None:
+            previous.unpersist()
+        previous = state
+        fields = [F.col("_dist").alias("dist"), (-F.col("id")).alias("neg_id"), F.col("id").alias("id"), F.col("vec").alias("vec")]
+        best = state.filter(~F.col("_chosen")).groupBy(*group_cols).agg(F.max(F.struct(*fields)).alias("_b")).collect()
+        newest = []
+        for r in best:
+            g = _to_key(r, group_cols)
+            chosen[g].append((r["_b"]["id"], list(r["_b"]["vec"])))
+            newest.append((g, r["_b"]["id"], list(r["_b"]["vec"])))
+    if previous is not None:
+        previous.unpersist()
+    return [(*g, rank, cid, vec) for g, cs in chosen.items() for rank, (cid, vec) in enumerate(cs, start=1)]
+
+
 def nearest_center(points: DataFrame, centers: DataFrame, d: int) -> DataFrame:
     """Each point's nearest center (ties to the center chosen first): ``id, center_id, dist``.
 

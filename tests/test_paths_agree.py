@@ -26,3 +26,14 @@ def test_farthest_first_paths_agree_grouped_and_seeded(spark, sf_dir):
     assert _rows(small, "bucket", "rank", "id") == _rows(large, "bucket", "rank", "id")
     starts = {r["bucket"]: r["id"] for r in firsts.collect()}
     assert all(r["id"] == starts[r["bucket"]] for r in small.collect() if r["rank"] == 1)
+
+
+def test_incremental_traversal_agrees(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr(K, "RECOMPUTE_UP_TO_K", 2)
+    monkeypatch.setattr(K, "CHECKPOINT_EVERY", 3)
+    pts = vectors.points(spark, sf_dir).withColumn("bucket", F.pmod(F.col("id"), F.lit(3)).cast("int"))
+    small = K.farthest_first(pts, 16, 7, group_cols=["bucket"])
+    large = K.farthest_first(pts, 16, 7, group_cols=["bucket"], kernel_max_elements=0)
+    assert _rows(small, "bucket", "rank", "id") == _rows(large, "bucket", "rank", "id")
+    flat = pickups.points(spark, sf_dir)
+    assert _rows(K.farthest_first(flat, 2, 7), "rank", "id") == _rows(K.farthest_first(flat, 2, 7, kernel_max_elements=0), "rank", "id")
