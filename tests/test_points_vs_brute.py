@@ -142,3 +142,63 @@ def test_vector_selection(spark, sf_dir, fvecs):
         core_ids.update({i: fvecs[i] for i in want})
     sel = sorted(vectors.vector_diversity_select(spark, sf_dir).collect(), key=lambda r: r["rank"])
     assert [r["id"] for r in sel] == brute.greedy_matching(core_ids, 8)
+
+
+@pytest.fixture(scope="module")
+def fvecs_with_collection(sf_dir):
+    out = {}
+    for r in pq.read_table(f"{sf_dir}/feature_vectors.parquet").to_pylist():
+        v = r["vec"]
+        if v is None or len(v) != 16 or any(x is None for x in v) or any(not math.isfinite(x) for x in v):
+            continue
+        out[r["vec_id"]] = (r["collection"], [float(x) for x in v])
+    return out
+
+
+def _mean_pair_distance(points: dict):
+    ids = sorted(points)
+    dists = [math.sqrt(brute.sq(points[a], points[b])) for i, a in enumerate(ids) for b in ids[i + 1:]]
+    return sum(dists) / len(dists) if dists else None
+
+
+def test_center_assignment(spark, sf_dir, fvecs):
+    centers = brute.k_center(fvecs, 8)
+    got = {r["id"]: (r["center_id"], r["dist"]) for r in vectors.vector_center_assignment(spark, sf_dir).collect()}
+    for i, v in fvecs.items():
+        best = min((math.sqrt(brute.sq(v, fvecs[c])), rank, c) for rank, c in enumerate(centers))
+        assert got[i] == (best[2], best[0])
+
+
+def test_collections(spark, sf_dir, fvecs_with_collection):
+    by_coll = {}
+    for i, (coll, v) in fvecs_with_collection.items():
+        if coll is not None:
+            by_coll.setdefault(coll, {})[i] = v
+    picked = {}
+    for r in vectors.diversity_by_collection(spark, sf_dir).collect():
+        picked.setdefault(r["collection"], []).append((r["rank"], r["id"]))
+    spread = {r["collection"]: (r["n_points"], r["diameter_kcenter"]) for r in vectors.collection_spread(spark, sf_dir).collect()}
+    assert set(picked) == set(by_coll) == set(spread)
+    for coll, pts in by_coll.items():
+        core = {}
+        for bucket in range(16):
+            grp = {i: v for i, v in pts.items() if i % 16 == bucket}
+            core.update({i: pts[i] for i in brute.k_center(grp, 8)})
+        assert [i for _, i in sorted(picked[coll])] == brute.greedy_matching(core, 8)
+        centers = brute.k_center(pts, 8)
+        diam = max((math.sqrt(brute.sq(pts[a], pts[b])) for a in centers for b in centers), default=0.0)
+        assert spread[coll] == (len(pts), diam)
+
+
+def test_scores(spark, sf_dir, fvecs):
+    match = brute.greedy_matching(fvecs, 8)
+    score = vectors.greedy_matching_score(spark, sf_dir).collect()[0]["score"]
+    assert score == pytest.approx(_mean_pair_distance({i: fvecs[i] for i in match}), rel=1e-12)
+    core = {}
+    for bucket in range(16):
+        grp = {i: v for i, v in fvecs.items() if i % 16 == bucket}
+        core.update({i: fvecs[i] for i in brute.k_center(grp, 8)})
+    sel = brute.greedy_matching(core, 8)
+    row = vectors.diversity_score(spark, sf_dir).collect()[0]
+    assert row["n_points"] == len(fvecs)
+    assert row["score"] == pytest.approx(_mean_pair_distance({i: fvecs[i] for i in sel}), rel=1e-12)
