@@ -10,6 +10,9 @@ exploded tokens (and with it a shuffle of every token by line). Instead the line
 *segments* just before each id token: the first token of a segment is its id, and every other
 token of the segment inherits that id. Splitting, per-segment tokenizing and flattening are all
 linear in the line length and run inside one row.
+
+Most lines are simply ``<id> <class>``; those are recognised by one regular expression and
+never enter the higher-order functions of the general route.
 """
 
 from __future__ import annotations
@@ -37,12 +40,30 @@ def _checked_id(token: Column) -> Column:
     return F.when(value.isNull(), F.raise_error(message)).otherwise(value)
 
 
+# The common line shape, one id (at most 18 digits, so it always fits 64 bits) and one class
+# token that is not all digits, separated by a single space.
+_SIMPLE_LINE = r"\A([0-9]{1,18}) ([^ ]*[^0-9 ][^ ]*)\z"
+
+
 def line_records(line: Column) -> Column:
     """Array of ``struct(token_no, record_id, class)`` for the class tokens of one line.
 
     ``token_no`` is the 0-based position of the token among the line's non-empty tokens
     (ids included), ``record_id`` the id in force at that token, ``class`` the token itself.
+    Lines of the common ``<id> <class>`` shape are answered by one regular expression in
+    generated code; all other lines take the general segment route.
     """
+    simple = F.array(
+        F.struct(
+            F.lit(1).alias("token_no"),
+            F.regexp_extract(line, _SIMPLE_LINE, 1).cast("bigint").alias("record_id"),
+            F.regexp_extract(line, _SIMPLE_LINE, 2).alias("class"),
+        )
+    )
+    return F.when(line.rlike(_SIMPLE_LINE), simple).otherwise(_general_records(line))
+
+
+def _general_records(line: Column) -> Column:
     segments = F.split(line, _SEGMENT_CUT, -1)
     seg_tokens = F.transform(segments, nonempty_tokens)
     tagged = F.flatten(
