@@ -27,9 +27,26 @@ _FIELD = r"\A[\x00-\x20]*(" + DECIMAL_NUMBER[2:-2] + r")[\x00-\x20]*\z"
 
 REJECT_REASONS = ("blank", "field_count", "bad_number")
 
+# A clean field: plain decimal without padding or exponent. At most 300 integer digits keeps
+# every such value finite as a double.
+_CLEAN_NUMBER = r"[+-]?[0-9]{1,300}(?:\.[0-9]+)?"
+
 
 def parse_number_fields(line: Column, d: int) -> Column:
-    """``struct(reason, vec)`` for one line: ``vec`` is set when ``reason`` is null."""
+    """``struct(reason, vec)`` for one line: ``vec`` is set when ``reason`` is null.
+
+    A clean line (``d`` plain decimals separated by single commas, nothing else) is read by
+    one pattern test, a split and ``d`` casts in generated code; every other line takes the
+    general route below, which applies the full rule and finds the reason.
+    """
+    clean = r"\A" + ",".join([_CLEAN_NUMBER] * d) + r"\z"
+    parts = F.split(line, ",", -1)
+    clean_vec = F.array(*[parts[i].cast("double") for i in range(d)])
+    accepted = F.struct(F.lit(None).cast("string").alias("reason"), clean_vec.alias("vec"))
+    return F.when(line.rlike(clean), accepted).otherwise(_parse_general(line, d))
+
+
+def _parse_general(line: Column, d: int) -> Column:
     fields = F.split(F.regexp_replace(line, _TRAILING_COMMAS, ""), ",", -1)
     # One regular expression per field both strips the padding and checks the syntax; a
     # field that does not match extracts as '' and casts to null.
