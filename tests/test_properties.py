@@ -86,3 +86,33 @@ def test_random_planar_sets(spark, pts):
     assert diam == (math.sqrt(best) if best is not None else 0.0)
     assert [r["id"] for r in sorted(K.farthest_first(df, 2, 4).collect(), key=lambda r: r["rank"])] == brute.k_center(as_dict, 4)
     assert [r["id"] for r in sorted(SEL.greedy_matching_bounded(df, 2, 5).collect(), key=lambda r: r["rank"])] == brute.greedy_matching(as_dict, 5)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(-9, 9), st.integers(-9, 9), st.integers(-9, 9)), min_size=4, max_size=9, unique=True),
+       st.integers(2, 4))
+def test_matching_scores_at_least_half_the_optimum(spark, pts, k):
+    from itertools import combinations
+
+    as_dict = {i: [float(v) for v in c] for i, c in enumerate(pts)}
+
+    def score(ids):
+        pairs = list(combinations(ids, 2))
+        return sum(math.sqrt(brute.sq(as_dict[a], as_dict[b])) for a, b in pairs) / len(pairs)
+
+    df = spark.createDataFrame([(i, v) for i, v in as_dict.items()], "id bigint, vec array<double>")
+    picked = [r["id"] for r in SEL.greedy_matching_bounded(df, 3, k).collect()]
+    best = max(score(c) for c in combinations(as_dict, k))
+    assert score(picked) >= best / 2
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(coords)
+def test_every_point_inside_or_on_hull(spark, pts):
+    df = spark.createDataFrame([(i, c[0], c[1]) for i, c in enumerate(pts)], "id bigint, x double, y double")
+    hull = [(r["x"], r["y"]) for r in sorted(H.convex_hull(df).collect(), key=lambda r: r["rank"])]
+    if len(hull) < 3:
+        return
+    for p in pts:
+        for j in range(len(hull)):
+            assert brute.orient(hull[j], hull[(j + 1) % len(hull)], p) >= 0
