@@ -5,7 +5,6 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from spreadkit.functions.numbers import parse_number_fields
 from spreadkit.operators import centers as K
 from spreadkit.operators import counting as C
 from spreadkit.operators import hull as H
