@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadkit.functions.columns import utc_day
+from spreadkit.functions.tokens import line_records
 from spreadkit.operators import counting as C
 from spreadkit.sources.tables import read_table, spread
 
@@ -129,6 +130,34 @@ def unlabeled_class_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.unlabeled_lines(_lines(spark, tables_dir))
 
 
+def landing_lag_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed label file: the day written in its path, the UTC day it landed, the lag in
+    days between them, its lines and its records. Late files shift the per-day label mix.
+
+    One pass over the lines: records are counted per line inside the row (no explode) and
+    summed with a partial aggregate per path.
+    """
+    lines = _lines(spark, tables_dir, "path", "landed_at")
+    per_line = lines.select(
+        "path", "landed_at", F.size(line_records(F.col("line"))).alias("_records")
+    )
+    per_file = per_line.groupBy("path").agg(
+        F.min("landed_at").alias("_landed"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("_records").cast("bigint").alias("n_records"),
+    )
+    path_day = F.to_date(F.nullif(F.regexp_extract("path", r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), F.lit("")))
+    landed_day = utc_day(F.col("_landed"))
+    return per_file.select(
+        "path",
+        path_day.alias("path_day"),
+        landed_day.alias("landed_day"),
+        F.datediff(landed_day, path_day).alias("lag_days"),
+        "n_lines",
+        "n_records",
+    )
+
+
 def class_counts_upsert(spark: SparkSession, tables_dir: str, year: int = 2026) -> DataFrame:
     """Stored class counts kept current by monthly runs over newly landed files, then a final
     run without cutoff; state (counts and the ledger of counted paths) lives in a new folder
@@ -224,7 +253,22 @@ SELECT line_id, line, CASE WHEN len(t) = 0 THEN 'blank' ELSE 'ids_only' END AS r
     SELECT line_id, line, list_filter(string_split(line, ' '), lambda x: x <> '') AS t FROM class_lines)
 WHERE len(list_filter(t, lambda x: NOT regexp_full_match(x, '[0-9]+'))) = 0"""
 
+LANDING_LAG_BY_FILE_SQL = _RECORDS_SQL + r"""
+, per_file AS (
+    SELECT path, min(landed_at) AS landed_at, count(*) AS n_lines FROM class_lines GROUP BY path
+), per_file_records AS (
+    SELECT path, count(*) AS n_records FROM records GROUP BY path
+)
+SELECT f.path,
+       TRY_CAST(nullif(regexp_extract(f.path, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '') AS DATE) AS path_day,
+       CAST(timezone('UTC', f.landed_at) AS DATE) AS landed_day,
+       CAST(date_diff('day', TRY_CAST(nullif(regexp_extract(f.path, '/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '') AS DATE),
+                      CAST(timezone('UTC', f.landed_at) AS DATE)) AS INTEGER) AS lag_days,
+       f.n_lines, coalesce(r.n_records, 0) AS n_records
+FROM per_file f LEFT JOIN per_file_records r USING (path)"""
+
 REFERENCE_SQL = {
+    "landing_lag_by_file": LANDING_LAG_BY_FILE_SQL,
     "tokenize_classes": TOKENIZE_CLASSES_SQL,
     "class_counts": CLASS_COUNTS_SQL,
     "bucket_class_counts": BUCKET_CLASS_COUNTS_SQL,
