@@ -173,15 +173,18 @@ def upsert_class_counts(spark: SparkSession, lines: DataFrame, state_dir: str, c
     candidates = landed.select("path").distinct()
     ledger = storage.read_version(spark, paths_dir, prev) if prev is not None else None
     if ledger is not None:
-        small = ledger.count() <= MAX_BROADCAST_PATHS
-        candidates = candidates.join(F.broadcast(ledger) if small else ledger, "path", "left_anti")
+        # Both sides are one row per file; adaptive execution picks a broadcast join from
+        # their measured sizes at run time.
+        candidates = candidates.join(ledger, "path", "left_anti")
     # The run's new paths are fixed once (written to the checkpoint folder), so the lines
     # counted and the ledger written below describe exactly the same files.
     added = materialize(candidates)
-    n_new = added.count()
-    if n_new <= MAX_LITERAL_PATHS:
-        todo = lines.filter(F.col("path").isin([r["path"] for r in added.collect()]))
+    few = [r["path"] for r in added.limit(MAX_LITERAL_PATHS + 1).collect()]
+    if len(few) <= MAX_LITERAL_PATHS:
+        n_new = len(few)
+        todo = lines.filter(F.col("path").isin(few))
     else:
+        n_new = added.count()
         todo = lines.join(F.broadcast(added) if n_new <= MAX_BROADCAST_PATHS else added, "path", "left_semi")
     new_counts = C.class_counts(C.tokenize_classes(todo.select("line"), line_id=None))
     if prev is not None:
