@@ -33,6 +33,8 @@ from spreadkit.session import materialize
 
 # Centers per pass travel through the driver: at most this many groups are allowed.
 MAX_GROUPS = 100_000
+# Per-group center tables are broadcast up to this many coordinates (8 bytes each).
+MAX_BROADCAST_COORDINATES = 2_000_000
 # Largest group (points x dimensions) traversed inside one task.
 KERNEL_MAX_ELEMENTS = 4_000_000
 # Up to this k each pass recomputes the distance to all chosen centers (no state written);
@@ -52,6 +54,11 @@ def _nearest_literal(vec: Column, centers: Sequence[Sequence[float]], d: int) ->
     return F.least(*[distance(vec, c, d) for c in centers]) if len(centers) > 1 else distance(vec, centers[0], d)
 
 
+def _bounded_broadcast(table: DataFrame, coordinates: int) -> DataFrame:
+    """Broadcast a per-group centers table only while it stays small (checked in coordinates)."""
+    return F.broadcast(table) if coordinates <= MAX_BROADCAST_COORDINATES else table
+
+
 def _to_key(row, group_cols):
     return tuple(row[c] for c in group_cols)
 
@@ -170,7 +177,7 @@ def _next_centers(spark, pts: DataFrame, d: int, group_cols: list, active: dict)
     )
     table = spark.createDataFrame(rows, schema)
     rnd = len(next(iter(active.values())))
-    joined = pts.join(F.broadcast(table), group_cols)
+    joined = pts.join(_bounded_broadcast(table, len(rows) * rnd * d), group_cols)
     dists = [distance(F.col("vec"), F.col("_cvecs")[j], d) for j in range(rnd)]
     dist = F.least(*dists) if len(dists) > 1 else dists[0]
     cand = joined.filter(~F.array_contains(F.col("_cids"), F.col("id")))
@@ -203,8 +210,7 @@ def _traverse_incremental(spark, pts: DataFrame, d: int, k: int, group_cols: lis
                 [(*g, cid, vec) for g, cid, vec in newest],
                 StructType([pts.schema[c] for c in group_cols] + [StructField("_nid", LongType()), StructField("_nvec", ArrayType(DoubleType()))]),
             )
-            # One row per group: bounded by the group count checked above.
-            joined = state.join(F.broadcast(table), group_cols, "left")
+            joined = state.join(_bounded_broadcast(table, len(newest) * d), group_cols, "left")
             new_dist = F.coalesce(distance(F.col("vec"), F.col("_nvec"), d), F.lit(float("inf")))
             hit = F.coalesce(F.col("id") == F.col("_nid"), F.lit(False))
         else:

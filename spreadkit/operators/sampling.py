@@ -28,6 +28,8 @@ def sample_points(points: DataFrame, k: int, seed: int) -> DataFrame:
     if int(k) < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     key = md5_order_key(seed, F.col("id"))
+    # A per-task top-k followed by one merge of k rows per task; the vectors travel with the
+    # candidates, which costs less than a second scan to fetch them by id.
     top = points.select(key.alias("_key"), "id", "vec").orderBy("_key", "id").limit(int(k))
     # At most k rows remain, so numbering them in one window is bounded by k.
     return top.select(F.row_number().over(Window.orderBy("_key", "id")).cast("int").alias("rank"), "id", "vec")
