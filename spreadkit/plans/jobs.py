@@ -30,7 +30,7 @@ from spreadkit.operators import selection as SEL
 from spreadkit.operators.diameter import centers_diameter
 from spreadkit.plans import storage
 from spreadkit.session import materialize
-from spreadkit.sources.points import judge_lines, read_points
+from spreadkit.sources.points import judge_lines
 from spreadkit.sources.tables import spread
 from spreadkit.sources.text import read_lines
 
@@ -223,6 +223,24 @@ def class_counts_upsert_runs(spark: SparkSession, lines: DataFrame, state_dir: s
 # Point spread and diversity jobs
 
 
+def _load_points(lines: DataFrame, d: int, cols=None):
+    """Parse once: return the valid points kept in memory and the reject counts by reason.
+
+    The judged lines are held only while both results are taken from them; afterwards only
+    the points stay cached, so the operators of the job reuse them as they are.
+    """
+    judged = judge_lines(spread(lines).select("line_id", "line"), d)
+    judged = judged.select(F.col("line_id").alias("id"), "reason", "vec").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = judged.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()
+        pts = judged.filter(F.col("reason").isNull()).select(*(cols or ["id", "vec"])).persist(StorageLevel.MEMORY_AND_DISK)
+        pts.count()
+    finally:
+        judged.unpersist()
+    rejected = {r["reason"]: r["n"] for r in rows if r["reason"] is not None}
+    return pts, rejected
+
+
 def diameter_job(spark: SparkSession, lines: DataFrame, k_sample: int = 100, seed: int = 7, k_centers: int = 8) -> JobReport:
     """Exact, sampled and k-center diameters of the valid 2-D points of ``lines``.
 
@@ -230,10 +248,10 @@ def diameter_job(spark: SparkSession, lines: DataFrame, k_sample: int = 100, see
     """
     report = JobReport(result=None)
     step = _Timer(report)
-    pts = read_points(spread(lines), 2).persist(StorageLevel.MEMORY_AND_DISK)
+    with step("load"):
+        pts, report.values["rejected"] = _load_points(lines, 2)
     try:
-        with step("load"):
-            n = pts.count()
+        n = pts.count()
         report.values["n_points"] = n
         if not 1 <= k_sample < n:
             raise ValueError(f"the sample size must satisfy 1 <= k < n; k={k_sample}, n={n}")
@@ -255,8 +273,8 @@ def hull_diameter_job(spark: SparkSession, lines: DataFrame, hull_dir: str) -> J
     """Exact diameter of the valid 2-D points through their hull; writes the hull vertices."""
     report = JobReport(result=None)
     step = _Timer(report)
-    pts = read_points(spread(lines), 2).select("id", F.col("vec")[0].alias("x"), F.col("vec")[1].alias("y"))
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    xy = ["id", F.col("vec")[0].alias("x"), F.col("vec")[1].alias("y")]
+    pts, report.values["rejected"] = _load_points(lines, 2, xy)
     try:
         with step("hull"):
             H.convex_hull(pts).write.mode("overwrite").parquet(hull_dir)
@@ -283,10 +301,10 @@ def diversity_job(spark: SparkSession, lines: DataFrame, k: int = 8, L: int = 16
         raise ValueError(f"k and L must be at least 1; k={k}, L={L}")
     report = JobReport(result=None)
     step = _Timer(report)
-    pts = read_points(spread(lines), d).persist(StorageLevel.MEMORY_AND_DISK)
+    with step("load"):
+        pts, report.values["rejected"] = _load_points(lines, d)
     try:
-        with step("load"):
-            report.values["n_points"] = pts.count()
+        report.values["n_points"] = pts.count()
         with step("round1"):
             core = SEL.coreset(pts, d, k, L).select("id", "vec")
             core = spark.createDataFrame(core.collect(), "id bigint, vec array<double>")
