@@ -1,7 +1,7 @@
 """Structured Streaming jobs over a landing folder.
 
 Landing files hold line rows (``line_id, path, landed_at, line``), one file or more per
-landed source file. The file source tracks which files were processed in the query's
+landed source file; the class-count streams also read raw text files (``fmt="text"``). The file source tracks which files were processed in the query's
 checkpoint, and every sink here writes through ``foreachBatch`` to a location named by the
 batch id, replacing any earlier attempt at the same batch. A restart from the checkpoint
 therefore neither loses nor repeats a file, whatever trigger the caller uses.
@@ -27,12 +27,18 @@ from spreadkit.sources.points import judge_lines
 LINE_SCHEMA = "line_id bigint, path string, landed_at timestamp, line string"
 
 
-def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landing files under ``landing_dir`` as a stream of line rows."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
+def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Landing files under ``landing_dir`` as a stream of line rows.
+
+    ``fmt="parquet"``: files of line rows (``LINE_SCHEMA``). ``fmt="text"``: raw text files,
+    one row per line with only the ``line`` column (only ``\n`` ends a line).
+    """
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(landing_dir)
+    if fmt == "text":
+        return reader.option("lineSep", "\n").text(landing_dir).select(F.col("value").alias("line"))
+    return reader.schema(LINE_SCHEMA).parquet(landing_dir)
 
 
 def _start(df: DataFrame, fn, checkpoint_dir: str, mode: str, trigger: dict | None, name: str) -> StreamingQuery:
@@ -41,9 +47,11 @@ def _start(df: DataFrame, fn, checkpoint_dir: str, mode: str, trigger: dict | No
     return writer.start()
 
 
-def start_class_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+def start_class_counts(
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, trigger: dict | None = None, fmt: str = "parquet"
+) -> StreamingQuery:
     """Running class counts; after each batch the full count table is version ``batch_id``."""
-    counts = C.class_counts(C.tokenize_classes(read_landing(spark, landing_dir).select("line"), line_id=None))
+    counts = C.class_counts(C.tokenize_classes(read_landing(spark, landing_dir, fmt=fmt).select("line"), line_id=None))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         storage.write_version(batch, out_dir, batch_id)
@@ -51,9 +59,11 @@ def start_class_counts(spark: SparkSession, landing_dir: str, out_dir: str, chec
     return _start(counts, write, checkpoint_dir, "complete", trigger, "class_counts")
 
 
-def start_top_class(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+def start_top_class(
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, trigger: dict | None = None, fmt: str = "parquet"
+) -> StreamingQuery:
     """The most frequent class so far (ties to the smallest class), one version per batch."""
-    counts = C.class_counts(C.tokenize_classes(read_landing(spark, landing_dir).select("line"), line_id=None))
+    counts = C.class_counts(C.tokenize_classes(read_landing(spark, landing_dir, fmt=fmt).select("line"), line_id=None))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         storage.write_version(C.most_frequent_class(batch), out_dir, batch_id)
@@ -98,18 +108,21 @@ def start_point_spread(spark: SparkSession, landing_dir: str, out_dir: str, chec
 
     def write(batch: DataFrame, batch_id: int) -> None:
         prev = storage.latest_version(spark, stats_dir, below=batch_id)
-        pts = judge_lines(batch.select("line_id", "line"), 2).filter(F.col("reason").isNull()).select(
+        new_pts = judge_lines(batch.select("line_id", "line"), 2).filter(F.col("reason").isNull()).select(
             F.col("line_id").alias("id"), F.col("vec")[0].alias("x"), F.col("vec")[1].alias("y")
-        )
-        n_new = pts.count()
-        if prev is not None:
-            old_hull = storage.read_version(spark, hull_dir, prev).select("id", "x", "y")
-            n_old = storage.read_version(spark, stats_dir, prev).collect()[0]["n_points"]
-            pts = pts.unionByName(old_hull)
-        else:
-            n_old = 0
-        hull = H.convex_hull(pts)
-        storage.write_version(hull, hull_dir, batch_id)
+        ).persist()
+        try:
+            n_new = new_pts.count()
+            pts = new_pts
+            if prev is not None:
+                old_hull = storage.read_version(spark, hull_dir, prev).select("id", "x", "y")
+                n_old = storage.read_version(spark, stats_dir, prev).collect()[0]["n_points"]
+                pts = pts.unionByName(old_hull)
+            else:
+                n_old = 0
+            storage.write_version(H.convex_hull(pts), hull_dir, batch_id)
+        finally:
+            new_pts.unpersist()
         stats = H.hull_diameter(storage.read_version(spark, hull_dir, batch_id)).select(
             F.lit(n_old + n_new).cast("bigint").alias("n_points"), "diameter", "n_vertices"
         )
