@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used to check the distributed operators.
+"""Plain-Python brute-force implementations used to check the distributed operators.
 
 They follow the written rules directly (loops over lists, exact sorting, no tiling or
 pruning) so that a disagreement points at the Spark side.

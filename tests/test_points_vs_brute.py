@@ -1,4 +1,4 @@
-"""Pickup and feature-vector reports against plain-Python reference computations."""
+"""Pickup and feature-vector reports against plain-Python brute-force computations."""
 
 import math
 
