@@ -116,7 +116,7 @@ def _traverse_in_kernel(pts: DataFrame, d: int, k: int, group_cols: list, firsts
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         key = tuple(_plain(frame[c].iloc[0]) for c in group_cols)
         ids = frame["id"].to_numpy(np.int64)
-        coords = np.array([np.asarray(v, dtype=np.float64) for v in frame["vec"]]).reshape(len(ids), d)
+        coords = frame[[f"v{i}" for i in range(d)]].to_numpy(np.float64)
         first = firsts.get(key)
         first_pos = None
         if first is not None:
@@ -132,7 +132,9 @@ def _traverse_in_kernel(pts: DataFrame, d: int, k: int, group_cols: list, firsts
             out[c] = key[i]
         return out[[*group_cols, "rank", "id", "vec"]]
 
-    grouped = pts.groupBy(*group_cols) if group_cols else pts.groupBy(F.lit(0).alias("_all"))
+    # One double column per dimension: Arrow hands these to NumPy without per-row work.
+    flat = pts.select(*group_cols, "id", *[F.col("vec")[i].cast("double").alias(f"v{i}") for i in range(d)])
+    grouped = flat.groupBy(*group_cols) if group_cols else flat.groupBy(F.lit(0).alias("_all"))
     return grouped.applyInPandas(run, schema)
 
 

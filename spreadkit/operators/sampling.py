@@ -43,7 +43,7 @@ def _batch_farthest(sample_vecs, d: int):
         for frame in batches:
             if frame.empty:
                 continue
-            pts = np.array([np.asarray(v, dtype=np.float64) for v in frame["vec"]]).reshape(len(frame), d)
+            pts = frame[[f"v{i}" for i in range(d)]].to_numpy(np.float64)
             best = -np.inf
             for start in range(0, len(centers), 256):
                 best = max(best, float(kernels.sq_dist_block(pts, centers[start:start + 256]).max()))
@@ -77,7 +77,9 @@ def _diameter_sampled(points: DataFrame, k: int, seed: int, d: int) -> DataFrame
         far = _max_sq_to_set(rest, sample, d)
         agg = rest.agg(F.count(F.lit(1)).alias("_n"), F.max(far).alias("_sq"))
     else:
-        batches = rest.mapInPandas(_batch_farthest([list(r["vec"]) for r in sample], d), "n long, sq double")
+        # One double column per dimension: Arrow hands these to NumPy without per-row work.
+        cols = rest.select(*[F.col("vec")[i].cast("double").alias(f"v{i}") for i in range(d)])
+        batches = cols.mapInPandas(_batch_farthest([list(r["vec"]) for r in sample], d), "n long, sq double")
         agg = batches.agg(F.sum("n").alias("_n"), F.max("sq").alias("_sq"))
     row = agg.collect()[0]
     if row["_n"] == 0:
