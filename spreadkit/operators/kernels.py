@@ -11,8 +11,6 @@ the Spark expression in :mod:`spreadkit.functions.columns`, so both paths agree
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 import numpy as np
 
 # Error bound of the floating-point orientation test (Shewchuk's ccwerrboundA).
@@ -37,8 +35,19 @@ def orient(ox: float, oy: float, ax: float, ay: float, bx: float, by: float) ->
         return 1
     if det < -bound:
         return -1
-    fo_x, fo_y = Fraction(ox), Fraction(oy)
-    exact = (Fraction(ax) - fo_x) * (Fraction(by) - fo_y) - (Fraction(ay) - fo_y) * (Fraction(bx) - fo_x)
+    return _exact_orient(ox, oy, ax, ay, bx, by)
+
+
+def _exact_orient(ox: float, oy: float, ax: float, ay: float, bx: float, by: float) -> int:
+    """The same sign in exact integer arithmetic.
+
+    Every finite double is an integer over a power of two, so scaling all six coordinates to
+    the largest denominator makes them exact integers; the sign is unchanged by the scale.
+    """
+    ratios = [float(v).as_integer_ratio() for v in (ox, oy, ax, ay, bx, by)]
+    den = max(d for _, d in ratios)
+    o_x, o_y, a_x, a_y, b_x, b_y = (num * (den // d) for num, d in ratios)
+    exact = (a_x - o_x) * (b_y - o_y) - (a_y - o_y) * (b_x - o_x)
     return (exact > 0) - (exact < 0)
 
 
@@ -71,25 +80,17 @@ def _chain(ids, xs, ys):
     return lower[:-1] + upper[:-1]
 
 
-def _prefilter(xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
-    """Mask of points that may lie on the hull (Akl-Toussaint heuristic).
-
-    The extreme points in eight directions span a polygon inside the hull; a point strictly
-    inside that polygon (by a margin above the rounding error) cannot be a hull vertex.
-    """
-    n = len(xs)
-    if n < 64:
-        return np.ones(n, dtype=bool)
-    cand = {int(np.argmin(xs)), int(np.argmax(xs)), int(np.argmin(ys)), int(np.argmax(ys)),
-            int(np.argmin(xs + ys)), int(np.argmax(xs + ys)), int(np.argmin(xs - ys)), int(np.argmax(xs - ys))}
-    cand = np.array(sorted(cand))
+def _strictly_inside(cand: np.ndarray, xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
+    """Mask of points strictly inside the hull of the points ``cand`` (by a margin above the
+    rounding error of the orientation test); all False if that hull has no area."""
     cx, cy = xs[cand], ys[cand]
     order = np.lexsort((cy, cx))
-    poly = _chain(np.arange(len(cand))[order], cx[order], cy[order])
+    cid, ux, uy = _unique_points(np.arange(len(cand))[order], cx[order], cy[order])
+    poly = _chain(cid, ux, uy)
+    inside = np.ones(len(xs), dtype=bool)
     if len(poly) < 3:
-        return np.ones(n, dtype=bool)
-    px, py = cx[order][poly], cy[order][poly]
-    inside = np.ones(n, dtype=bool)
+        return ~inside
+    px, py = ux[poly], uy[poly]
     for j in range(len(px)):
         ax, ay = px[j], py[j]
         bx, by = px[(j + 1) % len(px)], py[(j + 1) % len(px)]
@@ -97,7 +98,28 @@ def _prefilter(xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
         detr = (by - ay) * (xs - ax)
         det = detl - detr
         inside &= det > _CCW_ERRBOUND * (np.abs(detl) + np.abs(detr))
-    return ~inside
+    return inside
+
+
+def _prefilter(xs: np.ndarray, ys: np.ndarray) -> np.ndarray:
+    """Mask of points that may lie on the hull.
+
+    Any polygon spanned by input points lies inside the hull, so a point strictly inside
+    such a polygon cannot be a hull vertex. First the extreme points in eight directions
+    (Akl-Toussaint), then the hull of an evenly strided subsample of the survivors, which
+    hugs the boundary far more closely.
+    """
+    n = len(xs)
+    if n < 64:
+        return np.ones(n, dtype=bool)
+    extremes = {int(np.argmin(xs)), int(np.argmax(xs)), int(np.argmin(ys)), int(np.argmax(ys)),
+                int(np.argmin(xs + ys)), int(np.argmax(xs + ys)), int(np.argmin(xs - ys)), int(np.argmax(xs - ys))}
+    keep = ~_strictly_inside(np.array(sorted(extremes)), xs, ys)
+    survivors = np.nonzero(keep)[0]
+    if len(survivors) > 4096:
+        sample = survivors[:: len(survivors) // 2048]
+        keep &= ~_strictly_inside(sample, xs, ys)
+    return keep
 
 
 def hull_vertices(ids: np.ndarray, xs: np.ndarray, ys: np.ndarray):
