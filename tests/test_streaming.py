@@ -25,3 +25,21 @@ def test_text_landing_counts_survive_restarts(spark):
     want_df = C.class_counts(C.tokenize_classes(spark.createDataFrame([(line,) for line in all_lines], "line string"), line_id=None))
     assert got == sorted((r["class"], r["n"]) for r in want_df.collect())
     assert [(r["class"], r["n"]) for r in landing.latest_table(spark, os.path.join(root, "top")).collect()] == [("a", 3)]
+
+
+def test_command_line_jobs(spark, sf_dir):
+    from spreadkit.plans import cli
+
+    root = tempfile.mkdtemp(prefix="spreadkit-cli-")
+    lines = os.path.join(sf_dir, "pickup_lines.parquet")
+    out = cli.run(["diameter", "--lines", lines, "--k-sample", "10"], spark)
+    methods = {r["method"]: r["diameter"] for r in out["result"]}
+    assert methods["exact"] / 2 <= methods["sampled"] <= methods["exact"]
+    assert set(out["seconds"]) == {"load", "exact", "sampled", "kcenter"}
+    hull = cli.run(["hull-diameter", "--lines", lines, "--hull", os.path.join(root, "hull")], spark)
+    assert hull["result"][0]["diameter"] == methods["exact"]
+    state = os.path.join(root, "state")
+    first = cli.run(["upsert-class-counts", "--lines", os.path.join(sf_dir, "class_lines.parquet"), "--state", state,
+                     "--cutoff", "2026-06-30T23:59:59+00:00"], spark)
+    second = cli.run(["upsert-class-counts", "--lines", os.path.join(sf_dir, "class_lines.parquet"), "--state", state], spark)
+    assert (first["version"], second["version"]) == (0, 1)
