@@ -202,3 +202,73 @@ def test_scores(spark, sf_dir, fvecs):
     row = vectors.diversity_score(spark, sf_dir).collect()[0]
     assert row["n_points"] == len(fvecs)
     assert row["score"] == pytest.approx(_mean_pair_distance({i: fvecs[i] for i in sel}), rel=1e-12)
+
+
+def _diameter(points: dict):
+    ids = sorted(points)
+    return max((math.sqrt(brute.sq(points[a], points[b])) for i, a in enumerate(ids) for b in ids[i + 1:]), default=0.0)
+
+
+def test_spread_by_day_and_file(spark, sf_dir, lines, pts):
+    import datetime
+
+    groups_day, groups_file = {}, {}
+    for r in lines:
+        if r["line_id"] in pts:
+            day = r["landed_at"].astimezone(datetime.timezone.utc).date()
+            groups_day.setdefault(day, {})[r["line_id"]] = pts[r["line_id"]]
+            groups_file.setdefault(r["path"], {})[r["line_id"]] = pts[r["line_id"]]
+    for report, groups, key in ((pickups.daily_pickup_spread, groups_day, "day"), (pickups.pickup_spread_by_file, groups_file, "path")):
+        got = {r[key]: (r["n_points"], r["n_vertices"], r["diameter"]) for r in report(spark, sf_dir).collect()}
+        assert set(got) == set(groups)
+        for g, members in groups.items():
+            hull = brute.convex_hull(members)
+            best = max((brute.sq(members[a], members[b]) for a in hull for b in hull), default=0.0)
+            assert got[g] == (len(members), len(hull), math.sqrt(best))
+
+
+def test_pair_list_and_reports(spark, sf_dir, fvecs):
+    got = {(r["id_a"], r["id_b"]): r["dist"] for r in vectors.vector_pair_distances(spark, sf_dir).collect()}
+    ids = sorted(fvecs)
+    assert len(got) == len(ids) * (len(ids) - 1) // 2
+    for i, a in enumerate(ids[:40]):
+        for b in ids[i + 1:]:
+            assert got[(a, b)] == math.sqrt(brute.sq(fvecs[a], fvecs[b]))
+    rep = {r["method"]: (r["k"], r["diameter"]) for r in vectors.vector_diameter_report(spark, sf_dir).collect()}
+    exact = _diameter(fvecs)
+    sample = sorted(fvecs, key=lambda i: (brute.md5_key(7, i), i))[:100]
+    rest = [i for i in fvecs if i not in set(sample)]
+    sampled = math.sqrt(max(brute.sq(fvecs[a], fvecs[b]) for a in sample for b in rest))
+    centers = brute.k_center(fvecs, 8)
+    kc = max(math.sqrt(brute.sq(fvecs[a], fvecs[b])) for a in centers for b in centers)
+    assert rep == {"exact": (None, exact), "sampled": (100, sampled), "kcenter": (8, kc)}
+
+
+def test_vector_line_jobs(spark, sf_dir):
+    from spreadkit.plans import jobs
+
+    rows = pq.read_table(f"{sf_dir}/vector_lines.parquet").to_pylist()
+    pts = {}
+    for r in rows:
+        reason, vec = brute.judge_line(r["line"], 8)
+        if reason is None:
+            pts[r["line_id"]] = vec
+    core = {}
+    for bucket in range(16):
+        grp = {i: v for i, v in pts.items() if i % 16 == bucket}
+        core.update({i: pts[i] for i in brute.k_center(grp, 8)})
+    picked = sorted(vectors.diversity_job(spark, sf_dir).collect(), key=lambda r: r["rank"])
+    assert [r["id"] for r in picked] == brute.greedy_matching(core, 8)
+    rep = jobs.diversity_job(spark, spark.read.parquet(f"{sf_dir}/vector_lines.parquet"))
+    assert rep.values["n_points"] == len(pts)
+    assert sum(rep.values["rejected"].values()) == len(rows) - len(pts)
+    report = {r["method"]: r["diameter"] for r in vectors.vector_line_diameter_report(spark, sf_dir).collect()}
+    assert report["exact"] == _diameter(pts)
+
+
+def test_round_robin_sizes_cover_all_records(spark, sf_dir):
+    from spreadkit.plans import labels
+
+    sizes = [r["n"] for r in labels.partition_sizes_round_robin(spark, sf_dir).collect()]
+    assert len(sizes) <= 7 and sum(sizes) == labels.records(spark, sf_dir).count()
+    assert max(sizes) - min(sizes) <= max(sizes) * 0.2
