@@ -54,8 +54,8 @@ def nearest_depot(points: DataFrame, depots: DataFrame) -> DataFrame:
 def depot_load(nearest: DataFrame, depots: DataFrame) -> DataFrame:
     """Per depot (all of them): points it is nearest to and the farthest such distance."""
     load = nearest.groupBy("depot_id").agg(F.count(F.lit(1)).alias("n"), F.max("dist").alias("max_dist"))
-    _depot_rows(depots)
-    # One row per depot on both sides, so the load table is as small as the depot table.
+    # One row per depot on both sides (the depot count is checked by ``nearest_depot``), so
+    # the load table is as small as the depot table.
     return depots.select("depot_id").join(F.broadcast(load), "depot_id", "left").select(
         "depot_id", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "max_dist"
     )
