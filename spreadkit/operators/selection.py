@@ -36,10 +36,17 @@ def _check(k: int, name: str = "k") -> int:
     return int(k)
 
 
-def coreset(points: DataFrame, d: int, k: int, L: int, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Farthest-first centers of each id group ``bucket = id mod L``: ``*group, bucket, rank, id, vec``."""
+def coreset(points: DataFrame, d: int, k: int, L: int, group_cols: Sequence[str] = (), by: str = "id") -> DataFrame:
+    """Farthest-first centers of each of L groups: ``*group, bucket, rank, id, vec``.
+
+    ``by="id"`` groups by ``id mod L``; ``by="hash"`` groups by a hash of the id, which
+    spreads ids that share a factor with L (all even ids, say) over every group.
+    """
     k, L = _check(k), _check(L, "L")
-    bucketed = points.withColumn("bucket", F.pmod(F.col("id"), F.lit(L)).cast("int"))
+    if by not in ("id", "hash"):
+        raise ValueError(f"coreset grouping must be 'id' or 'hash', got {by!r}")
+    key = F.col("id") if by == "id" else F.xxhash64("id")
+    bucketed = points.withColumn("bucket", F.pmod(key, F.lit(L)).cast("int"))
     return farthest_first(bucketed, d, k, group_cols=[*group_cols, "bucket"])
 
 
@@ -111,13 +118,13 @@ def greedy_matching(points: DataFrame, d: int, k: int) -> DataFrame:
     return pts.join(F.broadcast(order), "id").select("rank", "id", "vec")
 
 
-def diversity_select(points: DataFrame, d: int, k: int, L: int, group_cols: Sequence[str] = ()) -> DataFrame:
+def diversity_select(points: DataFrame, d: int, k: int, L: int, group_cols: Sequence[str] = (), by: str = "id") -> DataFrame:
     """Two-round diverse selection: coreset of ``id mod L`` groups, then greedy matching.
 
     The matching sees at most ``L * k`` points per group, so it runs as one bounded kernel
     per group; past the single-task limit (ungrouped) it runs distributed.
     """
-    core = coreset(points, d, k, L, group_cols)
+    core = coreset(points, d, k, L, group_cols, by)
     if not group_cols and k * L > MATCHING_KERNEL_MAX:
         return greedy_matching(core.select("id", "vec"), d, k)
     return greedy_matching_bounded(core.select(*group_cols, "id", "vec"), d, k, group_cols)

@@ -182,3 +182,14 @@ def test_catalogue_names(spark):
     assert (0, 2, 25.0) in sq and len(sq) == 15
     report = dict(rows(catalog.diameter_report(pts, 2, 7), "method", "diameter"))
     assert report["exact"] == 5.0 and 2.5 <= report["sampled"] <= 5.0 and 2.5 <= report["kcenter"] <= 5.0
+
+
+def test_hashed_coreset_groups_spread_shared_factors(spark):
+    from spreadkit.operators import selection as SEL
+
+    # Only even ids: grouping by id mod 4 leaves groups 1 and 3 empty, hashing does not.
+    pts = spark.createDataFrame([(2 * i, [float(i % 7), float(i // 7)]) for i in range(60)], "id bigint, vec array<double>")
+    by_id = {r["bucket"] for r in SEL.coreset(pts, 2, 3, 4).collect()}
+    by_hash = {r["bucket"] for r in SEL.coreset(pts, 2, 3, 4, by="hash").collect()}
+    assert by_id == {0, 2} and by_hash == {0, 1, 2, 3}
+    assert SEL.diversity_select(pts, 2, 4, 4, by="hash").count() == 4
