@@ -102,7 +102,9 @@ def diameter_sampled(points: DataFrame, k: int, seed: int, d: int | None = None)
 
 
 def convex_hull(points: DataFrame) -> DataFrame:
-    """Hull of 2-D points ``(id, vec)``: ``rank, id, x, y``."""
+    """Hull of 2-D points ``(id, vec)``: ``rank, id, x, y``. Other dimensions are refused."""
+    if dimension(points) not in (0, 2):
+        raise ValueError("the convex hull needs 2-D points")
     return _hull.convex_hull(points.select("id", F.col("vec")[0].alias("x"), F.col("vec")[1].alias("y")))
 
 
