@@ -26,8 +26,8 @@ from spreadkit.operators.pairs import group_pair_stats, matching_candidates
 from spreadkit.session import materialize
 
 
-# Largest set matched inside one task (its pair matrix is this size squared).
-MATCHING_KERNEL_MAX = 8192
+# Largest set matched inside one task: it holds all pairs of the set (about 130 MB at 2048).
+MATCHING_KERNEL_MAX = 2048
 
 
 def _check(k: int, name: str = "k") -> int:
