@@ -210,32 +210,46 @@ _CAND = StructType([
 
 def _candidates_kernel(d: int, need: int):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        lo, hi, sq = _tile_pairs(frame, d)
-        if len(sq) == 0:
-            return pd.DataFrame({"id_a": lo, "id_b": hi, "sq": sq})
+        same, ia, pa, ib, pb = _split(frame, d)
+        sq = kernels.sq_dist_block(pa, pb)
+        if same:
+            sq[np.tril_indices(len(ia), k=0, m=len(ib))] = -np.inf
+        flat = sq.ravel()
+        n_valid = int(np.count_nonzero(flat > -np.inf))
+        if n_valid == 0:
+            return pd.DataFrame({"id_a": np.array([], np.int64), "id_b": np.array([], np.int64), "sq": np.array([], float)})
+        width = sq.shape[1]
+
+        def pair_ids(pos):
+            a, b = ia[pos // width], ib[pos % width]
+            return np.minimum(a, b), np.maximum(a, b)
+
         # Walk the largest pairs first; only a prefix is sorted, widened until it holds
         # ``need`` disjoint pairs or covers the whole tile.
-        top = min(len(sq), 64 * need)
+        top = min(n_valid, 64 * need)
         while True:
-            head = np.argpartition(-sq, top - 1)[:top] if top < len(sq) else np.arange(len(sq))
-            head = head[np.lexsort((hi[head], lo[head], -sq[head]))]
+            head = np.argpartition(-flat, top - 1)[:top] if top < flat.size else np.arange(flat.size)
+            head = head[flat[head] > -np.inf]
+            lo, hi = pair_ids(head)
+            order = np.lexsort((hi, lo, -flat[head]))
             used: set = set()
             found, cut = 0, None
-            for r in head:
-                a, b = int(lo[r]), int(hi[r])
+            for j in order:
+                a, b = int(lo[j]), int(hi[j])
                 if a in used or b in used:
                     continue
                 used.update((a, b))
                 found += 1
                 if found >= need:
-                    cut = r
+                    cut = flat[head[j]]
                     break
-            if cut is not None or top == len(sq):
+            if cut is not None or top >= n_valid:
                 break
-            top = min(len(sq), top * 4)
-        threshold = sq[cut] if cut is not None else -np.inf
-        keep = sq >= threshold
-        return pd.DataFrame({"id_a": lo[keep], "id_b": hi[keep], "sq": sq[keep]})
+            top = min(n_valid, top * 4)
+        kept = flat >= cut if cut is not None else flat > -np.inf
+        keep = np.nonzero(kept)[0]
+        lo, hi = pair_ids(keep)
+        return pd.DataFrame({"id_a": lo, "id_b": hi, "sq": flat[keep]})
 
     return run
 

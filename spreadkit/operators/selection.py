@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 from spreadkit.operators import kernels
 from spreadkit.operators.centers import farthest_first
 from spreadkit.operators.ordering import with_rank
-from spreadkit.operators.pairs import group_pair_stats, matching_candidates
+from spreadkit.operators.pairs import BLOCK_ROWS, group_pair_stats, matching_candidates
 from spreadkit.session import materialize
 
 
@@ -87,7 +87,7 @@ def greedy_matching_bounded(points: DataFrame, d: int, k: int, group_cols: Seque
     return grouped.applyInPandas(_matching_kernel(group_cols, d, k), schema)
 
 
-def greedy_matching(points: DataFrame, d: int, k: int) -> DataFrame:
+def greedy_matching(points: DataFrame, d: int, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Greedy farthest-pair matching over an unbounded point set: ``rank, id, vec``.
 
     ``k >= n`` returns every point by ascending id. Otherwise ``k // 2`` rounds each take the
@@ -105,7 +105,7 @@ def greedy_matching(points: DataFrame, d: int, k: int) -> DataFrame:
     if rounds:
         # The candidate pairs are few; they are written to the checkpoint folder once so the
         # rounds below do not repeat the all-pairs pass.
-        cands = materialize(matching_candidates(pts, d, rounds))
+        cands = materialize(matching_candidates(pts, d, rounds, block_rows))
         for _ in range(rounds):
             remaining = cands.filter(~F.col("id_a").isin(picked) & ~F.col("id_b").isin(picked)) if picked else cands
             best = remaining.orderBy(F.col("sq").desc(), "id_a", "id_b").limit(1).collect()

@@ -272,3 +272,24 @@ def test_round_robin_sizes_cover_all_records(spark, sf_dir):
     sizes = [r["n"] for r in labels.partition_sizes_round_robin(spark, sf_dir).collect()]
     assert len(sizes) <= 7 and sum(sizes) == labels.records(spark, sf_dir).count()
     assert max(sizes) - min(sizes) <= max(sizes) * 0.2
+
+
+def test_many_tiles(spark, sf_dir, fvecs):
+    from spreadkit.operators import pairs as P
+    from spreadkit.operators import selection as SEL
+
+    pts = vectors.points(spark, sf_dir)
+    best, pair = _all_pairs_max(fvecs)
+    for block_rows in (7, 40):
+        fp = P.farthest_pair(pts, 16, block_rows=block_rows).collect()[0]
+        assert (fp["id_a"], fp["id_b"], fp["dist"]) == (pair[0], pair[1], math.sqrt(best))
+        assert P.diameter_exact(pts, 16, block_rows=block_rows).collect()[0][0] == math.sqrt(best)
+        n = len(fvecs)
+        assert P.pairwise_distances(pts, 16, block_rows=block_rows).count() == n * (n - 1) // 2
+        for k in (5, 8):
+            got = sorted(SEL.greedy_matching(pts, 16, k, block_rows=block_rows).collect(), key=lambda r: r["rank"])
+            assert [r["id"] for r in got] == brute.greedy_matching(fvecs, k)
+    ids = sorted(fvecs)
+    total = sum(math.sqrt(brute.sq(fvecs[a], fvecs[b])) for i, a in enumerate(ids) for b in ids[i + 1:])
+    avg = P.avg_pairwise_distance(pts, 16, block_rows=13).collect()[0][0]
+    assert avg == pytest.approx(total / (len(ids) * (len(ids) - 1) / 2), rel=1e-12)
