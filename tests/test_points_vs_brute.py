@@ -293,3 +293,15 @@ def test_many_tiles(spark, sf_dir, fvecs):
     total = sum(math.sqrt(brute.sq(fvecs[a], fvecs[b])) for i, a in enumerate(ids) for b in ids[i + 1:])
     avg = P.avg_pairwise_distance(pts, 16, block_rows=13).collect()[0][0]
     assert avg == pytest.approx(total / (len(ids) * (len(ids) - 1) / 2), rel=1e-12)
+
+
+def test_hull_fold_and_two_level_merge(spark, sf_dir, pts):
+    from pyspark.sql import functions as F
+
+    from spreadkit.operators import hull as H
+
+    xy = pickups.points(spark, sf_dir).select("id", F.col("vec")[0].alias("x"), F.col("vec")[1].alias("y"))
+    want = brute.convex_hull(pts)
+    for fold_rows, levels in ((37, 1), (500_000, 1), (37, 0)):
+        hull = H.convex_hull(xy.repartition(11), fold_rows=fold_rows, single_level_parts=levels)
+        assert [r["id"] for r in sorted(hull.collect(), key=lambda r: r["rank"])] == want
