@@ -7,8 +7,10 @@ Only one row per group reaches the driver per pass, so group size is unbounded:
 hold a third of all rows and no task ever holds a whole group.
 
 Distances are written out per dimension against the centers, fully inside generated code:
-the centers are literals when there is one group, and a broadcast table of per-group center
-arrays otherwise (bounded by groups x k rows, checked).
+the centers are literals when there is one group, and a table of per-group center arrays
+otherwise (broadcast while its size, groups x k x d coordinates, stays under a bound).
+For larger k every point instead carries its nearest-center distance from pass to pass, so
+each pass folds in only the newest center.
 
 Groups whose size is checked to be small are traversed by a NumPy kernel in a single job
 instead; both paths pick the same centers.
@@ -26,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from spreadkit.functions.columns import distance, sq_distance
+from spreadkit.functions.columns import distance
 from spreadkit.operators import kernels
 from spreadkit.operators.ordering import cached
 from spreadkit.session import materialize
@@ -269,8 +271,3 @@ def coverage_radius(points: DataFrame, centers: DataFrame, d: int) -> DataFrame:
     best = points.agg(F.max(F.struct(dist.alias("radius"), (-F.col("id")).alias("neg_id"))).alias("_b")).collect()[0]["_b"]
     rows = [] if best is None else [(best["radius"], -best["neg_id"])]
     return spark.createDataFrame(rows, schema)
-
-
-def squared_nearest(vec: Column, centers: Sequence[Sequence[float]], d: int) -> Column:
-    """Squared distance to the nearest of a few literal centers."""
-    return F.least(*[sq_distance(vec, c, d) for c in centers]) if len(centers) > 1 else sq_distance(vec, centers[0], d)
