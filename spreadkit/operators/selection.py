@@ -87,7 +87,9 @@ def greedy_matching_bounded(points: DataFrame, d: int, k: int, group_cols: Seque
     return grouped.applyInPandas(_matching_kernel(group_cols, d, k), schema)
 
 
-def greedy_matching(points: DataFrame, d: int, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def greedy_matching(
+    points: DataFrame, d: int, k: int, block_rows: int = BLOCK_ROWS, kernel_max_points: int = MATCHING_KERNEL_MAX
+) -> DataFrame:
     """Greedy farthest-pair matching over an unbounded point set: ``rank, id, vec``.
 
     ``k >= n`` returns every point by ascending id. Otherwise ``k // 2`` rounds each take the
@@ -100,6 +102,10 @@ def greedy_matching(points: DataFrame, d: int, k: int, block_rows: int = BLOCK_R
     n = pts.count()
     if k >= n:
         return with_rank(pts, "id").select("rank", "id", "vec")
+    if n <= kernel_max_points:
+        # Few enough points (checked) to match in one task: one job instead of a tile pass
+        # and k // 2 rounds; both give the same picks.
+        return greedy_matching_bounded(pts, d, k)
     rounds = k // 2
     picked: list[int] = []
     if rounds:

@@ -287,7 +287,7 @@ def test_many_tiles(spark, sf_dir, fvecs):
         n = len(fvecs)
         assert P.pairwise_distances(pts, 16, block_rows=block_rows).count() == n * (n - 1) // 2
         for k in (5, 8):
-            got = sorted(SEL.greedy_matching(pts, 16, k, block_rows=block_rows).collect(), key=lambda r: r["rank"])
+            got = sorted(SEL.greedy_matching(pts, 16, k, block_rows=block_rows, kernel_max_points=0).collect(), key=lambda r: r["rank"])
             assert [r["id"] for r in got] == brute.greedy_matching(fvecs, k)
     ids = sorted(fvecs)
     total = sum(math.sqrt(brute.sq(fvecs[a], fvecs[b])) for i, a in enumerate(ids) for b in ids[i + 1:])
