@@ -25,7 +25,7 @@ from pyspark.sql.functions import pandas_udf
 
 VOCABULARY = "byte_bpe_50k.json"
 # Entries of each cache, about 150 bytes apiece.
-CACHE_ENTRIES = 800_000
+CACHE_ENTRIES = 300_000
 CACHED_CHUNK_CHARS = 64
 # Words with one leading space, digit runs, symbol runs, and white space.
 WORDS = regex.compile(
