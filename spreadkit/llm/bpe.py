@@ -25,7 +25,7 @@ from pyspark.sql.functions import pandas_udf
 
 VOCABULARY = "byte_bpe_50k.json"
 # Entries of each cache, about 150 bytes apiece.
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 400_000
 CACHED_CHUNK_CHARS = 64
 # Words with one leading space, digit runs, symbol runs, and white space.
 WORDS = regex.compile(
@@ -189,3 +189,16 @@ def decode(ids: Column, folder: str | None = None, name: str = VOCABULARY) -> Co
             yield pd.Series([decoder.decode(i) for i in packed], dtype=object)
 
     return decoded(ids)
+
+
+def round_trip(text: Column, folder: str | None = None, name: str = VOCABULARY) -> Column:
+    """Ids of each whole text and the text they decode to, in one pass over the texts."""
+
+    @pandas_udf("ids binary, decoded string")
+    def tried(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        both = codec(tokenizer_path(folder, name))
+        for texts in batches:
+            ids = [both.encode(t) for t in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [both.decode(i) for i in ids]})
+
+    return tried(text)

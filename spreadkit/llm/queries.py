@@ -89,10 +89,10 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
-    encoded = read_table(spark, sf_dir, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    return encoded.select(
+    docs = read_table(spark, sf_dir, "documents")
+    return docs.select("doc_id", bpe.round_trip(F.col("text")).alias("tried")).select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        (F.octet_length("tried.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tried.ids", 256).alias("ids_sha256"),
+        F.sha2("tried.decoded", 256).alias("decoded_sha256"),
     )
