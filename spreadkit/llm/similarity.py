@@ -34,6 +34,9 @@ FREQUENT_PER_BATCH = 100_000
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SETS = "doc_id bigint, size int, grams binary, id binary"
+PREFIXES = "doc_id bigint, size int, id binary, prefix array<bigint>"
+# Hash buckets of documents to compare; the table of them is broadcast and has no more rows.
+BUCKETS = 1 << 20
 
 
 class _WordHashes(dict):
@@ -61,62 +64,68 @@ def gram_set(text: str | None, n: int, hashes: dict[bytes, int]) -> np.ndarray:
     return np.unique(runs.view(np.int64))
 
 
+def _sets_of(batch: pd.DataFrame, n: int, hashes: dict[bytes, int]) -> tuple[list[np.ndarray], pd.DataFrame]:
+    sets = [gram_set(t, n, hashes) for t in batch["text"]]
+    table = pd.DataFrame(
+        {
+            "doc_id": batch["doc_id"].astype("Int64"),
+            "size": [len(s) for s in sets],
+            "id": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
+        }
+    )
+    return sets, table
+
+
 def gram_sets(docs: DataFrame, n: int) -> DataFrame:
     """``doc_id``, set size, packed n-gram hashes and the set's own hash for every document."""
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
         for batch in batches:
-            sets = [gram_set(t, n, hashes) for t in batch["text"]]
-            packed = [s.tobytes() for s in sets]
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"].astype("Int64"),
-                    "size": [len(s) for s in sets],
-                    "grams": packed,
-                    "id": [xxhash.xxh3_128_digest(p) for p in packed],
-                }
-            )
+            sets, table = _sets_of(batch, n, hashes)
+            yield table.assign(grams=[s.tobytes() for s in sets])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(build, SETS)
+    return docs.mapInPandas(build, SETS)
 
 
-def frequent_grams(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def frequent_grams(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent n-grams (sorted) and their counts, added up from every batch's own."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = _WordHashes()
         for batch in batches:
-            grams, n = np.unique(np.frombuffer(b"".join(batch["grams"]), np.int64), return_counts=True)
-            kept = np.flatnonzero(n > 1)
+            sets = [gram_set(t, n, hashes) for t in batch["text"].drop_duplicates()]
+            grams, times = np.unique(np.concatenate(sets), return_counts=True)
+            kept = np.flatnonzero(times > 1)
             if len(kept) > FREQUENT_PER_BATCH:
-                kept = kept[np.argsort(-n[kept], kind="stable")[:FREQUENT_PER_BATCH]]
-            yield pd.DataFrame({"gram": grams[kept], "n": n[kept]})
+                kept = kept[np.argsort(-times[kept], kind="stable")[:FREQUENT_PER_BATCH]]
+            yield pd.DataFrame({"gram": grams[kept], "n": times[kept]})
 
-    counted = sets.select("grams").mapInPandas(count, "gram bigint, n bigint")
+    counted = docs.mapInPandas(count, "gram bigint, n bigint")
     table = counted.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(FREQUENT).toPandas()
     table = table.sort_values("gram")
     return table["gram"].to_numpy(np.int64), table["n"].to_numpy(np.int64)
 
 
-def prefixes(sets: DataFrame, frequent: Broadcast, percent: int) -> DataFrame:
-    """Each distinct set's size and its shortest prefix that a similar set must meet."""
+def prefixes(docs: DataFrame, n: int, frequent: Broadcast, percent: int) -> DataFrame:
+    """Every document's set size, set hash and the shortest prefix that a similar set must meet."""
 
-    @pandas_udf("array<bigint>")
-    def prefix(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = _WordHashes()
         common, counts = frequent.value
-        for packed in batches:
+        for batch in batches:
+            sets, table = _sets_of(batch, n, hashes)
             out = []
-            for grams in (np.frombuffer(p, np.int64) for p in packed):
-                length = len(grams) - -(-percent * len(grams) // 100) + 1
+            for grams in sets:
+                length = len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0
                 rank = np.zeros(len(grams), np.int64)
                 if len(common):
                     at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
                     rank = np.where(common[at] == grams, counts[at], 0)
                 out.append(grams[np.argsort(rank, kind="stable")[:length]])
-            yield pd.Series(out, dtype=object)
+            yield table.assign(prefix=out)
 
-    found = sets.where("size > 0").select("id", "size", prefix("grams").alias("prefix"))
-    return found.dropDuplicates(["id"]).withColumn("group", F.xxhash64("size", "prefix"))
+    return docs.mapInPandas(build, PREFIXES)
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -131,12 +140,24 @@ def _overlap(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([len(np.intersect1d(x, y, assume_unique=True)) for x, y in views], dtype="int32")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (``a``, ``b``) of sets whose similarity reaches the threshold."""
+def _verified(pairs: DataFrame, found: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Those pairs (``a``, ``b``) of sets whose similarity reaches the threshold.
+
+    Only documents in a pair are read for their n-grams. The rest are left out by a hash bucket of
+    their id, before their texts are looked at.
+    """
+    pairs = written(pairs, "candidates")
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    wanted = written(found.join(ids, "id", "left_semi").select("id", "doc_id"), "wanted")
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS)).alias("bucket")
+    likely = docs.withColumn("bucket", bucket).join(F.broadcast(wanted.select(bucket).distinct()), "bucket", "left_semi")
+    sets = gram_sets(likely.select("doc_id", "text"), n).join(wanted.select("id"), "id", "left_semi")
+    sets = written(sets.select("id", "size", "grams").dropDuplicates(["id"]), "compared")
     left = sets.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("grams").alias("grams_a"))
     right = sets.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("grams").alias("grams_b"))
     full = pairs.join(left, "a").join(right, "b").withColumn("both", _overlap("grams_a", "grams_b"))
-    return full.where(F.expr(f"both * {100 + percent} >= {percent} * (size_a + size_b)")).select("a", "b")
+    linked = full.where(F.expr(f"both * {100 + percent} >= {percent} * (size_a + size_b)"))
+    return written(linked.select("a", "b"), "links")
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -146,15 +167,18 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     ``doc_id`` that links reach from it. Texts without words, null texts included, have an empty
     set and link with nothing. Repeated rows keep one row each. Other columns are ignored.
     """
-    sets = written(gram_sets(docs, n), "gram-sets")
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_grams(sets))
-    found = written(prefixes(sets, frequent, percent), "prefixes")
-
-    # Prefix n-grams that only one group has can't give a candidate.
-    index = found.select("group", "size", F.posexplode("prefix").alias("pos", "gram")).distinct()
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_grams(docs, n))
+    sets = written(prefixes(docs, n, frequent, percent), "prefixes")
+    found = sets.where("size > 0").dropDuplicates(["id"]).withColumn("group", F.xxhash64("size", "prefix"))
+    found = written(found, "distinct-prefixes")
+
+    # Prefix n-grams that only one group has can't give a candidate. One exchange by n-gram
+    # serves both the count and the join.
+    index = found.select("group", "size", F.posexplode("prefix").alias("pos", "gram")).repartition("gram")
     typical = index.groupBy("gram").agg(
-        F.min(F.struct("pos", "size", "group")).alias("t"), F.count(F.lit(1)).alias("groups")
-    ).where("groups > 1")
+        F.min(F.struct("pos", "size", "group")).alias("t"), F.min("group").alias("least"), F.max("group").alias("most")
+    ).where("least < most").select("gram", "t")
     index = written(index.join(typical, "gram"), "prefix-index")
     near = index.select(
         F.struct("group", "size", "pos").alias("x"), "t"
@@ -167,12 +191,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     first = first.join(heads.select(F.col("group").alias("head"), "a"), "head").join(members, "group")
     first = first.where("a <> id").select("a", F.col("id").alias("b"))
 
-    # Only sets in groups that share something are ever compared.
-    active = index.select("group").unionByName(heads.where("n > 1").select("group")).distinct()
-    wanted = members.join(active, "group").select("id")
-    compared = written(sets.join(wanted, "id", "left_semi").select("id", "size", "grams").dropDuplicates(["id"]), "compared")
-    links = written(_verified(first, compared, percent), "links")
+    links = _verified(first, found, docs, n, percent)
 
+    active = index.select("group").unionByName(heads.where("n > 1").select("group")).distinct()
     part = members.join(active, "group", "left_semi").join(
         connected_components(links).withColumnRenamed("node", "id"), "id", "left"
     ).select("group", "id", F.coalesce("component", "id").alias("part"))
@@ -194,7 +215,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     left = part.select(F.col("group").alias("g"), F.col("id").alias("a"), F.col("part").alias("part_a"))
     right = part.select(F.col("group").alias("h"), F.col("id").alias("b"), F.col("part").alias("part_b"))
     pairs = rest.join(left, "g").join(right, "h").where("part_a <> part_b AND (g <> h OR a < b)").select("a", "b")
-    more = _verified(pairs, compared, percent)
+    more = _verified(pairs, found, docs, n, percent)
     classes = connected_components(links.unionByName(more)).withColumnRenamed("node", "id")
 
     # Components of sets become components of documents: the smallest doc_id counts.
