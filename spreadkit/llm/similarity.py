@@ -29,8 +29,8 @@ from spreadkit.llm.components import connected_components, written
 
 # The most frequent n-grams, this many at most, are ordered by frequency; the others by hash. Any
 # fixed order gives the same links; this one keeps candidates few.
-FREQUENT = 1_000_000
-FREQUENT_PER_BATCH = 100_000
+FREQUENT = 250_000
+FREQUENT_PER_BATCH = 50_000
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SETS = "doc_id bigint, size int, grams binary, id binary"
@@ -102,9 +102,9 @@ def frequent_grams(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
             yield pd.DataFrame({"gram": grams[kept], "n": times[kept]})
 
     counted = docs.mapInPandas(count, "gram bigint, n bigint")
-    table = counted.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(FREQUENT).toPandas()
-    table = table.sort_values("gram")
-    return table["gram"].to_numpy(np.int64), table["n"].to_numpy(np.int64)
+    table = counted.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(FREQUENT).toArrow()
+    table = table.sort_by("gram")
+    return table["gram"].to_numpy(), table["n"].to_numpy()
 
 
 def prefixes(docs: DataFrame, n: int, frequent: Broadcast, percent: int) -> DataFrame:
