@@ -61,16 +61,12 @@ class LanguageModels:
         self._contexts: list[np.ndarray] = []
         self._backoff: list[np.ndarray] = []
         by_order = {lang: {ORDER: counts[lang]} for lang in self.languages}
-        for lang in self.languages:
-            seen = counts[lang][0]
+        for orders in by_order.values():
             for order in range(ORDER - 1, 0, -1):
                 # A lower order counts in how many different contexts its n-grams follow.
-                seen, n = np.unique(seen & ((1 << BITS * order) - 1), return_counts=True)
-                if order < ORDER - 1:
-                    longer = by_order[lang][order + 1][0]
-                    seen, n = np.unique(longer & ((1 << BITS * order) - 1), return_counts=True)
-                by_order[lang][order] = (seen, n)
-        for order in range(1, ORDER + 1):
+                longer = orders[order + 1][0]
+                orders[order] = np.unique(longer & ((1 << BITS * order) - 1), return_counts=True)
+        for order in range(1, ORDER + 1) if self.languages else ():
             self._add_order(order, [by_order[lang][order] for lang in self.languages])
 
     def _add_order(self, order: int, tables: list[tuple[np.ndarray, np.ndarray]]) -> None:

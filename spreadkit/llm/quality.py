@@ -90,13 +90,13 @@ class CompressionClassifier:
 def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> CompressionClassifier:
     """Learn from the ``text`` of ``docs`` and the ``quality`` (1 good, 0 bad) in ``labels``.
 
-    ``doc_id`` ties them together. Null texts, ids and labels are left out. With only one class,
-    or none, every text gets that class's share of the labels (one half without labels).
+    ``doc_id`` ties them together. Null texts, ids and labels are left out. With only one class of
+    labels every text scores near that class, and without labels one half.
     """
     known = labels.select("doc_id", "quality").where("doc_id IS NOT NULL AND quality IN (0, 1)")
     sizes = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
     if len(sizes) < 2:
-        return CompressionClassifier(b"", b"", 0.0, {(): 0.0, (0,): -4.0, (1,): 4.0}[tuple(sizes)])
+        return CompressionClassifier(b" " * 8, b" " * 8, 0.0, {(): 0.0, (0,): -4.0, (1,): 4.0}[tuple(sizes)])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     share = F.when(F.col("quality") == 1, min(1.0, max_rows / sizes[1])).otherwise(min(1.0, max_rows / sizes[0]))
     chosen = known.where(draw < share).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)))
