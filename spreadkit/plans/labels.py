@@ -146,7 +146,7 @@ def landing_lag_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("_records").cast("bigint").alias("n_records"),
     )
-    path_day = F.to_date(F.nullif(F.regexp_extract("path", r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), F.lit("")))
+    path_day = F.regexp_extract("path", r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1).try_cast("date")
     landed_day = utc_day(F.col("_landed"))
     return per_file.select(
         "path",

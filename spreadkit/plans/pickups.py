@@ -117,7 +117,7 @@ def pickup_diameter_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def farthest_pickup_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two valid pickups farthest apart (ties to the smallest ids)."""
-    return H.hull_farthest_pair(pickup_convex_hull(spark, tables_dir))
+    return H.hull_farthest_pair(pickup_convex_hull(spark, tables_dir), points(spark, tables_dir))
 
 
 def sample_pickups(spark: SparkSession, tables_dir: str, k: int = SAMPLE_K, seed: int = SEED) -> DataFrame:

@@ -12,7 +12,6 @@ in force, and rerunning it overwrites the unfinished version.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,12 +51,3 @@ def write_version(df: DataFrame, table_dir: str, version: int) -> None:
     spark = df.sparkSession
     marker = spark.range(1).select(F.lit(version).alias("version"))
     marker.write.mode("overwrite").parquet(f"{table_dir}/_commits/v={version}")
-
-
-def local_path(path: str) -> str:
-    """Filesystem path of a ``file:`` URI or plain local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
