@@ -25,6 +25,8 @@ TRAINING_CHARS = 3_000_000
 MAX_LANGUAGES = 200
 # Rejected above this many standard deviations of the training texts' cross-entropy.
 REJECT_DEVIATIONS = 6.0
+# Short texts, and texts with numbers or codes among their words, vary by this many bits at least.
+LEAST_DEVIATION = 0.4
 # Characters scored at once.
 BLOCK_CHARS = 1_000_000
 
@@ -192,7 +194,7 @@ def learn_languages(labelled: DataFrame, max_chars: int = TRAINING_CHARS) -> Lan
     )
     found = {r["lang"]: r for r in spreads.collect()}
     mean = np.array([found[lang]["mean"] for lang in models.languages])
-    deviation = np.array([max(found[lang]["deviation"], 0.1) for lang in models.languages])
+    deviation = np.array([max(found[lang]["deviation"], LEAST_DEVIATION) for lang in models.languages])
     return LanguageIdentifier(models, mean, deviation)
 
 
