@@ -1,48 +1,35 @@
 """Farthest-first traversal (k-center) as k distributed passes, per group.
 
-Each pass computes, for every unpicked point, its rooted distance to the nearest center
-already chosen *in its group*, and keeps per group the point with the largest such distance
-(ties to the lowest id) with a partial + final aggregate of ``max(struct(dist, -id, ...))``.
-Only one row per group reaches the driver per pass, so group size is unbounded: a group may
-hold a third of all rows and no task ever holds a whole group.
-
-Distances are written out per dimension against the centers, fully inside generated code:
-the centers are literals when there is one group, and a table of per-group center arrays
-otherwise (broadcast while its size, groups x k x d coordinates, stays under a bound).
-For larger k every point instead carries its nearest-center distance from pass to pass, so
-each pass folds in only the newest center.
-
-Groups whose size is checked to be small are traversed by a NumPy kernel in a single job
-instead; both paths pick the same centers.
+Every point carries its rooted distance to the nearest center chosen so far *in its group*. A
+pass folds in the newest center and keeps, per group, the unpicked point with the largest such
+distance (ties to the lowest id) with a partial + final aggregate of ``max(struct(dist, -id, ...))``.
+No task holds a whole group, so a group may hold a third of all rows.
+
+Without groups the newest center is one row, written into the plan as a literal. With groups the
+newest centers are a table with one row per group. It is broadcast while its checked size stays
+under a bound; beyond it, points and centers are joined on the group and a salt, which splits hot
+groups. Distances are written out per dimension and stay inside generated code.
 """
 
 from __future__ import annotations
 
 from contextlib import nullcontext
+from functools import reduce
 from typing import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from spreadkit.functions.columns import distance
-from spreadkit.operators import kernels
 from spreadkit.operators.ordering import cached
 from spreadkit.session import materialize
 
-# Centers per pass travel through the driver: at most this many groups are allowed.
-MAX_GROUPS = 100_000
-# Per-group center tables are broadcast up to this many coordinates (8 bytes each).
+# A table of newest centers is broadcast up to this many coordinates (8 bytes each).
 MAX_BROADCAST_COORDINATES = 2_000_000
-# Largest group (points x dimensions) traversed inside one task.
-KERNEL_MAX_ELEMENTS = 4_000_000
-# Up to this k each pass recomputes the distance to all chosen centers (no state written);
-# beyond it every point carries its nearest-center distance from pass to pass.
-RECOMPUTE_UP_TO_K = 16
-# The carried state is written to the checkpoint folder every this many passes.
+# Parts that a group is split into when the centers are too many to broadcast.
+SALTS = 64
+# The carried distances are written to the checkpoint folder every this many passes; in between,
+# each pass folds in the centers chosen since then.
 CHECKPOINT_EVERY = 8
 
 
@@ -56,189 +43,81 @@ def _nearest_literal(vec: Column, centers: Sequence[Sequence[float]], d: int) ->
     return F.least(*[distance(vec, c, d) for c in centers]) if len(centers) > 1 else distance(vec, centers[0], d)
 
 
-def _bounded_broadcast(table: DataFrame, coordinates: int) -> DataFrame:
-    """Broadcast a per-group centers table only while it stays small (checked in coordinates)."""
-    return F.broadcast(table) if coordinates <= MAX_BROADCAST_COORDINATES else table
-
-
-def _to_key(row, group_cols):
-    return tuple(row[c] for c in group_cols)
-
-
 def farthest_first(
-    points: DataFrame,
-    d: int,
-    k: int,
-    group_cols: Sequence[str] = (),
-    first_ids: DataFrame | None = None,
-    kernel_max_elements: int = KERNEL_MAX_ELEMENTS,
+    points: DataFrame, d: int, k: int, group_cols: Sequence[str] = (), first_ids: DataFrame | None = None
 ) -> DataFrame:
     """Farthest-first centers per group: ``*group, rank, id, vec`` with min(k, size) rows each.
 
     The first center of a group is its lowest id, or the id given for the group by
     ``first_ids`` (columns ``*group, id``). No id is chosen twice.
-
-    Group sizes are counted first. When every group holds at most ``kernel_max_elements``
-    coordinates, each group is traversed by a NumPy kernel in one task (one job instead of
-    k); otherwise the traversal runs as k distributed passes and no task holds a group.
-    Both paths give the same centers.
     """
     k = _check_k(k)
     group_cols = list(group_cols)
-    spark: SparkSession = points.sparkSession
     proj = points.select(*group_cols, F.col("id").cast("long").alias("id"), F.col("vec").cast("array<double>").alias("vec"))
-    holder = nullcontext(proj) if points.is_cached else cached(proj)
-    with holder as pts:
-        sizes = pts.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).collect()
-        if len(sizes) > MAX_GROUPS:
-            raise ValueError(f"farthest-first over {len(sizes)} groups exceeds the limit of {MAX_GROUPS}")
-        schema = StructType(
-            [pts.schema[c] for c in group_cols]
-            + [StructField("rank", IntegerType()), StructField("id", LongType()), StructField("vec", ArrayType(DoubleType()))]
-        )
-        if not sizes:
-            return spark.createDataFrame([], schema)
-        firsts = {}
-        if first_ids is not None:
-            firsts = {_to_key(r, group_cols): r["id"] for r in first_ids.select(*group_cols, "id").collect()}
-        if max(r["_n"] for r in sizes) * d <= kernel_max_elements:
-            rows = _traverse_in_kernel(pts, d, k, group_cols, firsts, schema).collect()
-        elif k <= RECOMPUTE_UP_TO_K:
-            rows = _traverse_distributed(spark, pts, d, k, group_cols, first_ids)
-        else:
-            rows = _traverse_incremental(spark, pts, d, k, group_cols, first_ids)
-        return spark.createDataFrame([tuple(r) for r in rows], schema)
-
+    with nullcontext(proj) if points.is_cached else cached(proj) as pts:
+        starts = pts if first_ids is None else pts.join(first_ids.select(*group_cols, "id"), [*group_cols, "id"])
+        firsts = _picked(starts.groupBy(*group_cols).agg(F.min(F.struct("id", "vec")).alias("_b")), group_cols)
+        state = pts.withColumns({"_dist": F.lit(float("inf")), "_chosen": F.lit(False)})
+        if group_cols:
+            return _traverse_groups(state, firsts, d, k, group_cols)
+        return _traverse_all(state, firsts, d, k)
 
-def _plain(v):
-    return v.item() if hasattr(v, "item") else v
 
+def _picked(best: DataFrame, group_cols: list) -> DataFrame:
+    return best.where("_b IS NOT NULL").select(*group_cols, "_b.id", "_b.vec")
 
-def _traverse_in_kernel(pts: DataFrame, d: int, k: int, group_cols: list, firsts: dict, schema: StructType) -> DataFrame:
-    def run(frame: pd.DataFrame) -> pd.DataFrame:
-        key = tuple(_plain(frame[c].iloc[0]) for c in group_cols)
-        ids = frame["id"].to_numpy(np.int64)
-        coords = frame[[f"v{i}" for i in range(d)]].to_numpy(np.float64)
-        first = firsts.get(key)
-        first_pos = None
-        if first is not None:
-            hits = np.nonzero(ids == first)[0]
-            first_pos = int(hits[0]) if len(hits) else None
-        picked = kernels.farthest_first(ids, coords, k, first_pos)
-        out = pd.DataFrame({
-            "rank": np.arange(1, len(picked) + 1, dtype=np.int32),
-            "id": ids[picked],
-            "vec": [coords[p] for p in picked],
-        })
-        for i, c in enumerate(group_cols):
-            out[c] = key[i]
-        return out[[*group_cols, "rank", "id", "vec"]]
 
-    # One double column per dimension: Arrow hands these to NumPy without per-row work.
-    flat = pts.select(*group_cols, "id", *[F.col("vec")[i].cast("double").alias(f"v{i}") for i in range(d)])
-    grouped = flat.groupBy(*group_cols) if group_cols else flat.groupBy(F.lit(0).alias("_all"))
-    return grouped.applyInPandas(run, schema)
+def _farthest(state: DataFrame, group_cols: list) -> DataFrame:
+    """Per group the unpicked point farthest from all centers so far."""
+    fields = [F.col("_dist"), (-F.col("id")).alias("neg_id"), F.col("id"), F.col("vec")]
+    return _picked(state.where(~F.col("_chosen")).groupBy(*group_cols).agg(F.max(F.struct(*fields)).alias("_b")), group_cols)
 
 
-def _traverse_distributed(spark, pts: DataFrame, d: int, k: int, group_cols: list, first_ids: DataFrame | None) -> list:
-    if first_ids is None:
-        firsts = pts.groupBy(*group_cols).agg(F.min(F.struct("id", "vec")).alias("_c"))
-    else:
-        firsts = pts.join(first_ids.select(*group_cols, "id"), [*group_cols, "id"]).groupBy(*group_cols).agg(
-            F.min(F.struct("id", "vec")).alias("_c")
-        )
-    chosen = {_to_key(r, group_cols): [(r["_c"]["id"], list(r["_c"]["vec"]))] for r in firsts.collect()}
-    for rnd in range(1, k):
-        active = {g: cs for g, cs in chosen.items() if len(cs) == rnd}
-        if not active:
+def _traverse_all(state: DataFrame, firsts: DataFrame, d: int, k: int) -> DataFrame:
+    centers = firsts.collect()
+    for done in range(1, k):
+        if len(centers) < done:
             break
-        for r in _next_centers(spark, pts, d, group_cols, active):
-            if r["_b"] is None:
-                continue
-            chosen[_to_key(r, group_cols)].append((r["_b"]["id"], list(r["_b"]["vec"])))
-    out = []
-    for g, cs in chosen.items():
-        for rank, (cid, vec) in enumerate(cs, start=1):
-            out.append((*g, rank, cid, vec))
-    return out
-
-
-def _next_centers(spark, pts: DataFrame, d: int, group_cols: list, active: dict):
-    def best_expr(dist: Column) -> Column:
-        fields = [dist.alias("dist"), (-F.col("id")).alias("neg_id"), F.col("id").alias("id"), F.col("vec").alias("vec")]
-        return F.max(F.struct(*fields)).alias("_b")
-
-    if not group_cols:
-        (cs,) = active.values()
-        ids = [c[0] for c in cs]
-        dist = _nearest_literal(F.col("vec"), [c[1] for c in cs], d)
-        cand = pts.filter(~F.col("id").isin(ids))
-        return cand.agg(best_expr(dist)).collect()
-    rows = [(*g, [c[0] for c in cs], [c[1] for c in cs]) for g, cs in active.items()]
-    schema = StructType(
-        [pts.schema[c] for c in group_cols]
-        + [StructField("_cids", ArrayType(LongType())), StructField("_cvecs", ArrayType(ArrayType(DoubleType())))]
-    )
-    table = spark.createDataFrame(rows, schema)
-    rnd = len(next(iter(active.values())))
-    joined = pts.join(_bounded_broadcast(table, len(rows) * rnd * d), group_cols)
-    dists = [distance(F.col("vec"), F.col("_cvecs")[j], d) for j in range(rnd)]
-    dist = F.least(*dists) if len(dists) > 1 else dists[0]
-    cand = joined.filter(~F.array_contains(F.col("_cids"), F.col("id")))
-    return cand.groupBy(*group_cols).agg(best_expr(dist)).collect()
-
-
-def _traverse_incremental(spark, pts: DataFrame, d: int, k: int, group_cols: list, first_ids: DataFrame | None) -> list:
-    """Farthest-first with per-point state ``(_dist, _chosen)`` carried between passes.
-
-    Each pass folds only the newest center of each group into ``_dist`` (``least`` of rooted
-    distances, as in the recomputing path), so the total work is O(n k d). The state is
-    persisted per pass and checkpointed every ``CHECKPOINT_EVERY`` passes, which keeps the
-    plan short and lets a lost executor restart from files instead of from the source.
-    """
-    if first_ids is None:
-        firsts = pts.groupBy(*group_cols).agg(F.min(F.struct("id", "vec")).alias("_c"))
+        newest = centers[-1]
+        state = state.withColumns({
+            "_dist": F.least("_dist", distance(F.col("vec"), list(newest["vec"]), d)),
+            "_chosen": F.col("_chosen") | (F.col("id") == newest["id"]),
+        })
+        if done % CHECKPOINT_EVERY == 0:
+            state = materialize(state)
+        centers += _farthest(state, []).collect()
+    rows = [(rank, c["id"], c["vec"]) for rank, c in enumerate(centers, start=1)]
+    return state.sparkSession.createDataFrame(rows, "rank int, id bigint, vec array<double>")
+
+
+def _traverse_groups(state: DataFrame, firsts: DataFrame, d: int, k: int, group_cols: list) -> DataFrame:
+    sizes = state.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    groups, largest = sizes.agg(F.count(F.lit(1)), F.max("_n")).head()
+    centers = [materialize(firsts)]
+    for done in range(1, min(k, largest or 0)):
+        state = _fold_newest(state, centers[-1], d, group_cols, broadcast=groups * (d + 1) <= MAX_BROADCAST_COORDINATES)
+        if done % CHECKPOINT_EVERY == 0:
+            state = materialize(state)
+        centers.append(materialize(_farthest(state, group_cols)))
+    ranked = [c.select(*group_cols, F.lit(rank).alias("rank"), "id", "vec") for rank, c in enumerate(centers, start=1)]
+    return reduce(DataFrame.unionByName, ranked)
+
+
+def _fold_newest(state: DataFrame, newest: DataFrame, d: int, group_cols: list, broadcast: bool) -> DataFrame:
+    keys = [F.col(c).alias(f"_key{i}") for i, c in enumerate(group_cols)]
+    near = newest.select(*keys, F.col("id").alias("_nid"), F.col("vec").alias("_nvec"))
+    same = [F.col(c).eqNullSafe(F.col(f"_key{i}")) for i, c in enumerate(group_cols)]
+    if broadcast:
+        near = F.broadcast(near)
     else:
-        firsts = pts.join(first_ids.select(*group_cols, "id"), [*group_cols, "id"]).groupBy(*group_cols).agg(
-            F.min(F.struct("id", "vec")).alias("_c")
-        )
-    newest = [(_to_key(r, group_cols), r["_c"]["id"], list(r["_c"]["vec"])) for r in firsts.collect()]
-    chosen = {g: [(cid, vec)] for g, cid, vec in newest}
-    state = pts.select(*group_cols, "id", "vec", F.lit(float("inf")).alias("_dist"), F.lit(False).alias("_chosen"))
-    previous = None
-    for rnd in range(1, k):
-        if not newest:
-            break
-        if group_cols:
-            table = spark.createDataFrame(
-                [(*g, cid, vec) for g, cid, vec in newest],
-                StructType([pts.schema[c] for c in group_cols] + [StructField("_nid", LongType()), StructField("_nvec", ArrayType(DoubleType()))]),
-            )
-            joined = state.join(_bounded_broadcast(table, len(newest) * d), group_cols, "left")
-            new_dist = F.coalesce(distance(F.col("vec"), F.col("_nvec"), d), F.lit(float("inf")))
-            hit = F.coalesce(F.col("id") == F.col("_nid"), F.lit(False))
-        else:
-            (_, nid, nvec), = newest
-            joined = state
-            new_dist = distance(F.col("vec"), nvec, d)
-            hit = F.col("id") == F.lit(nid)
-        state = joined.select(
-            *group_cols, "id", "vec", F.least(F.col("_dist"), new_dist).alias("_dist"), (F.col("_chosen") | hit).alias("_chosen")
-        )
-        state = materialize(state) if rnd % CHECKPOINT_EVERY == 0 else state.persist(StorageLevel.MEMORY_AND_DISK)
-        if previous is not None:
-            previous.unpersist()
-        previous = state
-        fields = [F.col("_dist").alias("dist"), (-F.col("id")).alias("neg_id"), F.col("id").alias("id"), F.col("vec").alias("vec")]
-        best = state.filter(~F.col("_chosen")).groupBy(*group_cols).agg(F.max(F.struct(*fields)).alias("_b")).collect()
-        newest = []
-        for r in best:
-            g = _to_key(r, group_cols)
-            chosen[g].append((r["_b"]["id"], list(r["_b"]["vec"])))
-            newest.append((g, r["_b"]["id"], list(r["_b"]["vec"])))
-    if previous is not None:
-        previous.unpersist()
-    return [(*g, rank, cid, vec) for g, cs in chosen.items() for rank, (cid, vec) in enumerate(cs, start=1)]
+        near = near.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        same.append(F.pmod(F.xxhash64("id"), F.lit(SALTS)) == F.col("_salt"))
+    # A group whose points are all chosen has no newest center; its distances no longer matter.
+    return state.join(near, same, "left").select(
+        *group_cols, "id", "vec",
+        F.least("_dist", distance(F.col("vec"), F.col("_nvec"), d)).alias("_dist"),
+        (F.col("_chosen") | F.coalesce(F.col("id") == F.col("_nid"), F.lit(False))).alias("_chosen"),
+    )
 
 
 def nearest_center(points: DataFrame, centers: DataFrame, d: int) -> DataFrame:

@@ -171,60 +171,45 @@ def sq_dist_block(a: np.ndarray, b: np.ndarray, rows_per_chunk: int = 32) -> np.
     return acc
 
 
-def farthest_first(ids: np.ndarray, pts: np.ndarray, k: int, first: int | None = None) -> list[int]:
-    """Farthest-first traversal: positions of up to ``k`` centers in pick order.
-
-    The first center is the lowest id (or the given position); each next one is the unpicked
-    point whose rooted distance to its nearest center is largest, ties to the lowest id.
-    """
-    n = len(ids)
-    if n == 0 or k <= 0:
-        return []
-    order = np.argsort(ids, kind="stable")
-    ids, pts = ids[order], pts[order]
-    start = 0 if first is None else int(np.nonzero(order == first)[0][0])
-    picked = [start]
-    chosen = np.zeros(n, dtype=bool)
-    chosen[start] = True
-    dist = np.sqrt(sq_dist_to(pts, pts[start]))
-    while len(picked) < min(k, n):
-        cand = np.where(chosen, -np.inf, dist)
-        nxt = int(np.argmax(cand))  # first maximum = lowest id, since rows are sorted by id
-        picked.append(nxt)
-        chosen[nxt] = True
-        dist = np.minimum(dist, np.sqrt(sq_dist_to(pts, pts[nxt])))
-    return [int(order[p]) for p in picked]
+def _farthest_later(pts: np.ndarray, rows: np.ndarray, free: np.ndarray, rows_per_chunk: int = 64):
+    """For each of ``rows`` the largest squared distance to a free later row, and the first such row."""
+    sq, partner = np.empty(len(rows)), np.empty(len(rows), dtype=np.int64)
+    later = np.arange(len(pts))
+    for start in range(0, len(rows), rows_per_chunk):
+        chunk = rows[start:start + rows_per_chunk]
+        block = np.where(free & (later > chunk[:, None]), sq_dist_block(pts[chunk], pts), -np.inf)
+        best = block.argmax(axis=1)
+        partner[start:start + len(chunk)] = best
+        sq[start:start + len(chunk)] = block[np.arange(len(chunk)), best]
+    return sq, partner
 
 
 def greedy_matching(ids: np.ndarray, pts: np.ndarray, k: int) -> list[int]:
-    """Greedy matching on a bounded set: positions of the picked points in rank order.
+    """Greedy matching on a set bounded by parameters: positions of the picked points in rank order.
 
     If ``k >= n`` every point is returned by ascending id. Otherwise ``k // 2`` times the
     unpicked pair with the largest squared distance is taken (ties to the smallest lower id,
     then the smallest higher id), lower id first; an odd ``k`` adds the lowest unpicked id.
+
+    Each point remembers only its farthest partner of a higher id, so memory grows with the
+    number of points, not of pairs. After a pick, points that lost their partner look again.
     """
     n = len(ids)
     order = np.argsort(ids, kind="stable")
     if k >= n:
         return [int(i) for i in order]
-    ids_s, pts_s = ids[order], pts[order]
-    sq = sq_dist_block(pts_s, pts_s)
-    iu = np.triu_indices(n, k=1)
-    vals = sq[iu]
-    # Sort pairs by squared distance descending, then lower id, then higher id (all stable).
-    rank = np.lexsort((iu[1], iu[0], -vals))
+    pts = pts[order]
+    free = np.ones(n, dtype=bool)
+    sq, partner = _farthest_later(pts, np.arange(n), free)
     picked: list[int] = []
-    used = np.zeros(n, dtype=bool)
-    for r in rank:
-        if len(picked) >= 2 * (k // 2):
-            break
-        a, b = iu[0][r], iu[1][r]
-        if used[a] or used[b]:
-            continue
-        used[a] = used[b] = True
+    for _ in range(k // 2):
+        a = int(np.argmax(sq))  # first maximum = lowest id, since rows are sorted by id
+        b = int(partner[a])
         picked += [a, b]
+        free[[a, b]] = False
+        sq[[a, b]] = -np.inf
+        lost = np.flatnonzero(free & ((partner == a) | (partner == b)))
+        sq[lost], partner[lost] = _farthest_later(pts, lost, free)
     if k % 2 == 1:
-        rest = np.nonzero(~used)[0]
-        if len(rest):
-            picked.append(int(rest[0]))
+        picked.append(int(np.flatnonzero(free)[0]))
     return [int(order[p]) for p in picked]

@@ -20,21 +20,19 @@ def with_rank(df: DataFrame, key: str, name: str = "rank") -> DataFrame:
     """Add the 1-based position of each row in ascending order of the unique column ``key``.
 
     ``row_number()`` over an unpartitioned window puts every row into one task. Instead the
-    key range is cut into buckets of about ``ROWS_PER_BUCKET`` rows by bounds drawn from a
-    sample and fixed as literals; a small per-bucket count gives each bucket's offset, and
-    the row number inside its bucket completes the position. Tables that fit one bucket are
-    numbered directly.
+    key range is cut into buckets, one per core or of about ``ROWS_PER_BUCKET`` rows, by bounds
+    drawn from a sample and fixed as literals; a small per-bucket count gives each bucket's
+    offset, and the row number inside its bucket completes the position.
     """
     n = df.count()
-    buckets = max(1, math.ceil(n / ROWS_PER_BUCKET))
-    if buckets == 1:
-        return df.select(F.row_number().over(Window.orderBy(key)).cast("int").alias(name), *df.columns)
+    buckets = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_BUCKET))
     fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / max(n, 1))
     sample = sorted(r[0] for r in df.select(key).sample(fraction=fraction, seed=17).collect())
     step = len(sample) / buckets
-    bounds = sorted({sample[int(i * step)] for i in range(1, buckets)})
+    bounds = sorted({sample[int(i * step)] for i in range(1, buckets)}) if sample else []
     bound_arr = F.array(*[F.lit(b) for b in bounds])
-    bucketed = df.withColumn("_bucket", F.size(F.filter(bound_arr, lambda b: b <= F.col(key))))
+    bucket = F.size(F.filter(bound_arr, lambda b: b <= F.col(key))) if bounds else F.lit(0)
+    bucketed = df.withColumn("_bucket", bucket)
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_bucket", (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_offset")

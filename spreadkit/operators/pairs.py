@@ -24,7 +24,10 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from spreadkit.operators import kernels
 
+# Points per block where a task holds all pairs of its tile at once.
 BLOCK_ROWS = 2048
+# Points per block where a tile is reduced chunk by chunk: fewer blocks mean fewer copies.
+SUMMARY_BLOCK_ROWS = 16 * BLOCK_ROWS
 
 
 def _tiles(points: DataFrame, d: int, block_rows: int, n: int) -> DataFrame:
@@ -76,40 +79,60 @@ _SUMMARY = StructType([
 ])
 
 
-def _summary_kernel(d: int):
-    def run(frame: pd.DataFrame) -> pd.DataFrame:
-        same, ia, pa, ib, pb = _split(frame, d)
-        sq = kernels.sq_dist_block(pa, pb)
+def _reduce_pairs(ia, pa, ib, pb, same: bool, rows_per_chunk: int = 128):
+    """Pair count, sum of distances, largest squared distance and its pair between two blocks.
+
+    Takes chunks of the first block's rows, so memory is chunk x block. With ``same`` both blocks
+    are one and every unordered pair counts once. Ties go to the smallest ids.
+    """
+    n_pairs, total, best, pair = 0, 0.0, None, None
+    for start in range(0, len(ia), rows_per_chunk):
+        rows = pa[start:start + rows_per_chunk]
+        skip = start if same else 0
+        sq = kernels.sq_dist_block(rows, pb[skip:])
         if same:
-            valid = np.triu(np.ones(sq.shape, dtype=bool), k=1)
+            valid = np.arange(sq.shape[1]) > np.arange(len(rows))[:, None]
+            n_pairs += int(valid.sum())
+            total += float(np.sqrt(sq[valid]).sum())
+            sq[~valid] = -np.inf
         else:
-            valid = np.ones(sq.shape, dtype=bool)
-        n_pairs = int(valid.sum())
-        if n_pairs == 0:
-            return pd.DataFrame({"sq": [None], "id_a": [None], "id_b": [None], "sum_dist": [0.0], "n_pairs": [0]})
-        masked = np.where(valid, sq, -np.inf)
-        best = masked.max()
-        rows, cols = np.nonzero(masked == best)
-        lo = np.minimum(ia[rows], ib[cols])
-        hi = np.maximum(ia[rows], ib[cols])
+            n_pairs += sq.size
+            total += float(np.sqrt(sq).sum())
+        top = sq.max(initial=-np.inf)
+        if top == -np.inf or (best is not None and top < best):
+            continue
+        r, c = np.nonzero(sq == top)
+        a, b = ia[start + r], ib[skip + c]
+        lo, hi = np.minimum(a, b), np.maximum(a, b)
         pick = np.lexsort((hi, lo))[0]
-        total = float(np.sqrt(sq[valid]).sum())
-        return pd.DataFrame({
-            "sq": [float(best)], "id_a": [int(lo[pick])], "id_b": [int(hi[pick])],
-            "sum_dist": [total], "n_pairs": [n_pairs],
-        })
+        found = (int(lo[pick]), int(hi[pick]))
+        if best is None or top > best or found < pair:
+            best, pair = float(top), found
+    id_a, id_b = pair or (None, None)
+    return {"sq": best, "id_a": id_a, "id_b": id_b, "sum_dist": total, "n_pairs": n_pairs}
+
+
+def _summary_kernel(d: int):
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        same, ia, pa, ib, pb = _split(frame, d)
+        return pd.DataFrame([_reduce_pairs(ia, pa, ib, pb, same)])
 
     return run
 
 
-def tile_summaries(points: DataFrame, d: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Per tile: largest squared distance with its pair, sum of distances and pair count."""
+def tile_summaries(points: DataFrame, d: int, block_rows: int | None = None) -> DataFrame:
+    """Per tile: largest squared distance with its pair, sum of distances and pair count.
+
+    Blocks hold ``SUMMARY_BLOCK_ROWS`` points unless that leaves fewer tiles than cores.
+    """
     n = points.count()
-    tiles = _tiles(points, d, block_rows, n)
-    return tiles.groupBy("_tp", "_tq").applyInPandas(_summary_kernel(d), _SUMMARY)
+    if block_rows is None:
+        blocks = 2 * math.isqrt(points.sparkSession.sparkContext.defaultParallelism) + 1
+        block_rows = min(SUMMARY_BLOCK_ROWS, max(BLOCK_ROWS, math.ceil(n / blocks)))
+    return _tiles(points, d, block_rows, n).groupBy("_tp", "_tq").applyInPandas(_summary_kernel(d), _SUMMARY)
 
 
-def farthest_pair(points: DataFrame, d: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def farthest_pair(points: DataFrame, d: int, block_rows: int | None = None) -> DataFrame:
     """The pair ``id_a < id_b`` with the largest squared distance; ties to the smallest
     ``id_a`` then ``id_b``. One row ``(id_a, id_b, dist)``, none for fewer than two points."""
     tiles = tile_summaries(points, d, block_rows).filter(F.col("n_pairs") > 0)
@@ -118,7 +141,7 @@ def farthest_pair(points: DataFrame, d: int, block_rows: int = BLOCK_ROWS) -> Da
     )
 
 
-def diameter_exact(points: DataFrame, d: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def diameter_exact(points: DataFrame, d: int, block_rows: int | None = None) -> DataFrame:
     """Largest pairwise distance: 0 for one point, NULL for none."""
     # Every point lies in at least one tile, so "no tiles" means "no points".
     tiles = tile_summaries(points, d, block_rows)
@@ -129,7 +152,7 @@ def diameter_exact(points: DataFrame, d: int, block_rows: int = BLOCK_ROWS) -> D
     )
 
 
-def avg_pairwise_distance(points: DataFrame, d: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def avg_pairwise_distance(points: DataFrame, d: int, block_rows: int | None = None) -> DataFrame:
     """Mean distance over all unordered pairs of distinct ids; NULL for fewer than two points."""
     tiles = tile_summaries(points, d, block_rows)
     agg = tiles.agg(F.sum("sum_dist").alias("_s"), F.sum("n_pairs").alias("_n"))
@@ -143,10 +166,10 @@ _PAIRS = StructType([
 ])
 
 
-def _pairs_kernel(d: int):
+def _pairs_kernel(d: int, squared: bool):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         lo, hi, sq = _tile_pairs(frame, d)
-        return pd.DataFrame({"id_a": lo, "id_b": hi, "dist": np.sqrt(sq)})
+        return pd.DataFrame({"id_a": lo, "id_b": hi, "dist": sq if squared else np.sqrt(sq)})
 
     return run
 
@@ -158,8 +181,7 @@ def pairwise_distances(points: DataFrame, d: int, block_rows: int = BLOCK_ROWS,
     """
     n = points.count()
     tiles = _tiles(points, d, block_rows, n)
-    out = tiles.groupBy("_tp", "_tq").applyInPandas(_pairs_kernel(d), _PAIRS)
-    return out.select("id_a", "id_b", (F.col("dist") * F.col("dist")).alias("dist")) if squared else out
+    return tiles.groupBy("_tp", "_tq").applyInPandas(_pairs_kernel(d, squared), _PAIRS)
 
 
 def _cross_kernel(d: int, squared: bool):
@@ -279,35 +301,11 @@ _GROUP_STATS_FIELDS = [
 ]
 
 
-def _group_stats_kernel(group_cols: list, d: int, rows_per_chunk: int = 1024):
+def _group_stats_kernel(group_cols: list, d: int):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         ids = frame["id"].to_numpy(np.int64)
         pts = np.array([np.asarray(v, dtype=np.float64) for v in frame["vec"]]).reshape(len(ids), d)
-        n = len(ids)
-        row = {"n_points": n, "sq": None, "id_a": None, "id_b": None, "sum_dist": 0.0, "n_pairs": 0}
-        best, pair, total = -np.inf, None, 0.0
-        # Row chunks against the later points only: memory is chunk x n, never n x n.
-        for start in range(0, max(n - 1, 0), rows_per_chunk):
-            stop = min(n - 1, start + rows_per_chunk)
-            sq = kernels.sq_dist_block(pts[start:stop], pts[start + 1:])
-            r_idx = np.arange(start, stop)[:, None]
-            c_idx = np.arange(start + 1, n)[None, :]
-            valid = c_idx > r_idx
-            total += float(np.sqrt(sq[valid]).sum())
-            masked = np.where(valid, sq, -np.inf)
-            top = masked.max()
-            if top < best:
-                continue
-            rr, cc = np.nonzero(masked == top)
-            a, b = ids[start + rr], ids[start + 1 + cc]
-            lo, hi = np.minimum(a, b), np.maximum(a, b)
-            pick = np.lexsort((hi, lo))[0]
-            cand = (int(lo[pick]), int(hi[pick]))
-            if top > best or cand < pair:
-                best, pair = float(top), cand
-        if n >= 2:
-            row.update(sq=best, id_a=pair[0], id_b=pair[1], sum_dist=total, n_pairs=n * (n - 1) // 2)
-        out = pd.DataFrame({k: [v] for k, v in row.items()})
+        out = pd.DataFrame([{"n_points": len(ids), **_reduce_pairs(ids, pts, ids, pts, same=True)}])
         for col in group_cols:
             out[col] = frame[col].iloc[0]
         return out[[*group_cols, *[f.name for f in _GROUP_STATS_FIELDS]]]

@@ -2,10 +2,11 @@
 
 * :func:`coreset` keeps k farthest-first centers in each id group (``id mod L``); it runs
   as k distributed passes, so groups of any size work.
-* :func:`greedy_matching` picks far-apart pairs. On a set whose size is bounded by the
-  parameters (a coreset: at most L*k points per group) it runs as one NumPy kernel per
-  group; on an unbounded set it first reduces all pairs, tile by tile, to an exact
-  candidate set (see :func:`pairs.matching_candidates`) and then picks among those.
+* :func:`greedy_matching` picks far-apart pairs from a set of any size: it first reduces all
+  pairs, tile by tile, to an exact candidate set (see :func:`pairs.matching_candidates`) and
+  then picks among those.
+* :func:`greedy_matching_bounded` does so per group on sets whose size the parameters bound (a
+  coreset: at most L*k points per group), with one NumPy kernel per group.
 * :func:`diversity_select` is the two-round composition: coreset, then matching.
 """
 
@@ -26,10 +27,6 @@ from spreadkit.operators.pairs import BLOCK_ROWS, group_pair_stats, matching_can
 from spreadkit.session import materialize
 
 
-# Largest set matched inside one task: it holds all pairs of the set (about 130 MB at 2048).
-MATCHING_KERNEL_MAX = 2048
-
-
 def _check(k: int, name: str = "k") -> int:
     if int(k) < 1:
         raise ValueError(f"{name} must be at least 1, got {k}")
@@ -68,16 +65,13 @@ def _matching_kernel(group_cols: list, d: int, k: int):
 
 
 def greedy_matching_bounded(points: DataFrame, d: int, k: int, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Greedy matching per group on sets bounded by the caller (e.g. coreset outputs).
+    """Greedy matching per group on sets bounded by parameters (e.g. coreset outputs).
 
-    Each group is matched inside one task; groups above ``MATCHING_KERNEL_MAX`` points are
-    refused (use :func:`greedy_matching`, which has no such limit).
+    Each group is matched inside one task, whose memory grows with the group's points and not
+    with its pairs. For sets that grow with the data use :func:`greedy_matching`.
     """
     k = _check(k)
     group_cols = list(group_cols)
-    sizes = points.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).collect()[0][0]
-    if sizes is not None and sizes > MATCHING_KERNEL_MAX:
-        raise ValueError(f"a matching group holds {sizes} points, above the single-task limit {MATCHING_KERNEL_MAX}")
     schema = StructType(
         [points.schema[c] for c in group_cols]
         + [StructField("rank", IntegerType()), StructField("id", LongType()), StructField("vec", ArrayType(DoubleType()))]
@@ -87,9 +81,7 @@ def greedy_matching_bounded(points: DataFrame, d: int, k: int, group_cols: Seque
     return grouped.applyInPandas(_matching_kernel(group_cols, d, k), schema)
 
 
-def greedy_matching(
-    points: DataFrame, d: int, k: int, block_rows: int = BLOCK_ROWS, kernel_max_points: int = MATCHING_KERNEL_MAX
-) -> DataFrame:
+def greedy_matching(points: DataFrame, d: int, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Greedy farthest-pair matching over an unbounded point set: ``rank, id, vec``.
 
     ``k >= n`` returns every point by ascending id. Otherwise ``k // 2`` rounds each take the
@@ -102,10 +94,6 @@ def greedy_matching(
     n = pts.count()
     if k >= n:
         return with_rank(pts, "id").select("rank", "id", "vec")
-    if n <= kernel_max_points:
-        # Few enough points (checked) to match in one task: one job instead of a tile pass
-        # and k // 2 rounds; both give the same picks.
-        return greedy_matching_bounded(pts, d, k)
     rounds = k // 2
     picked: list[int] = []
     if rounds:
@@ -127,12 +115,9 @@ def greedy_matching(
 def diversity_select(points: DataFrame, d: int, k: int, L: int, group_cols: Sequence[str] = (), by: str = "id") -> DataFrame:
     """Two-round diverse selection: coreset of ``id mod L`` groups, then greedy matching.
 
-    The matching sees at most ``L * k`` points per group, so it runs as one bounded kernel
-    per group; past the single-task limit (ungrouped) it runs distributed.
+    The matching sees at most ``L * k`` points per group, so it runs as one kernel per group.
     """
     core = coreset(points, d, k, L, group_cols, by)
-    if not group_cols and k * L > MATCHING_KERNEL_MAX:
-        return greedy_matching(core.select("id", "vec"), d, k)
     return greedy_matching_bounded(core.select(*group_cols, "id", "vec"), d, k, group_cols)
 
 

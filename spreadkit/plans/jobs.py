@@ -306,8 +306,7 @@ def diversity_job(spark: SparkSession, lines: DataFrame, k: int = 8, L: int = 16
     try:
         report.values["n_points"] = pts.count()
         with step("round1"):
-            core = SEL.coreset(pts, d, k, L).select("id", "vec")
-            core = spark.createDataFrame(core.collect(), "id bigint, vec array<double>")
+            core = materialize(SEL.coreset(pts, d, k, L).select("id", "vec"))
         with step("round2"):
             picked = SEL.greedy_matching_bounded(core, d, k)
             picked = spark.createDataFrame(picked.collect(), "rank int, id bigint, vec array<double>")

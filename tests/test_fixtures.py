@@ -122,8 +122,6 @@ def test_rectangle(spark):
     assert near == {0: 0.0, 1: 3.0, 2: 0.0, 3: 3.0, 4: math.sqrt(5), 5: 2.0}
     assert ranked_ids(SEL.greedy_matching(pts, 2, 3)) == [0, 2, 1]
     assert ranked_ids(SEL.greedy_matching(pts, 2, 4)) == [0, 2, 1, 3]
-    assert ranked_ids(SEL.greedy_matching(pts, 2, 4, kernel_max_points=0)) == [0, 2, 1, 3]
-    assert ranked_ids(SEL.greedy_matching(pts, 2, 3, kernel_max_points=0)) == [0, 2, 1]
     assert ranked_ids(SEL.greedy_matching_bounded(pts, 2, 4)) == [0, 2, 1, 3]
     core = SEL.coreset(pts, 2, 2, 2)
     assert rows(core, "bucket", "rank", "id") == [(0, 1, 0), (0, 2, 2), (1, 1, 1), (1, 2, 3)]
@@ -135,9 +133,8 @@ def test_coincident_points(spark):
     assert P.diameter_exact(pts, 2).collect()[0][0] == 0.0
     assert ranked_ids(H.convex_hull(xy_df(spark, coords))) == [0]
     assert ranked_ids(K.farthest_first(pts, 2, 3)) == [0, 1, 2]
-    assert ranked_ids(K.farthest_first(pts, 2, 3, kernel_max_elements=0)) == [0, 1, 2]
     assert ranked_ids(SEL.greedy_matching(pts, 2, 3)) == [0, 1, 2]
-    assert ranked_ids(SEL.greedy_matching(pts, 2, 3, kernel_max_points=0)) == [0, 1, 2]
+    assert ranked_ids(SEL.greedy_matching_bounded(pts, 2, 3)) == [0, 1, 2]
     assert SEL.coreset(pts, 2, 2, 8).count() == 4
 
 
