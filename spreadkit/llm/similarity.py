@@ -18,6 +18,8 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -30,78 +32,130 @@ from spreadkit.llm.components import connected_components, written
 # The most frequent n-grams, this many at most, are ordered by frequency; the others by hash. Any
 # fixed order gives the same links; this one keeps candidates few.
 FREQUENT = 250_000
-FREQUENT_PER_BATCH = 50_000
-LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+FREQUENT_PER_BLOCK = 50_000
+LOWER = np.frombuffer(bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256)), np.uint8)
+BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SETS = "doc_id bigint, size int, grams binary, id binary"
 PREFIXES = "doc_id bigint, size int, id binary, prefix array<bigint>"
 # Hash buckets of documents to compare; the table of them is broadcast and has no more rows.
 BUCKETS = 1 << 20
+# Bytes of text hashed at once, unless a single text is longer.
+BLOCK_BYTES = 16_000_000
+# Longer words are hashed one by one.
+WORD_BYTES = 64
+
+
+def _mix(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ more) * ODD
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= ODD
+    return hashes ^ (hashes >> np.uint64(29))
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of every word, taken eight bytes at a time from ``data``, which ends in eight zeros."""
+    out = sizes.astype(np.uint64)
+    eight = np.lib.stride_tricks.sliding_window_view(data, 8)
+    at = np.flatnonzero(sizes <= WORD_BYTES)
+    done = 0
+    while len(at):
+        taken = eight[starts[at] + done].view("<u8")[:, 0]
+        spare = np.maximum(8 - (sizes[at] - done), 0).astype(np.uint64) * np.uint64(8)
+        out[at] = _mix(out[at], taken << spare)
+        done += 8
+        at = at[sizes[at] > done]
+    for i in np.flatnonzero(sizes > WORD_BYTES):
+        out[i] = xxhash.xxh3_64_intdigest(data[starts[i]:starts[i] + sizes[i]])
+    return out
+
+
+def _runs(words: np.ndarray, width: int) -> np.ndarray:
+    runs = np.full(len(words) - width + 1, width, np.uint64)
+    for k in range(width):
+        runs = _mix(runs, words[k:len(words) - width + 1 + k])
+    return runs.view(np.int64)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        value = xxhash.xxh3_64_intdigest(word)
-        if len(self) < 1_000_000:
-            self[word] = value
-        return value
-
-
-def gram_set(text: str | None, n: int, hashes: dict[bytes, int]) -> np.ndarray:
-    """Sorted distinct hashes of a text's runs of ``n`` words; a shorter text is one run.
+def gram_sets_of(texts: pa.Array, n: int) -> list[np.ndarray]:
+    """Sorted distinct hashes of every text's runs of ``n`` words; a shorter text is one run.
 
-    Words are what ASCII white space separates, with A to Z in lower case.
+    Words are what ASCII white space separates, with A to Z in lower case. Null counts as empty.
     """
-    words = (text or "").encode("utf-8", "replace").translate(LOWER).split()
-    if not words:
-        return np.empty(0, np.int64)
-    found = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    width = min(n, len(words))
-    runs = np.full(len(words) - width + 1, width, np.uint64)
-    for k in range(width):
-        runs = (runs ^ found[k:len(words) - width + 1 + k]) * ODD
-        runs ^= runs >> np.uint64(29)
-    return np.unique(runs.view(np.int64))
-
-
-def _sets_of(batch: pd.DataFrame, n: int, hashes: dict[bytes, int]) -> tuple[list[np.ndarray], pd.DataFrame]:
-    sets = [gram_set(t, n, hashes) for t in batch["text"]]
-    table = pd.DataFrame(
-        {
-            "doc_id": batch["doc_id"].astype("Int64"),
-            "size": [len(s) for s in sets],
-            "id": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-        }
-    )
-    return sets, table
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
+    _, offsets, data = texts.buffers()
+    edges = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    size = int(edges[-1] - edges[0])
+    lower = np.zeros(size + 8, np.uint8)
+    if size:
+        lower[:size] = LOWER[np.frombuffer(data, np.uint8)[edges[0]:edges[-1]]]
+    edges = edges - edges[0]
+
+    # A word begins, or ends, beside a blank or at the edge of a text.
+    word = ~BLANK[lower[:size]]
+    begins, ends = word.copy(), word.copy()
+    begins[1:] &= ~word[:-1]
+    ends[:-1] &= ~word[1:]
+    inner = edges[(edges > 0) & (edges < size)]
+    begins[inner], ends[inner - 1] = word[inner], word[inner - 1]
+    starts = np.flatnonzero(begins)
+    words = _word_hashes(lower, starts, np.flatnonzero(ends) + 1 - starts)
+    runs = _runs(words, n) if len(words) >= n else np.empty(0, np.int64)
+
+    out = []
+    places = np.searchsorted(starts, edges).tolist()
+    for first, end in zip(places, places[1:]):
+        if end - first >= n:
+            found = np.sort(runs[first:end - n + 1])
+            out.append(found[np.concatenate(([True], found[1:] != found[:-1]))])
+        else:
+            out.append(_runs(words[first:end], end - first) if end > first else runs[:0])
+    return out
+
+
+def _sets_of(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[list[np.ndarray], dict[str, pa.Array]]]:
+    """N-gram sets of all texts, block by block, with the columns that describe them."""
+    for batch in filter(len, batches):
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        block = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(batch)]
+        for first, end in zip(cuts, cuts[1:]):
+            part = batch.slice(first, end - first)
+            sets = gram_sets_of(part["text"], n)
+            yield sets, {
+                "doc_id": part["doc_id"],
+                "size": pa.array([len(s) for s in sets], pa.int32()),
+                "id": pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()),
+            }
 
 
 def gram_sets(docs: DataFrame, n: int) -> DataFrame:
     """``doc_id``, set size, packed n-gram hashes and the set's own hash for every document."""
 
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = _WordHashes()
-        for batch in batches:
-            sets, table = _sets_of(batch, n, hashes)
-            yield table.assign(grams=[s.tobytes() for s in sets])
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sets, table in _sets_of(batches, n):
+            grams = pa.array([s.tobytes() for s in sets], pa.binary())
+            yield pa.RecordBatch.from_pydict(
+                {"doc_id": table["doc_id"], "size": table["size"], "grams": grams, "id": table["id"]}
+            )
 
-    return docs.mapInPandas(build, SETS)
+    return docs.mapInArrow(build, SETS)
 
 
 def frequent_grams(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent n-grams (sorted) and their counts, added up from every batch's own."""
+    """The most frequent n-grams (sorted) and their counts, added up from every block's own."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = _WordHashes()
-        for batch in batches:
-            sets = [gram_set(t, n, hashes) for t in batch["text"].drop_duplicates()]
-            grams, times = np.unique(np.concatenate(sets), return_counts=True)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sets, table in _sets_of(batches, n):
+            # Equal sets of a block count once.
+            different = dict(zip(table["id"].to_pylist(), sets))
+            grams, times = np.unique(np.concatenate(list(different.values())), return_counts=True)
             kept = np.flatnonzero(times > 1)
-            if len(kept) > FREQUENT_PER_BATCH:
-                kept = kept[np.argsort(-times[kept], kind="stable")[:FREQUENT_PER_BATCH]]
-            yield pd.DataFrame({"gram": grams[kept], "n": times[kept]})
+            if len(kept) > FREQUENT_PER_BLOCK:
+                kept = kept[np.argsort(-times[kept], kind="stable")[:FREQUENT_PER_BLOCK]]
+            yield pa.RecordBatch.from_pydict({"gram": grams[kept], "n": times[kept]})
 
-    counted = docs.mapInPandas(count, "gram bigint, n bigint")
+    counted = docs.mapInArrow(count, "gram bigint, n bigint")
     table = counted.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(FREQUENT).toArrow()
     table = table.sort_by("gram")
     return table["gram"].to_numpy(), table["n"].to_numpy()
@@ -110,11 +164,9 @@ def frequent_grams(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
 def prefixes(docs: DataFrame, n: int, frequent: Broadcast, percent: int) -> DataFrame:
     """Every document's set size, set hash and the shortest prefix that a similar set must meet."""
 
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = _WordHashes()
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, counts = frequent.value
-        for batch in batches:
-            sets, table = _sets_of(batch, n, hashes)
+        for sets, table in _sets_of(batches, n):
             out = []
             for grams in sets:
                 length = len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0
@@ -123,9 +175,9 @@ def prefixes(docs: DataFrame, n: int, frequent: Broadcast, percent: int) -> Data
                     at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
                     rank = np.where(common[at] == grams, counts[at], 0)
                 out.append(grams[np.argsort(rank, kind="stable")[:length]])
-            yield table.assign(prefix=out)
+            yield pa.RecordBatch.from_pydict({**table, "prefix": pa.array(out, pa.list_(pa.int64()))})
 
-    return docs.mapInPandas(build, PREFIXES)
+    return docs.mapInArrow(build, PREFIXES)
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
