@@ -38,17 +38,19 @@ def depot_distances(points: DataFrame, depots: DataFrame) -> DataFrame:
     )
 
 
-def nearest_depot(points: DataFrame, depots: DataFrame) -> DataFrame:
-    """Each point's nearest depot (ties to the smallest depot_id): ``id, depot_id, dist``."""
+def nearest_depot(points: DataFrame, depots: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Each point's nearest depot (ties to the smallest depot_id): ``id, depot_id, dist`` (plus ``keep``)."""
     rows = sorted(_depot_rows(depots), key=lambda r: r["depot_id"])
     if not rows:
-        return points.select("id", F.lit(None).cast("long").alias("depot_id"), F.lit(None).cast("double").alias("dist"))
+        return points.select("id", F.lit(None).cast("long").alias("depot_id"), F.lit(None).cast("double").alias("dist"), *keep)
     opts = [
         F.struct(distance(F.col("vec"), [r["lat"], r["lon"]], 2).alias("dist"), F.lit(r["depot_id"]).cast("long").alias("depot_id"))
         for r in rows
     ]
     best = F.least(*opts) if len(opts) > 1 else opts[0]
-    return points.select("id", best.alias("_b")).select("id", F.col("_b.depot_id").alias("depot_id"), F.col("_b.dist").alias("dist"))
+    return points.select("id", best.alias("_b"), *keep).select(
+        "id", F.col("_b.depot_id").alias("depot_id"), F.col("_b.dist").alias("dist"), *keep
+    )
 
 
 def depot_load(nearest: DataFrame, depots: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@
     python -m spreadkit.plans.cli ingest-points --input /landing/pickups --points /out/p --quarantine /out/q --d 2 --names lat,lon
     python -m spreadkit.plans.cli upsert-class-counts --lines /tables/class_lines.parquet --state /state --cutoff 2026-01-31T23:59:59.999999+00:00
     python -m spreadkit.plans.cli diameter --lines /tables/pickup_lines.parquet --k-sample 100 --seed 7 --k-centers 8
+    python -m spreadkit.plans.cli diameter --input /landing/pickups --pattern '2026-0[1-6]-*/*.csv'
     python -m spreadkit.plans.cli hull-diameter --lines /tables/pickup_lines.parquet --hull /out/hull
     python -m spreadkit.plans.cli diversity --lines /tables/vector_lines.parquet --k 8 --L 16 --d 8
 
@@ -18,13 +19,25 @@ import json
 import sys
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spreadkit.plans import jobs
+from spreadkit.sources.text import number_lines
 
 SMALL_RESULT_ROWS = 1000
 
 
+def _add_point_input(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--lines", help="line table with line_id, path, line")
+    source.add_argument("--input", help="folder of text files")
+    parser.add_argument("--pattern", default="", help="with --input: a file or a glob inside the folder")
+
+
+def _point_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return number_lines(spark, args.input, args.pattern) if args.input else spark.read.parquet(args.lines)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spreadkit", description="spreadkit batch jobs")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -47,17 +60,17 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--cutoff", default=None, help="ISO-8601 landing-time cutoff (default: none)")
 
     p = sub.add_parser("diameter", help="exact, sampled and k-center diameters of 2-D points")
-    p.add_argument("--lines", required=True)
+    _add_point_input(p)
     p.add_argument("--k-sample", type=int, default=100)
     p.add_argument("--seed", type=int, default=7)
     p.add_argument("--k-centers", type=int, default=8)
 
     p = sub.add_parser("hull-diameter", help="exact 2-D diameter through the convex hull")
-    p.add_argument("--lines", required=True)
+    _add_point_input(p)
     p.add_argument("--hull", required=True)
 
     p = sub.add_parser("diversity", help="two-round diverse selection of d-dimensional points")
-    p.add_argument("--lines", required=True)
+    _add_point_input(p)
     p.add_argument("--k", type=int, default=8)
     p.add_argument("--L", type=int, default=16)
     p.add_argument("--d", type=int, default=8)
@@ -90,10 +103,12 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
         version = jobs.upsert_class_counts(spark, lines, args.state, cutoff)
         return {"command": args.command, "version": version}
     elif args.command == "diameter":
-        report = jobs.diameter_job(spark, spark.read.parquet(args.lines), args.k_sample, args.seed, args.k_centers)
+        report = jobs.diameter_job(spark, _point_lines(spark, args), args.k_sample, args.seed, args.k_centers)
     elif args.command == "hull-diameter":
-        report = jobs.hull_diameter_job(spark, spark.read.parquet(args.lines), args.hull)
+        report = jobs.hull_diameter_job(spark, _point_lines(spark, args), args.hull)
         report.values.pop("hull", None)
+    elif args.input:
+        report = jobs.diversity_files_job(spark, args.input, args.pattern, args.k, args.L, args.d)
     else:
         report = jobs.diversity_job(spark, spark.read.parquet(args.lines), args.k, args.L, args.d)
     summary = {"command": args.command, "values": _jsonable(report.values), "seconds": _jsonable(report.seconds)}

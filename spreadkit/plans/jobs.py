@@ -32,7 +32,7 @@ from spreadkit.plans import storage
 from spreadkit.session import materialize
 from spreadkit.sources.points import judge_lines
 from spreadkit.sources.tables import spread
-from spreadkit.sources.text import read_lines
+from spreadkit.sources.text import number_lines, read_lines
 
 log = logging.getLogger("spreadkit.jobs")
 
@@ -229,7 +229,7 @@ def _load_points(lines: DataFrame, d: int, cols=None):
     The judged lines are held only while both results are taken from them; afterwards only
     the points stay cached, so the operators of the job reuse them as they are.
     """
-    judged = judge_lines(spread(lines).select("line_id", "line"), d)
+    judged = judge_lines(spread(lines, key="line_id").select("line_id", "line"), d)
     judged = judged.select(F.col("line_id").alias("id"), "reason", "vec").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = judged.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()
@@ -316,3 +316,13 @@ def diversity_job(spark: SparkSession, lines: DataFrame, k: int = 8, L: int = 16
     log.info("points %d, diversity score %s", report.values["n_points"], report.values["score"])
     report.result = picked
     return report
+
+
+def diversity_files_job(spark: SparkSession, folder: str, pattern: str = "", k: int = 8, L: int = 16, d: int = 8) -> JobReport:
+    """:func:`diversity_job` on text files, naming the file and line of every picked point."""
+    lines = number_lines(spark, folder, pattern)
+    report = diversity_job(spark, lines, k, L, d)
+    # k rows at most.
+    picked = F.broadcast(report.result.withColumnRenamed("id", "line_id"))
+    report.result = lines.join(picked, "line_id").select("rank", F.col("line_id").alias("id"), "path", "line_no", "vec")
+    return report

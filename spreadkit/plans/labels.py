@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadkit.functions.columns import utc_day
+from spreadkit.functions.spellings import caseless_form
 from spreadkit.functions.tokens import line_records
 from spreadkit.operators import counting as C
 from spreadkit.sources.tables import read_table, spread
@@ -19,7 +20,7 @@ SUBSTRING = "ware"
 
 
 def _lines(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "class_lines").select("line_id", "line", *cols))
+    return spread(read_table(spark, tables_dir, "class_lines").select("line_id", "line", *cols), key="line_id")
 
 
 def records(spark: SparkSession, tables_dir: str, keep: tuple = ()) -> DataFrame:
@@ -158,6 +159,36 @@ def landing_lag_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def class_counts_late_files(spark: SparkSession, tables_dir: str, days: int = 1) -> DataFrame:
+    """Per class its records in late files, all its records and the share of late ones.
+
+    A file is late when it landed, in UTC, more than ``days`` days after the day that names its
+    folder. Files in a folder without a real date are never late.
+    """
+    lines = _lines(spark, tables_dir, "path", "landed_at")
+    folder = F.try_element_at(F.split("path", "/"), F.lit(-2))
+    path_day = F.when(folder.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), folder).try_cast("date")
+    late = F.coalesce(F.datediff(utc_day(F.col("landed_at")), path_day) > days, F.lit(False))
+    recs = C.tokenize_classes(lines.withColumn("late", late), keep=("late",))
+    counts = recs.groupBy("class").agg(F.count_if("late").alias("n_late"), F.count(F.lit(1)).alias("n"))
+    return counts.withColumn("late_share", F.col("n_late") / F.col("n"))
+
+
+def class_counts_merged_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class counts with spellings merged that differ only in case or Unicode form.
+
+    The most frequent spelling (ties to the smallest) names the class. Only the counted classes
+    pass through Python, not the records.
+    """
+    counts = class_counts(spark, tables_dir).withColumn("form", caseless_form("class"))
+    merged = counts.groupBy("form").agg(
+        F.min(F.struct(-F.col("n"), "class"))["class"].alias("class"),
+        F.sum("n").alias("n"),
+        F.count(F.lit(1)).alias("n_spellings"),
+    )
+    return merged.drop("form")
+
+
 def class_counts_upsert(spark: SparkSession, tables_dir: str, year: int = 2026) -> DataFrame:
     """Stored class counts kept current by monthly runs over newly landed files, then a final
     run without cutoff; state (counts and the ledger of counted paths) lives in a new folder
@@ -267,7 +298,21 @@ SELECT f.path,
        f.n_lines, coalesce(r.n_records, 0) AS n_records
 FROM per_file f LEFT JOIN per_file_records r USING (path)"""
 
+CLASS_COUNTS_LATE_FILES_SQL = _RECORDS_SQL + r"""
+, dated AS (
+    SELECT class, CAST(timezone('UTC', landed_at) AS DATE) AS landed_day, string_split(path, '/')[-2] AS folder
+    FROM records
+), judged AS (
+    SELECT class, coalesce(landed_day - TRY_CAST(
+        CASE WHEN regexp_full_match(folder, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN folder END AS DATE) > 1, false) AS late
+    FROM dated
+)
+SELECT class, count(*) FILTER (WHERE late) AS n_late, count(*) AS n,
+       count(*) FILTER (WHERE late) / count(*) AS late_share
+FROM judged GROUP BY class"""
+
 REFERENCE_SQL = {
+    "class_counts_late_files": CLASS_COUNTS_LATE_FILES_SQL,
     "landing_lag_by_file": LANDING_LAG_BY_FILE_SQL,
     "tokenize_classes": TOKENIZE_CLASSES_SQL,
     "class_counts": CLASS_COUNTS_SQL,

@@ -17,6 +17,7 @@ from spreadkit.operators import hull as H
 from spreadkit.operators import sampling as S
 from spreadkit.operators.diameter import centers_diameter, diameter_estimate
 from spreadkit.operators.ordering import cached
+from spreadkit.session import materialize
 from spreadkit.sources.points import judge_lines, point_line_rejects, read_points
 from spreadkit.sources.tables import read_table, spread
 
@@ -27,7 +28,7 @@ CENTERS_K = 8
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "pickup_lines"))
+    return spread(read_table(spark, tables_dir, "pickup_lines"), key="line_id")
 
 
 def points(spark: SparkSession, tables_dir: str, keep: tuple = ()) -> DataFrame:
@@ -161,9 +162,26 @@ def pickup_diameter_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_pickup_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC landing day: points, hull vertices and exact diameter."""
     pts = xy(spark, tables_dir, keep=("landed_at",)).withColumn("day", utc_day(F.col("landed_at"))).drop("landed_at")
-    counts = pts.groupBy("day").agg(F.count(F.lit(1)).alias("n_points"))
-    per_day = H.hull_diameter(H.convex_hull(pts, ["day"]), ["day"])
-    return counts.join(per_day, "day").select("day", "n_points", "n_vertices", "diameter")
+    return _spread_by(pts, "day")
+
+
+def _spread_by(pts: DataFrame, key: str) -> DataFrame:
+    """Points, hull vertices and exact diameter per ``key``, from one scan of the points."""
+    hulls = materialize(H.convex_hull(pts, [key], counted=True))
+    counts = hulls.groupBy(key).agg(F.sum("n_points").alias("n_points"))
+    return counts.join(H.hull_diameter(hulls, [key]), key).select(key, "n_points", "n_vertices", "diameter")
+
+
+def pickup_hull_by_depot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each depot's service area: the hull of the pickups nearest to it, with its exact diameter.
+
+    One row per hull vertex. Depots without pickups have none.
+    """
+    pts = DP.nearest_depot(points(spark, tables_dir), read_table(spark, tables_dir, "depots"), keep=("vec",))
+    pts = pts.where("depot_id IS NOT NULL").selectExpr("depot_id", "id", "vec[0] AS x", "vec[1] AS y")
+    hulls = materialize(H.convex_hull(pts, ["depot_id"]))
+    diameters = H.hull_diameter(hulls, ["depot_id"]).select("depot_id", "diameter")
+    return hulls.join(diameters, "depot_id").select("depot_id", "rank", "id", "x", "y", "diameter")
 
 
 def diameter_job(spark: SparkSession, tables_dir: str, k_sample: int = SAMPLE_K, seed: int = SEED, k_centers: int = CENTERS_K) -> DataFrame:
@@ -268,6 +286,4 @@ def pickup_spread_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     per-file counterpart of the per-day spread.
     """
     pts = xy(spark, tables_dir, keep=("path",))
-    counts = pts.groupBy("path").agg(F.count(F.lit(1)).alias("n_points"))
-    per_file = H.hull_diameter(H.convex_hull(pts, ["path"]), ["path"])
-    return counts.join(per_file, "path").select("path", "n_points", "n_vertices", "diameter")
+    return _spread_by(pts, "path")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spreadkit.functions.columns import distance, utc_day
 from spreadkit.operators import centers as K
 from spreadkit.operators import pairs as P
 from spreadkit.operators import sampling as S
@@ -17,6 +18,7 @@ from spreadkit.operators import selection as SEL
 from spreadkit.operators.diameter import centers_diameter, diameter_estimate
 from spreadkit.operators.ordering import cached
 from spreadkit.plans.pickups import judged_lines_sql
+from spreadkit.session import materialize
 from spreadkit.sources.points import point_line_rejects, read_points
 from spreadkit.sources.tables import read_table, spread
 from spreadkit.sources.vectors import feature_points, feature_vector_rejects as _rejects
@@ -30,7 +32,7 @@ SEED = 7
 
 def points(spark: SparkSession, tables_dir: str, keep: tuple = ()) -> DataFrame:
     """Usable feature points ``(id, vec)`` (plus ``keep`` columns)."""
-    return spread(feature_points(read_table(spark, tables_dir, "feature_vectors"), D, keep=keep))
+    return spread(feature_points(read_table(spark, tables_dir, "feature_vectors"), D, keep=keep), key="id")
 
 
 def feature_vector_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,11 +131,35 @@ def collection_spread(spark: SparkSession, tables_dir: str, k: int = K_PICK) ->
     return counts.join(diam, "collection").select("collection", "n_points", "diameter_kcenter")
 
 
+def coreset_size_report(
+    spark: SparkSession, tables_dir: str, k: int = K_PICK, group_counts: tuple[int, ...] = (4, 16, 64)
+) -> DataFrame:
+    """Size and coverage radius of every ``id mod L`` group for several L, to choose L.
+
+    The radius of k farthest-first centers is how far the next center would lie from them, so
+    one traversal of k + 1 centers, over all group counts at once, answers it without another pass.
+    """
+    keys = ["n_groups", "bucket"]
+    counts = F.explode(F.array(*[F.lit(L).cast("int") for L in group_counts])).alias("n_groups")
+    pts = points(spark, tables_dir).select("id", "vec", counts)
+    pts = pts.withColumn("bucket", F.pmod("id", "n_groups").cast("int"))
+    sizes = pts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_points"))
+    centers = materialize(K.farthest_first(pts, D, k + 1, group_cols=keys))
+    following = centers.where(F.col("rank") == k + 1).select(*keys, F.col("vec").alias("next"))
+    radius = centers.where(F.col("rank") <= k).join(following, keys).groupBy(*keys).agg(
+        F.min(distance(F.col("vec"), F.col("next"), D)).alias("radius")
+    )
+    return sizes.join(radius, keys, "left").select(
+        *keys, "n_points", F.least("n_points", F.lit(k)).cast("int").alias("n_centers"),
+        F.coalesce("radius", F.lit(0.0)).alias("radius"),
+    )
+
+
 LINE_D = 8
 
 
 def _vector_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "vector_lines"))
+    return spread(read_table(spark, tables_dir, "vector_lines"), key="line_id")
 
 
 def vector_line_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,6 +179,13 @@ def diversity_job(spark: SparkSession, tables_dir: str, k: int = K_PICK, L: int
     return jobs.diversity_job(spark, read_table(spark, tables_dir, "vector_lines"), k, L, LINE_D).result
 
 
+def vector_line_diversity_by_day(spark: SparkSession, tables_dir: str, k: int = K_PICK, L: int = GROUPS) -> DataFrame:
+    """Two-round diverse selection of the landed vector lines of each UTC landing day."""
+    pts = read_points(_vector_lines(spark, tables_dir), LINE_D, keep=("landed_at",))
+    pts = pts.select("id", "vec", utc_day(F.col("landed_at")).alias("day"))
+    return SEL.diversity_select(pts, LINE_D, k, L, group_cols=["day"]).select("day", "rank", "id", "vec")
+
+
 # DuckDB statements of what the reports above return, over the tables registered as views.
 FEATURE_VECTOR_REJECTS_SQL = """
 SELECT vec_id, reason FROM (

@@ -20,13 +20,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def spread(df: DataFrame, min_partitions: int | None = None, key: str | None = None) -> DataFrame:
     """Spread rows over at least ``min_partitions`` tasks before costly per-row work.
 
-    A large input is stored as many files and already scans as many splits, so nothing is
-    added. Only a scan of fewer files than the cluster has cores (a small table, possibly a
-    single row group) gets an exchange, hashed on ``key`` (default: the first column, a
-    unique id in every table here), which is cheap at that size and lets all cores work.
+    A large input scans as many splits already, whatever its number of files, so nothing is
+    added. Only a scan of fewer splits than the cluster has cores gets an exchange, which is cheap
+    at that size and lets all cores work. Rows are dealt in turn, so repeated lines don't meet
+    in one task, unless a unique ``key`` to hash on is given.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= target:
+    if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, key or df.columns[0])
+    return df.repartition(target, key) if key else df.repartition(target)
