@@ -1,12 +1,16 @@
 """Similarity joins against all-pairs versions on small tables."""
 
+import itertools
+import re
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from spreadkit.llm.components import connected_components
 from spreadkit.llm.neighbours import near_duplicates
-from spreadkit.llm.similarity import similar_documents
+from spreadkit.llm.similarity import gram_sets_of, similar_documents
 
 
 def classes(ids, linked):
@@ -59,3 +63,25 @@ def test_near_duplicates_equal_all_pairs(spark):
 def test_components_of_a_long_chain(spark):
     chain = spark.range(200).selectExpr("id AS a", "id + 1 AS b")
     assert {r["component"] for r in connected_components(chain).collect()} == {0}
+
+
+def test_n_gram_sets_equal_plain_ones():
+    # Made-up texts: blanks of all kinds, texts shorter than an n-gram, words around 8 and 64 bytes.
+    texts = [
+        None, "", " \t\n", "a", "A  b", "a\x0bB\x0cc", "a b c a b c", " d e f ", "é É b c", "a b c d",
+        "abcdefgh ijk", "abcdefgh", "ijk", "x" * 64 + " b c", "x" * 65 + " b c", "x" * 64 + " " + "y" * 9 + " z",
+    ]
+
+    def plain(text):
+        lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        words = re.findall(r"[^\x20\x09-\x0D]+", lower)
+        return {tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+
+    wanted = [plain(t) for t in texts]
+    found = [set(s.tolist()) for s in gram_sets_of(pa.array(texts, pa.string()), 3)]
+    assert [len(s) for s in found] == [len(s) for s in wanted]
+    pairs = list(itertools.combinations(range(len(texts)), 2))
+    assert [len(found[i] & found[j]) for i, j in pairs] == [len(wanted[i] & wanted[j]) for i, j in pairs]
+    # A slice of a column gives the same sets.
+    part = gram_sets_of(pa.array(texts, pa.string()).slice(5, 6), 3)
+    assert [set(s.tolist()) for s in part] == found[5:11]
