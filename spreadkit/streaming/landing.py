@@ -131,9 +131,15 @@ def start_point_spread(spark: SparkSession, landing_dir: str, out_dir: str, chec
     return _start(lines, write, checkpoint_dir, "append", trigger, "point_spread")
 
 
-def latest_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The last committed version of a versioned output table."""
+def latest_table(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame:
+    """The last committed version of a versioned output table.
+
+    A stream that no file has reached has committed nothing: that is an empty table if its
+    ``schema`` is given, and an error otherwise.
+    """
     version = storage.latest_version(spark, table_dir)
+    if version is None and schema:
+        return spark.createDataFrame([], schema)
     if version is None:
         raise ValueError(f"no committed version under {table_dir}")
     return storage.read_version(spark, table_dir, version)

@@ -11,6 +11,7 @@ from spreadkit.operators import selection as SEL
 from spreadkit.plans import cli, labels, pickups, vectors
 from spreadkit.sources.tables import spread
 from spreadkit.sources.text import number_lines, read_lines
+from spreadkit.streaming import landing
 
 LINES = "line_id bigint, path string, landed_at timestamp, line string"
 UTC = dt.timezone.utc
@@ -132,3 +133,10 @@ def test_point_jobs_read_text_files(spark, csv_folder):
     assert {r["method"]: r["diameter"] for r in found["result"]}["exact"] == 10.0
     found = cli.run(["diversity", "--input", csv_folder, "--k", "2", "--L", "1", "--d", "2"], spark)
     assert sorted((r["id"], r["path"], r["line_no"]) for r in found["result"]) == [(0, "a.csv", 1), (2, "a/1.csv", 2)]
+
+
+def test_stream_without_files_is_an_empty_table(spark, tmp_path):
+    table = landing.latest_table(spark, str(tmp_path / "counts"), "class string, n bigint")
+    assert table.columns == ["class", "n"] and rows(table) == []
+    with pytest.raises(ValueError):
+        landing.latest_table(spark, str(tmp_path / "counts"))
