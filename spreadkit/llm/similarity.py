@@ -212,6 +212,20 @@ def _verified(pairs: DataFrame, found: DataFrame, docs: DataFrame, n: int, perce
     return written(linked.select("a", "b"), "links")
 
 
+def placed_groups(index: DataFrame, pure: DataFrame) -> DataFrame:
+    """The groups of every n-gram that several components share, with ``low`` and ``high`` from ``pure``.
+
+    ``minor`` is false where a group lies within the component that most groups of the n-gram belong to.
+    """
+    placed = index.join(pure, "group")
+    # The mode tells binary values apart even when they are equal, so it is taken of their text form.
+    main = F.unhex(F.mode(F.hex("low"), True)).alias("main")
+    mixed = placed.groupBy("gram").agg(F.min("low").alias("least"), F.max("high").alias("most"), main)
+    return placed.join(mixed.where("least <> most"), "gram").select(
+        *index.columns, "low", "high", F.expr("low <> high OR low <> main").alias("minor")
+    )
+
+
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Join ``docs`` (``doc_id``, ``text``) on n-gram similarity of at least ``percent`` / 100.
 
@@ -252,12 +266,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     part = written(part, "parts")
     # A group within one component needs comparing only with other components.
     pure = part.groupBy("group").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    placed = index.select("gram", "group", "size", "pos").join(pure, "group")
-    mixed = placed.groupBy("gram").agg(F.min("low").alias("least"), F.max("high").alias("most"), F.mode("low").alias("main"))
-    placed = placed.join(mixed.where("least <> most"), "gram")
-    # One side leaves out the component that most groups of the n-gram belong to.
-    minor = F.expr("low <> high OR low <> main")
-    x, y = placed.where(minor).alias("x"), placed.withColumn("minor", minor).alias("y")
+    placed = written(placed_groups(index.select("gram", "group", "size", "pos"), pure), "placed")
+    # One side leaves out the main component of the n-gram. Both sides read that choice from one table.
+    x, y = placed.where("minor").alias("x"), placed.alias("y")
     apart = F.expr("x.low <> y.low OR x.low <> x.high OR y.low <> y.high")
     once = F.expr("NOT y.minor OR x.group < y.group")
     rest = x.join(y, F.expr("x.gram = y.gram AND x.group <> y.group") & apart & once & _may_link("x", "y", percent))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spreadkit.llm.components import connected_components
 from spreadkit.llm.neighbours import near_duplicates
-from spreadkit.llm.similarity import gram_sets_of, similar_documents
+from spreadkit.llm.similarity import gram_sets_of, placed_groups, similar_documents
 
 
 def classes(ids, linked):
@@ -45,6 +45,15 @@ def test_similar_documents_equal_all_pairs(spark, n, percent):
     assert similar_documents(docs.limit(0), n, percent).count() == 0
 
 
+def test_every_n_gram_has_one_main_component(spark):
+    # Of seven groups of each n-gram, five are in its main component and one is in two components.
+    parts = [b"b", b"b", b"a", b"b", b"b", b"b", b"c"]
+    rows = [(g, 7 * g + k, p, b"d" if p == b"c" else p) for g in range(50) for k, p in enumerate(parts)]
+    table = spark.createDataFrame(rows, "gram long, group long, low binary, high binary").repartition(4)
+    found = placed_groups(table.select("gram", "group"), table.select("group", "low", "high")).collect()
+    assert {r["group"]: r["minor"] for r in found} == {group: low != b"b" for _, group, low, _ in rows}
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rng = np.random.default_rng(5)
     centers = rng.normal(size=(12, 8))
