@@ -1,9 +1,11 @@
 """Text quality by compression against labelled examples.
 
 Two Zstandard dictionaries are built from good and from bad texts. A text that compresses better
-with the bad dictionary than with the good one resembles the bad examples. The difference of the
-two sizes, normalised by the text's length, goes through a logistic curve fitted on further labelled texts, which
-turns it into the probability that the text is good.
+with the bad dictionary than with the good one resembles the bad examples. Texts are compressed in
+short blocks that each start from the dictionaries alone, because later parts would otherwise match
+the text's own beginning and hardly count. The difference of the two sizes, normalised by the text's
+length, goes through a logistic curve fitted on further labelled texts, which turns it into the
+probability that the text is good.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ TRAINING_ROWS = 8_000
 EXCERPT_CHARS = 2_000
 DICTIONARY_BYTES = 1_000_000
 LEVEL = 3
+BLOCK_BYTES = 4_000
 LENGTH_POWER = 0.75
 
 
@@ -74,12 +77,13 @@ class CompressionClassifier:
         return [zstandard.ZstdCompressor(level=LEVEL, dict_data=d) for d in pair]
 
     def difference(self, text: str | None) -> float:
-        """Size with the bad dictionary minus size with the good one, normalised.
+        """Size of all blocks with the bad dictionary minus size with the good one, normalised.
 
         The power of the length evens out the spread of short and of long texts.
         """
         data = (text or "").encode("utf-8", "replace")
-        with_good, with_bad = (len(c.compress(data)) for c in self._compressors)
+        blocks = [data[i:i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
+        with_good, with_bad = (sum(len(c.compress(b)) for b in blocks) for c in self._compressors)
         return (with_bad - with_good) / max(1, len(data)) ** LENGTH_POWER
 
     def score(self, text: str | None) -> float:

@@ -134,6 +134,20 @@ def test_languages_and_quality_on_held_out_documents(spark, data_root):
     assert 0 <= classifier.score(None) <= 1
 
 
+def test_quality_counts_all_parts_of_a_long_text():
+    # Made-up texts of good and of bad phrases; the bad ones only come after a long good beginning.
+    rng = np.random.default_rng(1)
+
+    def phrases(kind):
+        return [" ".join(f"{kind}{w}" for w in rng.integers(0, 9999, 6)) for _ in range(1000)]
+
+    good, bad = phrases("g"), phrases("b")
+    classifier = quality.CompressionClassifier(*("\n".join(p).encode() for p in (good, bad)))
+    first, later = " ".join(rng.choice(good, 80_000)), " ".join(rng.choice(bad, 240_000))
+    assert classifier.difference(first) > 0 > classifier.difference(later)
+    assert classifier.difference(f"{first} {later}") < 0
+
+
 def test_learning_from_nothing(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, quality int")
     assert language.learn_languages(none).identify(["abc"])["rejected"].tolist() == [True]
