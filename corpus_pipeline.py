@@ -23,8 +23,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in none of the corpus's languages, and those without a letter."""
+    """Drop documents in none of the corpus's languages, and those without a letter.
+
+    Where no document names its language, all with a letter stay.
+    """
     identifier = language.learn_languages(docs)
+    if not identifier.models.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(~language.identify_language(spark, identifier, F.col("text"))["rejected"])
 
 

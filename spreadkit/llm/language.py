@@ -16,13 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from spreadkit.session import materialize
+
 ORDER = 4
 BITS = 16
 UNDETERMINED = "und"
-# The models learn from at most about this many characters of each language, chosen by hash.
+# The models learn from about this many characters of each language, chosen by hash.
 TRAINING_CHARS = 3_000_000
-# Languages beyond this many, the rarest ones, aren't learned.
-MAX_LANGUAGES = 200
+# The models' arrays grow with the square of the number of languages times the characters of each.
+# With more than 18 languages, each is learned from fewer characters, so that this product stays.
+MODEL_CHARS = 1_000_000_000
+# So many texts of each language are always learned from, if it has them, however long they are.
+FIRST_TEXTS = 16
 # Rejected above this many standard deviations of the training texts' cross-entropy.
 REJECT_DEVIATIONS = 6.0
 # Short texts, and texts with numbers or codes among their words, vary by this many bits at least.
@@ -153,6 +158,30 @@ class LanguageIdentifier:
         return pd.DataFrame({"lang": lang, "score": score, "cross_entropy": entropy, "rejected": rejected})
 
 
+def training_texts(labelled: DataFrame, max_chars: int = TRAINING_CHARS) -> DataFrame:
+    """``lang`` and ``text`` of the documents to learn from, some of every language that has any text.
+
+    Texts are drawn by hash at a rate that gives about ``max_chars`` characters of different texts.
+    A language of few different texts, or of very long ones, might draw none. So the hashes are
+    also dealt into ``FIRST_TEXTS`` parts, and the first text of each part is always taken. Of a very
+    long text only the beginning is learned from. Copies count once.
+    """
+    known = labelled.select("lang", "text").where("lang IS NOT NULL AND text <> ''").withColumn("hash", F.xxhash64("text"))
+    texts = known.groupBy("lang", "hash").agg(F.max(F.length("text")).alias("chars"))
+    parts = texts.groupBy("lang", F.pmod("hash", F.lit(FIRST_TEXTS)).alias("part")).agg(
+        F.min("hash").alias("first"), F.sum("chars").alias("chars")
+    )
+    languages = parts.groupBy("lang").agg(F.sum("chars").alias("chars"), F.collect_set("first").alias("first"))
+    languages = materialize(languages)
+    max_chars = min(max_chars, MODEL_CHARS // max(1, languages.count()) ** 2 + 1)
+    draw = F.pmod(F.xxhash64("hash"), F.lit(1_000_000_000)) / 1_000_000_000
+    taken = (draw < max_chars / F.col("chars")) | F.array_contains("first", F.col("hash"))
+    excerpt = F.substring("text", 1, max_chars // FIRST_TEXTS + 1).alias("text")
+    # One row per language.
+    drawn = known.join(F.broadcast(languages), "lang").where(taken).select("lang", "hash", excerpt)
+    return materialize(drawn.dropDuplicates(["lang", "hash"]).select("lang", "text"))
+
+
 def learn_languages(labelled: DataFrame, max_chars: int = TRAINING_CHARS) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang`` of the given documents; nulls in either are left out.
 
@@ -160,17 +189,7 @@ def learn_languages(labelled: DataFrame, max_chars: int = TRAINING_CHARS) -> Lan
     model's size doesn't grow with the corpus.
     """
     spark = labelled.sparkSession
-    known = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = known.groupBy("lang").agg(F.sum(F.length("text")).alias("chars"))
-    largest = sizes.where("chars > 0").orderBy(F.desc("chars"), "lang").limit(MAX_LANGUAGES).collect()
-    if not largest:
-        return LanguageIdentifier(LanguageModels({}), np.zeros(0), np.ones(0))
-    shares = spark.createDataFrame(
-        [(r["lang"], min(1.0, max_chars / r["chars"])) for r in largest], "lang string, share double"
-    )
-    # At most MAX_LANGUAGES rows.
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = known.join(F.broadcast(shares), "lang").where(draw < F.col("share")).select("lang", "text")
+    sample = training_texts(labelled, max_chars)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -179,6 +198,8 @@ def learn_languages(labelled: DataFrame, max_chars: int = TRAINING_CHARS) -> Lan
                 yield pd.DataFrame({"lang": lang, "gram": found, "n": n})
 
     table = sample.mapInPandas(count, GRAMS).groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
+    if table.empty:
+        return LanguageIdentifier(LanguageModels({}), np.zeros(0), np.ones(0))
     models = LanguageModels(
         {lang: (part["gram"].to_numpy(), part["n"].to_numpy()) for lang, part in table.sort_values("gram").groupby("lang")}
     )

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from spreadkit.llm import bpe, chat, fingerprints, language, licenses, packing, quality, secrets
 
 ODD_TEXTS = [
@@ -148,6 +149,18 @@ def test_quality_counts_all_parts_of_a_long_text():
     assert classifier.difference(f"{first} {later}") < 0
 
 
+def test_every_language_is_learned(spark):
+    # Made-up languages: 210 of one text each, and a larger one of three long texts with many copies.
+    rows = [(f"word{i} " * 30, f"l{i}") for i in range(210)] + [(f"copy {i % 3} " * 500, "copies") for i in range(300)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert set(language.learn_languages(docs, max_chars=400).models.languages) == {lang for _, lang in rows}
+
+
+def test_lettered_documents_stay_where_no_language_is_known(spark):
+    docs = spark.createDataFrame([("some text", None), ("été", None), ("12 !", None), (None, None)], "text string, lang string")
+    assert {r["text"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {"some text", "été"}
+
+
 def test_learning_from_nothing(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, quality int")
     assert language.learn_languages(none).identify(["abc"])["rejected"].tolist() == [True]
