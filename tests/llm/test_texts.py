@@ -118,6 +118,28 @@ def test_licenses_align_changed_and_repeated_notices():
     assert licenses.align("a x b c".split(), "a b y c".split()) == [(0, 0), (2, 1), (3, 3)]
 
 
+def test_licenses_are_told_apart_by_name_and_version():
+    finder = licenses.LicenseFinder(licenses.TEMPLATES, licenses.COVERAGE)
+    header = "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation"
+    wanted = {
+        "Licensed under the MIT License": "MIT",
+        "Licensed under the Mozilla Public License, Version 2.0": "MPL-2.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This program is free software: " + header.format("Lesser General"): "LGPL header",
+        "This program is free software: " + header.format("Affero General"): "AGPL header",
+        "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+    }
+    for name in licenses.FULL_TEXTS:
+        wanted[f"x {licenses.TEMPLATES[f'{name} full text']} y"] = f"{name} full text"
+    assert [[f[0] for f in finder.find(text)] for text in wanted] == [[name] for name in wanted.values()]
+
+
+def test_license_notices_close_together_are_all_found():
+    finder = licenses.LicenseFinder(licenses.TEMPLATES, licenses.COVERAGE)
+    text = " ".join(f"part{i} Licensed under the Apache License, Version 2.0." for i in range(5))
+    assert [f[0] for f in finder.find(text)] == ["Apache-2.0"] * 5
+
+
 def test_languages_and_quality_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
