@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadkit.llm import bpe, language, licenses, neighbours, packing, quality, secrets, similarity
+from spreadkit.llm import bpe, language, licenses, nearest, neighbours, packing, quality, secrets, similarity
 from spreadkit.sources.tables import read_table
 
 # Texts that score lower are predicted to be bad.
@@ -68,6 +68,12 @@ def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, among all others."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return nearest.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """License notices of every document: how many, which, and where."""
     docs = read_table(spark, sf_dir, "documents")
