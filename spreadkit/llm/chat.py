@@ -63,8 +63,10 @@ def fold_events(events: DataFrame) -> DataFrame:
         F.when(F.col("kind") == MESSAGE, 0).otherwise(1),
         "kind", "role", "text",
     )
+    # Counted row by row: without a frame, equal rows would count together and share a number.
+    opened = F.sum(F.when(F.col("kind") == MESSAGE, 1).otherwise(0)).over(order.rowsBetween(Window.unboundedPreceding, 0))
     numbered = events.select("conv_id", "turn", "seq", "kind", "role", "text").withColumns(
-        {"n": F.row_number().over(order), "opened": F.sum(F.when(F.col("kind") == MESSAGE, 1).otherwise(0)).over(order)}
+        {"n": F.row_number().over(order), "opened": opened}
     )
     text = F.coalesce("text", F.lit(""))
     messages = numbered.groupBy("conv_id", "turn", "opened").agg(
