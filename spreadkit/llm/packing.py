@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 from typing import Iterator
 
 import numpy as np
@@ -31,13 +32,17 @@ SEQUENCE_TOKENS = 2048
 BLOCK_TOKENS = 4_000_000
 # Cost of a piece of n tokens, up to a factor: n + QUADRATIC * n * n.
 QUADRATIC = 1 / 4096
-# Entries of a worker's cache, about 150 bytes apiece.
+# Entries of each of a worker's two caches, about 150 bytes apiece.
 CACHE_ENTRIES = 1_000_000
 CACHED_CHUNK_CHARS = 64
-# Stands between new chunks when they are encoded together.
+# Texts encoded together, unless a single one is longer.
+ENCODED_CHARS = 1_000_000
+# Stands between new words when they are encoded together.
 BREAK = "\x01"
 # The break, and characters that only Python's split() takes for white space.
 RESERVED = re.compile("[\x01\x1c-\x1f]")
+# Latin letters, then ASCII punctuation: the vocabulary takes these apart and ignores case.
+PLAIN_CHUNK = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
@@ -49,7 +54,8 @@ class WordTokenizer:
     """Token ids of texts under a vocabulary that drops white space.
 
     White space never joins words there, so ids of a chunk between white space don't depend on
-    its neighbours and are cached. The library encodes only chunks not seen before.
+    its neighbours and are cached. So are those of the words that chunks are made of. The library
+    encodes only words not seen before.
     """
 
     def __init__(self, path: str):
@@ -62,18 +68,34 @@ class WordTokenizer:
         added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
         self._chunks: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {"": b""}
         (self._break,) = self._library(BREAK)
 
     def _library(self, text: str) -> np.ndarray:
         found = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found[0].ids, "<u4")
 
-    def _learn(self, chunks: list[str]) -> dict[str, bytes]:
-        """Ids of chunks, all encoded in one call and cut at the breaks between them."""
-        ids = self._library(f" {BREAK} ".join(chunks))
+    def _learn_words(self, new: list[str]) -> None:
+        """Encode words in one call and cut their ids at the breaks between them."""
+        ids = self._library(f" {BREAK} ".join(new))
         cuts = np.flatnonzero(ids == self._break)
         begin, packed = [0, *(4 * cuts + 4).tolist()], ids.tobytes()
-        return {c: packed[b:e] for c, b, e in zip(chunks, begin, [*(4 * cuts).tolist(), None])}
+        self._words.update((w, packed[b:e]) for w, b, e in zip(new, begin, [*(4 * cuts).tolist(), None]))
+
+    def _learn(self, chunks: list[str]) -> None:
+        # Frequent words come up early, so the later half is the one to forget.
+        while len(self._words) > CACHE_ENTRIES:
+            for _ in range(CACHE_ENTRIES // 2):
+                self._words.popitem()
+        words, plain = self._words, PLAIN_CHUNK.fullmatch
+        parts = [(m[1].lower(), m[2]) if (m := plain(c)) else (c, "") for c in chunks]
+        new = {w for pair in parts for w in pair if w not in words}
+        if new:
+            self._learn_words(list(new))
+        self._chunks.update((c, words[a] + words[b]) for c, (a, b) in zip(chunks, parts))
+        for w in new:
+            if len(w) > CACHED_CHUNK_CHARS:
+                del words[w]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; null counts as empty."""
@@ -83,9 +105,9 @@ class WordTokenizer:
         chunks = self._chunks
         if len(chunks) > CACHE_ENTRIES:
             chunks.clear()
-        new = list({c for words in split for c in words if c not in chunks})
+        new = list(set(chain.from_iterable(split)).difference(chunks))
         if new:
-            chunks.update(self._learn(new))
+            self._learn(new)
         out = [
             np.frombuffer(b"".join(map(chunks.__getitem__, words)), "<u4") if p else self._library(t)
             for t, p, words in zip(texts, plain, split)
@@ -187,8 +209,8 @@ def pack(
 
         closing = np.array([END_ID], "<u4")
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.iloc[at:at + 200]
+            sizes = batch["text"].str.len().fillna(0).cumsum()
+            for _, part in batch.groupby(sizes // ENCODED_CHARS):
                 for doc, found in zip(part["doc_id"], tokenizer.encode(part["text"].tolist())):
                     ids.append(None if pd.isna(doc) else int(doc))
                     tokens.append(np.concatenate([found, closing]))
