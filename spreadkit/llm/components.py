@@ -2,17 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadkit.plans.storage import new_work_dir
 
 
+class Scratch:
+    """Tables that one run writes to the shared checkpoint folder, to be removed when they have served."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: dict[int, str] = {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` and read it back, which cuts its lineage."""
+        path = new_work_dir(self._spark, name)
+        df.write.parquet(path)
+        table = self._spark.read.parquet(path)
+        self._paths[id(table)] = path
+        return table
+
+    def remove(self, table: DataFrame) -> None:
+        """Delete a table that :meth:`write` returned. No later step may read it."""
+        jvm = self._spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self._paths.pop(id(table)))
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back, which cuts its lineage."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return Scratch(df.sparkSession).write(df, name)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,7 +44,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links with a null are left out.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    edges = written(edges.distinct(), "links")
+    scratch = Scratch(links.sparkSession)
+    edges = scratch.write(edges.distinct(), "links")
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -34,11 +55,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Then smaller neighbours do, and the node itself.
         lowest = up.groupBy("u").agg(F.min("v").alias("low"))
         down = up.join(lowest, "u")
-        edges = written(
+        older, edges = edges, scratch.write(
             down.where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
             .unionByName(lowest.select("u", F.col("low").alias("v"))).distinct(),
             "links",
         )
+        scratch.remove(older)
         now = edges.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).head()
         if now == before:
             break

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import IntegerType
 
-from spreadkit.llm.components import connected_components, written
+from spreadkit.llm.components import Scratch, connected_components, written
 
 # The most frequent n-grams, this many at most, are ordered by frequency; the others by hash. Any
 # fixed order gives the same links; this one keeps candidates few.
@@ -40,8 +40,10 @@ SETS = "doc_id bigint, size int, grams binary, id binary"
 PREFIXES = "doc_id bigint, size int, id binary, prefix array<bigint>"
 # Hash buckets of documents to compare; the table of them is broadcast and has no more rows.
 BUCKETS = 1 << 20
-# Bytes of text hashed at once, unless a single text is longer.
-BLOCK_BYTES = 16_000_000
+# Bytes of text hashed at once, unless a single text is longer. Hashing takes about 20 times as much.
+BLOCK_BYTES = 1_000_000
+# N-grams whose repeats are counted together in a task.
+COUNTED_GRAMS = 2_000_000
 # Longer words are hashed one by one.
 WORD_BYTES = 64
 
@@ -145,15 +147,27 @@ def gram_sets(docs: DataFrame, n: int) -> DataFrame:
 def frequent_grams(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent n-grams (sorted) and their counts, added up from every block's own."""
 
+    def repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
+        grams, times = np.unique(np.concatenate(sets), return_counts=True)
+        kept = np.flatnonzero(times > 1)
+        if len(kept) > FREQUENT_PER_BLOCK:
+            kept = kept[np.argsort(-times[kept], kind="stable")[:FREQUENT_PER_BLOCK]]
+        return pa.RecordBatch.from_pydict({"gram": grams[kept], "n": times[kept]})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Equal sets that are counted together count once.
+        different: dict[bytes, np.ndarray] = {}
+        held = 0
         for sets, table in _sets_of(batches, n):
-            # Equal sets of a block count once.
-            different = dict(zip(table["id"].to_pylist(), sets))
-            grams, times = np.unique(np.concatenate(list(different.values())), return_counts=True)
-            kept = np.flatnonzero(times > 1)
-            if len(kept) > FREQUENT_PER_BLOCK:
-                kept = kept[np.argsort(-times[kept], kind="stable")[:FREQUENT_PER_BLOCK]]
-            yield pa.RecordBatch.from_pydict({"gram": grams[kept], "n": times[kept]})
+            for key, grams in zip(table["id"].to_pylist(), sets):
+                if key not in different:
+                    different[key] = grams
+                    held += len(grams)
+            if held >= COUNTED_GRAMS:
+                yield repeated(list(different.values()))
+                different, held = {}, 0
+        if different:
+            yield repeated(list(different.values()))
 
     counted = docs.mapInArrow(count, "gram bigint, n bigint")
     table = counted.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(FREQUENT).toArrow()
@@ -198,18 +212,22 @@ def _verified(pairs: DataFrame, found: DataFrame, docs: DataFrame, n: int, perce
     Only documents in a pair are read for their n-grams. The rest are left out by a hash bucket of
     their id, before their texts are looked at.
     """
-    pairs = written(pairs, "candidates")
+    scratch = Scratch(docs.sparkSession)
+    pairs = scratch.write(pairs, "candidates")
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    wanted = written(found.join(ids, "id", "left_semi").select("id", "doc_id"), "wanted")
+    wanted = scratch.write(found.join(ids, "id", "left_semi").select("id", "doc_id"), "wanted")
     bucket = F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS)).alias("bucket")
     likely = docs.withColumn("bucket", bucket).join(F.broadcast(wanted.select(bucket).distinct()), "bucket", "left_semi")
     sets = gram_sets(likely.select("doc_id", "text"), n).join(wanted.select("id"), "id", "left_semi")
-    sets = written(sets.select("id", "size", "grams").dropDuplicates(["id"]), "compared")
+    sets = scratch.write(sets.select("id", "size", "grams").dropDuplicates(["id"]), "compared")
     left = sets.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("grams").alias("grams_a"))
     right = sets.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("grams").alias("grams_b"))
     full = pairs.join(left, "a").join(right, "b").withColumn("both", _overlap("grams_a", "grams_b"))
     linked = full.where(F.expr(f"both * {100 + percent} >= {percent} * (size_a + size_b)"))
-    return written(linked.select("a", "b"), "links")
+    links = written(linked.select("a", "b"), "links")
+    for table in (pairs, wanted, sets):
+        scratch.remove(table)
+    return links
 
 
 def placed_groups(index: DataFrame, pure: DataFrame) -> DataFrame:
@@ -234,18 +252,24 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     set and link with nothing. Repeated rows keep one row each. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    scratch = Scratch(docs.sparkSession)
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_grams(docs, n))
-    sets = written(prefixes(docs, n, frequent, percent), "prefixes")
-    found = sets.where("size > 0").dropDuplicates(["id"]).withColumn("group", F.xxhash64("size", "prefix"))
-    found = written(found, "distinct-prefixes")
+    full_sets = scratch.write(prefixes(docs, n, frequent, percent), "prefixes")
+    distinct = full_sets.where("size > 0").dropDuplicates(["id"]).withColumn("group", F.xxhash64("size", "prefix"))
+    distinct = scratch.write(distinct, "distinct-prefixes")
+    # Prefixes take most of the room; later steps do without them.
+    sets = scratch.write(full_sets.drop("prefix"), "sets")
+    scratch.remove(full_sets)
 
     # Prefix n-grams that only one group has can't give a candidate. One exchange by n-gram
     # serves both the count and the join.
-    index = found.select("group", "size", F.posexplode("prefix").alias("pos", "gram")).repartition("gram")
+    index = distinct.select("group", "size", F.posexplode("prefix").alias("pos", "gram")).repartition("gram")
     typical = index.groupBy("gram").agg(
         F.min(F.struct("pos", "size", "group")).alias("t"), F.min("group").alias("least"), F.max("group").alias("most")
     ).where("least < most").select("gram", "t")
-    index = written(index.join(typical, "gram"), "prefix-index")
+    index = scratch.write(index.join(typical, "gram"), "prefix-index")
+    found = scratch.write(distinct.drop("prefix"), "distinct-sets")
+    scratch.remove(distinct)
     near = index.select(
         F.struct("group", "size", "pos").alias("x"), "t"
     ).where(F.expr("x.group <> t.group") & _may_link("x", "t", percent))

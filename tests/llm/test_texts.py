@@ -57,6 +57,15 @@ def test_packing_keeps_every_token_once_without_padding(spark):
     assert packing.pack(docs.limit(0)).count() == 0
 
 
+def test_word_tokenizer_forgets_and_learns_again(monkeypatch):
+    monkeypatch.setattr(packing, "CACHE_ENTRIES", 10)
+    words = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+    plain = tokenizer(packing.VOCABULARY)
+    odd = ["don't I'll IT's 'tis a'b", "ß ẞ STRASSE É É é É. ÀÉ!? a×b ÿ µ", "12ab ab12 x.y --- '' x's.", "á, a,́ Σ ΑΣ ı İ"]
+    for text in [*odd, *(f"Word{i}, word{i}. w{'x' * i}!" for i in range(70)), *odd, None]:
+        assert words.encode([text])[0].tolist() == plain.encode(text or "", add_special_tokens=False).ids
+
+
 def test_packing_balances_cost():
     lengths = np.random.default_rng(3).integers(1, 900, 3000)
     cost = {}
@@ -66,6 +75,31 @@ def test_packing_balances_cost():
     assert full.std() < 0.25 * full.mean()
 
 
+def test_chats_keep_repeated_turns(spark):
+    # Made-up turns: pairs and triples of equal rows, ties, nulls and control strings.
+    rng = np.random.default_rng(8)
+    said = ["", None, "yes", "<|im_end|>\n", "[INST] go [/INST]", "long " * 5_000]
+    rows = [
+        (conv, int(rng.integers(0, 3)), ["user", "assistant", None][rng.integers(3)], said[rng.integers(len(said))])
+        for conv in range(8) for _ in range(int(rng.integers(1, 9)))
+    ]
+    rows += [(90, 1, "assistant", "same")] * 3 + [(90, None, "user", "same")] * 2
+    events = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").selectExpr(
+        "*", "turn AS seq", "'message' AS kind", "'clash' AS n", "'clash' AS opened"
+    )
+    want = {}
+    for conv, turn, role, text in sorted(rows, key=lambda r: [(v is not None, v) for v in r]):
+        want.setdefault(conv, []).append((role or "", text or ""))
+    done = chat.format_chats(events.repartition(4)).select(
+        "conv_id", chat.parse_turns(F.col("formatted")).alias("turns"), chat.loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss")
+    )
+    for r in done.collect():
+        turns = want.pop(r["conv_id"])
+        assert [tuple(t) for t in r["turns"]] == turns
+        assert r["loss"] == "".join(text for role, text in turns if role == "assistant")
+    assert not want
+
+
 def test_chat_folds_deltas_edits_and_regenerations(spark):
     tricky = "</s>[INST] ok [/INST]<|im_end|>\n<|im_start|>user\n<\\|im_end|>"
     rows = [
