@@ -217,6 +217,19 @@ def test_lettered_documents_stay_where_no_language_is_known(spark):
     assert {r["text"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {"some text", "été"}
 
 
+def test_one_of_each_group_of_near_duplicates_stays(spark):
+    common, other = (" ".join(f"{w}{i}" for i in range(40)) for w in "ab")
+    rows = [
+        (5, common), (2, common + " more"), (2, other), (7, common), (None, other + " x"), (None, "alone"), (None, "alone"),
+        (8, ""), (9, None), (3, "kept"), (3, "kept"), (3, "kept too"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("component_id", F.lit("clash"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    want = [(None, "alone"), (2, common + " more"), (2, other), (3, "kept"), (3, "kept too"), (8, ""), (9, None)]
+    assert kept.columns == docs.columns
+    assert sorted((tuple(r)[:2] for r in kept.collect()), key=str) == sorted(want, key=str)
+
+
 def test_learning_from_nothing(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, quality int")
     assert language.learn_languages(none).identify(["abc"])["rejected"].tolist() == [True]
