@@ -34,17 +34,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of similar ones.
+    """Keep one document of every group of similar ones: that with the smallest id.
 
-    Texts without words are similar to nothing. Of rows that repeat id and text, one stays. Rows
-    without an id stay.
+    Each row is judged by its own text, also where ids repeat or are null (these come last). Texts
+    without words are similar to nothing. Of rows that repeat id and text, one stays.
     """
-    found = similarity.similar_documents(docs, n=5, percent=80)
-    others = found.where("component_id < doc_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
-    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    found = written(similarity.similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"), n=5, percent=80), "similar")
+    classes = found.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    # Only documents that others resemble need their ids compared.
+    shared = classes.where("component_id <> row_key").select("component_id").distinct()
+    members = classes.join(shared, "component_id", "left_semi").join(
+        keyed.select("row_key", "doc_id").distinct(), "row_key"
+    )
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = members.groupBy("component_id").agg(F.min(order)["row_key"].alias("first_key"))
+    others = members.join(first, "component_id").where("row_key <> first_key").select("row_key").distinct()
+    kept = keyed.join(others, "row_key", "left_anti")
+    repeated = found.groupBy(F.col("doc_id").alias("row_key")).count().where("count > 1").select("row_key")
+    once = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return kept.join(repeated, "row_key", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
