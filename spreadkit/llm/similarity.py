@@ -37,7 +37,7 @@ LOWER = np.frombuffer(bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91,
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SETS = "doc_id bigint, size int, grams binary, id binary"
-PREFIXES = "doc_id bigint, size int, id binary, prefix array<bigint>"
+PREFIXES = "doc_id bigint, size int, id binary, bits binary, prefix array<bigint>"
 # Hash buckets of documents to compare; the table of them is broadcast and has no more rows.
 BUCKETS = 1 << 20
 # Bytes of text hashed at once, unless a single text is longer. Hashing takes about 20 times as much.
@@ -175,6 +175,27 @@ def frequent_grams(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
     return table["gram"].to_numpy(), table["n"].to_numpy()
 
 
+def parity_bits(grams: np.ndarray) -> bytes:
+    """One bit or more for each n-gram of a set, every n-gram flipping the bit that its hash names.
+
+    Two sets differ by at least as many n-grams as their bits do.
+    """
+    size = max(8, 1 << int(len(grams) - 1).bit_length()) if len(grams) else 8
+    flips = np.bincount(grams.view(np.uint64) & np.uint64(size - 1), minlength=size)
+    return np.packbits(flips & 1, bitorder="little").tobytes()
+
+
+def _differing_bits(a: bytes, b: bytes) -> int:
+    """Differing bits of two sets; the longer bits are first folded to the shorter length."""
+    if len(a) < len(b):
+        a, b = b, a
+    x = int.from_bytes(a, "little")
+    for size in range(len(a).bit_length() - 1, len(b).bit_length() - 1, -1):
+        half = 4 << size
+        x = (x >> half) ^ (x & ((1 << half) - 1))
+    return (x ^ int.from_bytes(b, "little")).bit_count()
+
+
 def prefixes(docs: DataFrame, n: int, frequent: Broadcast, percent: int) -> DataFrame:
     """Every document's set size, set hash and the shortest prefix that a similar set must meet."""
 
@@ -189,7 +210,8 @@ def prefixes(docs: DataFrame, n: int, frequent: Broadcast, percent: int) -> Data
                     at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
                     rank = np.where(common[at] == grams, counts[at], 0)
                 out.append(grams[np.argsort(rank, kind="stable")[:length]])
-            yield pa.RecordBatch.from_pydict({**table, "prefix": pa.array(out, pa.list_(pa.int64()))})
+            bits = pa.array([parity_bits(s) for s in sets], pa.binary())
+            yield pa.RecordBatch.from_pydict({**table, "bits": bits, "prefix": pa.array(out, pa.list_(pa.int64()))})
 
     return docs.mapInArrow(build, PREFIXES)
 
@@ -206,14 +228,27 @@ def _overlap(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([len(np.intersect1d(x, y, assume_unique=True)) for x, y in views], dtype="int32")
 
 
+@pandas_udf(IntegerType())
+def _difference(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([_differing_bits(x, y) for x, y in zip(a, b)], dtype="int32")
+
+
+def _likely(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) whose bits differ little enough to be similar. None that are similar are lost."""
+    left, right = (found.select(F.col("id").alias(s), F.col("size").alias(f"size_{s}"), F.col("bits").alias(f"bits_{s}")) for s in "ab")
+    both = pairs.join(left, "a").join(right, "b").withColumn("apart", _difference("bits_a", "bits_b"))
+    # Sets with a similarity of p % have at most (100 - p) / (100 + p) of their n-grams apart.
+    return both.where(F.expr(f"apart * {100 + percent} <= {100 - percent} * (size_a + size_b)")).select("a", "b")
+
+
 def _verified(pairs: DataFrame, found: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Those pairs (``a``, ``b``) of sets whose similarity reaches the threshold.
 
-    Only documents in a pair are read for their n-grams. The rest are left out by a hash bucket of
+    Few bits of each set rule out most pairs before whole sets are moved. Only documents in a pair are read for their n-grams. The rest are left out by a hash bucket of
     their id, before their texts are looked at.
     """
     scratch = Scratch(docs.sparkSession)
-    pairs = scratch.write(pairs, "candidates")
+    pairs = scratch.write(_likely(pairs, found, percent), "candidates")
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     wanted = scratch.write(found.join(ids, "id", "left_semi").select("id", "doc_id"), "wanted")
     bucket = F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS)).alias("bucket")
@@ -258,7 +293,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     distinct = full_sets.where("size > 0").dropDuplicates(["id"]).withColumn("group", F.xxhash64("size", "prefix"))
     distinct = scratch.write(distinct, "distinct-prefixes")
     # Prefixes take most of the room; later steps do without them.
-    sets = scratch.write(full_sets.drop("prefix"), "sets")
+    sets = scratch.write(full_sets.select("doc_id", "size", "id"), "sets")
     scratch.remove(full_sets)
 
     # Prefix n-grams that only one group has can't give a candidate. One exchange by n-gram

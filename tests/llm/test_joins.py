@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spreadkit.llm.components import connected_components
 from spreadkit.llm.neighbours import near_duplicates
-from spreadkit.llm.similarity import gram_sets_of, placed_groups, similar_documents
+from spreadkit.llm.similarity import _differing_bits, gram_sets_of, parity_bits, placed_groups, similar_documents
 
 
 def classes(ids, linked):
@@ -54,6 +54,16 @@ def test_every_n_gram_has_one_main_component(spark):
     assert {r["group"]: r["minor"] for r in found} == {group: low != b"b" for _, group, low, _ in rows}
 
 
+def test_bits_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(6)
+    base = rng.integers(-(2**63), 2**63, 3_000)
+    sets = [np.unique(np.concatenate([base[:n], rng.integers(-(2**63), 2**63, more)])) for n in (0, 1, 7, 600, 3_000) for more in (0, 1, 9, 900)]
+    for a, b in itertools.combinations_with_replacement(sets, 2):
+        apart = len(np.setxor1d(a, b))
+        bits = _differing_bits(parity_bits(a), parity_bits(b))
+        assert bits <= apart and (apart != 1 or bits == 1)
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rng = np.random.default_rng(5)
     centers = rng.normal(size=(12, 8))
