@@ -15,6 +15,7 @@ import os
 import re
 from functools import lru_cache
 from itertools import chain
+from operator import add
 from typing import Iterator
 
 import numpy as np
@@ -88,11 +89,16 @@ class WordTokenizer:
             for _ in range(CACHE_ENTRIES // 2):
                 self._words.popitem()
         words, plain = self._words, PLAIN_CHUNK.fullmatch
-        parts = [(m[1].lower(), m[2]) if (m := plain(c)) else (c, "") for c in chunks]
-        new = {w for pair in parts for w in pair if w not in words}
+        heads, tails = [], []
+        for chunk in chunks:
+            found = plain(chunk)
+            heads.append(found[1].lower() if found else chunk)
+            tails.append(found[2] if found else "")
+        new = set(heads).union(tails).difference(words)
         if new:
             self._learn_words(list(new))
-        self._chunks.update((c, words[a] + words[b]) for c, (a, b) in zip(chunks, parts))
+        ids = words.__getitem__
+        self._chunks.update(zip(chunks, map(add, map(ids, heads), map(ids, tails))))
         for w in new:
             if len(w) > CACHED_CHUNK_CHARS:
                 del words[w]
