@@ -1,2 +1,2 @@
-"""DataFrame operators: counting and layout, ordering, pairs, hull, centers, sampling,
-diameters, selection and depots. ``spreadkit.operators.catalog`` lists them by short name."""
+"""DataFrame operators: counting and layout, ordering, pairs and farthest pairs, hull, centers,
+nearest places, sampling, diameters, selection and depots."""

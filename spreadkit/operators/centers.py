@@ -17,11 +17,12 @@ from contextlib import nullcontext
 from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadkit.functions.columns import distance
 from spreadkit.operators.ordering import cached
+from spreadkit.operators.places import nearest_place
 from spreadkit.session import materialize
 
 # A table of newest centers is broadcast up to this many coordinates (8 bytes each).
@@ -39,10 +40,6 @@ def _check_k(k: int) -> int:
     return int(k)
 
 
-def _nearest_literal(vec: Column, centers: Sequence[Sequence[float]], d: int) -> Column:
-    return F.least(*[distance(vec, c, d) for c in centers]) if len(centers) > 1 else distance(vec, centers[0], d)
-
-
 def farthest_first(
     points: DataFrame, d: int, k: int, group_cols: Sequence[str] = (), first_ids: DataFrame | None = None
 ) -> DataFrame:
@@ -123,17 +120,9 @@ def _fold_newest(state: DataFrame, newest: DataFrame, d: int, group_cols: list,
 def nearest_center(points: DataFrame, centers: DataFrame, d: int) -> DataFrame:
     """Each point's nearest center (ties to the center chosen first): ``id, center_id, dist``.
 
-    ``centers`` holds ``rank, id, vec`` rows of one traversal (a bounded number: k).
+    ``centers`` holds ``rank, id, vec`` rows of one traversal.
     """
-    cs = sorted(centers.select("rank", "id", "vec").collect(), key=lambda r: r["rank"])
-    if not cs:
-        return points.select("id").limit(0).select("id", F.lit(None).cast("long").alias("center_id"), F.lit(None).cast("double").alias("dist"))
-    opts = [
-        F.struct(distance(F.col("vec"), list(c["vec"]), d).alias("dist"), F.lit(c["rank"]).alias("rank"), F.lit(c["id"]).cast("long").alias("cid"))
-        for c in cs
-    ]
-    best = F.least(*opts) if len(opts) > 1 else opts[0]
-    return points.select("id", best.alias("_b")).select("id", F.col("_b.cid").alias("center_id"), F.col("_b.dist").alias("dist"))
+    return nearest_place(points, centers, d, order="rank", label="id").withColumnRenamed("label", "center_id")
 
 
 def coverage_radius(points: DataFrame, centers: DataFrame, d: int) -> DataFrame:
@@ -141,12 +130,6 @@ def coverage_radius(points: DataFrame, centers: DataFrame, d: int) -> DataFrame:
 
     One pass with a single-row aggregate; the result is one row (none without points).
     """
-    spark = points.sparkSession
-    cs = [list(r["vec"]) for r in centers.select("vec").collect()]
-    schema = "radius double, id bigint"
-    if not cs:
-        return spark.createDataFrame([], schema)
-    dist = _nearest_literal(F.col("vec"), cs, d)
-    best = points.agg(F.max(F.struct(dist.alias("radius"), (-F.col("id")).alias("neg_id"))).alias("_b")).collect()[0]["_b"]
-    rows = [] if best is None else [(best["radius"], -best["neg_id"])]
-    return spark.createDataFrame(rows, schema)
+    near = nearest_place(points, centers, d, order="rank", label="id").where("dist IS NOT NULL")
+    best = near.agg(F.max(F.struct(F.col("dist").alias("radius"), (-F.col("id")).alias("neg_id"))).alias("_b"))
+    return best.where("_b IS NOT NULL").select("_b.radius", (-F.col("_b.neg_id")).alias("id"))

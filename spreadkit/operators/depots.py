@@ -1,8 +1,7 @@
-"""Pickup points against a fixed, small set of depots.
+"""Pickup points against dispatch depots, of which there may be any number.
 
-The depot table does not grow with the data. Its size is checked before it is written into
-the plan (as literals for the nearest-depot choice) or broadcast (for the full distance
-table), so the pickup points are never shuffled.
+The points stay where they are; every task gets the depots (see :mod:`spreadkit.operators.places`).
+Distances are planar, in degrees.
 """
 
 from __future__ import annotations
@@ -10,54 +9,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadkit.functions.columns import distance
+from spreadkit.operators.places import nearest_place, place_distances
 
-MAX_DEPOTS = 4096
 
-
-def _depot_rows(depots: DataFrame):
-    rows = depots.select("depot_id", "lat", "lon").limit(MAX_DEPOTS + 1).collect()
-    if len(rows) > MAX_DEPOTS:
-        raise ValueError(f"more than {MAX_DEPOTS} depots; use a spatial join instead")
-    return rows
+def depot_places(depots: DataFrame) -> DataFrame:
+    """Depots with a location, as ``depot_id, vec``."""
+    return depots.where("lat IS NOT NULL AND lon IS NOT NULL").select("depot_id", F.array("lat", "lon").alias("vec"))
 
 
 def depot_distances(points: DataFrame, depots: DataFrame) -> DataFrame:
-    """Every (point, depot) pair: ``id, depot_id, dist`` (planar degrees)."""
-    rows = sorted(_depot_rows(depots), key=lambda r: r["depot_id"])
-    per_depot = [
-        F.struct(F.lit(r["depot_id"]).cast("long").alias("depot_id"), distance(F.col("vec"), [r["lat"], r["lon"]], 2).alias("dist"))
-        for r in rows
-    ]
-    if not per_depot:
-        return points.select("id", F.lit(None).cast("long").alias("depot_id"), F.lit(None).cast("double").alias("dist")).limit(0)
-    # The depots are literals in the plan: each point row expands to one row per depot
-    # without any join, and the points never move.
-    return points.select("id", F.explode(F.array(*per_depot)).alias("_d")).select(
-        "id", F.col("_d.depot_id").alias("depot_id"), F.col("_d.dist").alias("dist")
-    )
+    """Every (point, depot) pair: ``id, depot_id, dist``."""
+    return place_distances(points, depot_places(depots), 2, order="depot_id").withColumnRenamed("label", "depot_id")
 
 
 def nearest_depot(points: DataFrame, depots: DataFrame, keep: tuple = ()) -> DataFrame:
     """Each point's nearest depot (ties to the smallest depot_id): ``id, depot_id, dist`` (plus ``keep``)."""
-    rows = sorted(_depot_rows(depots), key=lambda r: r["depot_id"])
-    if not rows:
-        return points.select("id", F.lit(None).cast("long").alias("depot_id"), F.lit(None).cast("double").alias("dist"), *keep)
-    opts = [
-        F.struct(distance(F.col("vec"), [r["lat"], r["lon"]], 2).alias("dist"), F.lit(r["depot_id"]).cast("long").alias("depot_id"))
-        for r in rows
-    ]
-    best = F.least(*opts) if len(opts) > 1 else opts[0]
-    return points.select("id", best.alias("_b"), *keep).select(
-        "id", F.col("_b.depot_id").alias("depot_id"), F.col("_b.dist").alias("dist"), *keep
-    )
+    return nearest_place(points, depot_places(depots), 2, order="depot_id", keep=keep).withColumnRenamed("label", "depot_id")
 
 
 def depot_load(nearest: DataFrame, depots: DataFrame) -> DataFrame:
     """Per depot (all of them): points it is nearest to and the farthest such distance."""
     load = nearest.groupBy("depot_id").agg(F.count(F.lit(1)).alias("n"), F.max("dist").alias("max_dist"))
-    # One row per depot on both sides (the depot count is checked by ``nearest_depot``), so
-    # the load table is as small as the depot table.
-    return depots.select("depot_id").join(F.broadcast(load), "depot_id", "left").select(
+    return depots.select("depot_id").join(load, "depot_id", "left").select(
         "depot_id", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "max_dist"
     )

@@ -132,26 +132,6 @@ def tile_summaries(points: DataFrame, d: int, block_rows: int | None = None) ->
     return _tiles(points, d, block_rows, n).groupBy("_tp", "_tq").applyInPandas(_summary_kernel(d), _SUMMARY)
 
 
-def farthest_pair(points: DataFrame, d: int, block_rows: int | None = None) -> DataFrame:
-    """The pair ``id_a < id_b`` with the largest squared distance; ties to the smallest
-    ``id_a`` then ``id_b``. One row ``(id_a, id_b, dist)``, none for fewer than two points."""
-    tiles = tile_summaries(points, d, block_rows).filter(F.col("n_pairs") > 0)
-    return tiles.orderBy(F.col("sq").desc(), "id_a", "id_b").limit(1).select(
-        "id_a", "id_b", F.sqrt("sq").alias("dist")
-    )
-
-
-def diameter_exact(points: DataFrame, d: int, block_rows: int | None = None) -> DataFrame:
-    """Largest pairwise distance: 0 for one point, NULL for none."""
-    # Every point lies in at least one tile, so "no tiles" means "no points".
-    tiles = tile_summaries(points, d, block_rows)
-    return tiles.agg(
-        F.when(F.count(F.lit(1)) == 0, F.lit(None).cast("double"))
-        .otherwise(F.sqrt(F.coalesce(F.max("sq"), F.lit(0.0))))
-        .alias("diameter")
-    )
-
-
 def avg_pairwise_distance(points: DataFrame, d: int, block_rows: int | None = None) -> DataFrame:
     """Mean distance over all unordered pairs of distinct ids; NULL for fewer than two points."""
     tiles = tile_summaries(points, d, block_rows)
@@ -225,12 +205,14 @@ def cross_distances(points: DataFrame, other: DataFrame, d: int, block_rows: int
     return left.unionByName(right).groupBy("_ti", "_tj").applyInPandas(_cross_kernel(d, squared), _PAIRS)
 
 
-_CAND = StructType([
+CANDIDATE_PAIRS = StructType([
     StructField("id_a", LongType()), StructField("id_b", LongType()), StructField("sq", DoubleType()),
 ])
 
 
-def _candidates_kernel(d: int, need: int):
+def candidates_kernel(d: int, need: int):
+    """Per tile, the longest pairs down to the one that completes ``need`` disjoint pairs."""
+
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         same, ia, pa, ib, pb = _split(frame, d)
         sq = kernels.sq_dist_block(pa, pb)
@@ -276,21 +258,6 @@ def _candidates_kernel(d: int, need: int):
     return run
 
 
-def matching_candidates(points: DataFrame, d: int, pairs_to_pick: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Pairs that can be chosen by ``pairs_to_pick`` rounds of greedy farthest-pair matching.
-
-    Before the last round at most ``2 * (pairs_to_pick - 1)`` points are removed. If a tile's
-    kept prefix (all pairs at or above a threshold) contains ``2 * pairs_to_pick - 1``
-    pairwise disjoint pairs, at least one of them avoids any such removed set, so the best
-    remaining pair of the tile is always inside the prefix. The union over tiles therefore
-    contains every pair the greedy rounds can pick: an exact reduction, not a cap.
-    """
-    n = points.count()
-    need = max(1, 2 * pairs_to_pick - 1)
-    tiles = _tiles(points, d, block_rows, n)
-    return tiles.groupBy("_tp", "_tq").applyInPandas(_candidates_kernel(d, need), _CAND)
-
-
 _GROUP_STATS_FIELDS = [
     StructField("n_points", LongType()),
     StructField("sq", DoubleType()),

@@ -3,7 +3,7 @@
 * :func:`coreset` keeps k farthest-first centers in each id group (``id mod L``); it runs
   as k distributed passes, so groups of any size work.
 * :func:`greedy_matching` picks far-apart pairs from a set of any size: it first reduces all
-  pairs, tile by tile, to an exact candidate set (see :func:`pairs.matching_candidates`) and
+  pairs to an exact candidate set (see :func:`farthest.matching_candidates`) and
   then picks among those.
 * :func:`greedy_matching_bounded` does so per group on sets whose size the parameters bound (a
   coreset: at most L*k points per group), with one NumPy kernel per group.
@@ -23,7 +23,8 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 from spreadkit.operators import kernels
 from spreadkit.operators.centers import farthest_first
 from spreadkit.operators.ordering import with_rank
-from spreadkit.operators.pairs import BLOCK_ROWS, group_pair_stats, matching_candidates
+from spreadkit.operators.farthest import matching_candidates
+from spreadkit.operators.pairs import BLOCK_ROWS, group_pair_stats
 from spreadkit.session import materialize
 
 

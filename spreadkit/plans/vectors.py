@@ -1,7 +1,7 @@
 """Reports over stored feature vectors (``feature_vectors``, 16-dimensional points).
 
-A usable point has exactly 16 non-null finite elements; its id is ``vec_id``. All-pairs
-reports run on block-pair tiles; selection reports run as distributed farthest-first passes
+A usable point has exactly 16 non-null finite elements; its id is ``vec_id``. Mean distances and
+pair lists run on tiles of two blocks, farthest pairs only on those that can hold one; selection reports run as distributed farthest-first passes
 followed by bounded kernels.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spreadkit.functions.columns import distance, utc_day
 from spreadkit.operators import centers as K
+from spreadkit.operators import farthest as FP
 from spreadkit.operators import pairs as P
 from spreadkit.operators import sampling as S
 from spreadkit.operators import selection as SEL
@@ -52,12 +53,12 @@ def vector_avg_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def farthest_vector_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two feature points farthest apart (ties to the smallest ids)."""
-    return P.farthest_pair(points(spark, tables_dir), D)
+    return FP.farthest_pair(points(spark, tables_dir), D)
 
 
 def vector_diameter_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact diameter of the feature points."""
-    return P.diameter_exact(points(spark, tables_dir), D)
+    return FP.diameter_exact(points(spark, tables_dir), D)
 
 
 def vector_diameter_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +111,7 @@ def diversity_score(spark: SparkSession, tables_dir: str, k: int = K_PICK, L: in
 def vector_diameter_report(spark: SparkSession, tables_dir: str, k_sample: int = SAMPLE_K, seed: int = SEED, k_centers: int = K_PICK) -> DataFrame:
     """Exact, sampled and k-center diameters side by side."""
     pts = points(spark, tables_dir)
-    exact = P.diameter_exact(pts, D).select(F.lit("exact").alias("method"), F.lit(None).cast("int").alias("k"), "diameter")
+    exact = FP.diameter_exact(pts, D).select(F.lit("exact").alias("method"), F.lit(None).cast("int").alias("k"), "diameter")
     sampled = S.diameter_sampled(pts, k_sample, seed, D).select(F.lit("sampled").alias("method"), F.lit(k_sample).cast("int").alias("k"), "diameter")
     kc = centers_diameter(K.farthest_first(pts, D, k_centers), D).select(F.lit("kcenter").alias("method"), F.lit(k_centers).cast("int").alias("k"), "diameter")
     return exact.unionByName(sampled).unionByName(kc)
@@ -212,7 +213,7 @@ REFERENCE_SQL = {
 def vector_line_diameter_report(spark: SparkSession, tables_dir: str, k_sample: int = SAMPLE_K, seed: int = SEED, k_centers: int = K_PICK) -> DataFrame:
     """Exact, sampled and k-center diameters of the valid vectors of the landed vector lines."""
     with cached(vector_line_points(spark, tables_dir)) as pts:
-        exact = P.diameter_exact(pts, LINE_D).collect()[0]["diameter"]
+        exact = FP.diameter_exact(pts, LINE_D).collect()[0]["diameter"]
         sampled = S.diameter_sampled(pts, k_sample, seed, LINE_D).collect()[0]["diameter"]
         kc = centers_diameter(K.farthest_first(pts, LINE_D, k_centers), LINE_D).collect()[0]["diameter"]
     rows = [("exact", None, exact), ("sampled", int(k_sample), sampled), ("kcenter", int(k_centers), kc)]

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from spreadkit.operators import centers as K
 from spreadkit.operators import counting as C
+from spreadkit.operators import farthest as FP
 from spreadkit.operators import hull as H
 from spreadkit.operators import ordering
 from spreadkit.operators import pairs as P
 from spreadkit.operators import selection as SEL
+from spreadkit.operators.places import place_distances
 from spreadkit.sources.points import point_line_rejects, read_points
 
 
@@ -110,8 +112,8 @@ def test_point_line_rules(spark):
 
 def test_rectangle(spark):
     pts = points_df(spark, RECT)
-    assert rows(P.farthest_pair(pts, 2), "id_a", "id_b", "dist") == [(0, 2, 5.0)]
-    assert P.diameter_exact(pts, 2).collect()[0][0] == 5.0
+    assert rows(FP.farthest_pair(pts, 2), "id_a", "id_b", "dist") == [(0, 2, 5.0)]
+    assert FP.diameter_exact(pts, 2).collect()[0][0] == 5.0
     hull = H.convex_hull(xy_df(spark, RECT))
     assert ranked_ids(hull) == [0, 1, 2, 3]
     assert rows(H.hull_diameter(hull), "diameter", "n_vertices") == [(5.0, 4)]
@@ -130,7 +132,7 @@ def test_rectangle(spark):
 def test_coincident_points(spark):
     coords = [(1, 1)] * 4
     pts = points_df(spark, coords)
-    assert P.diameter_exact(pts, 2).collect()[0][0] == 0.0
+    assert FP.diameter_exact(pts, 2).collect()[0][0] == 0.0
     assert ranked_ids(H.convex_hull(xy_df(spark, coords))) == [0]
     assert ranked_ids(K.farthest_first(pts, 2, 3)) == [0, 1, 2]
     assert ranked_ids(SEL.greedy_matching(pts, 2, 3)) == [0, 1, 2]
@@ -147,14 +149,14 @@ def test_tied_x(spark):
 
 def test_tiny_inputs(spark):
     empty = spark.createDataFrame([], "id bigint, vec array<double>")
-    assert P.diameter_exact(empty, 2).collect()[0][0] is None
+    assert FP.diameter_exact(empty, 2).collect()[0][0] is None
     assert P.avg_pairwise_distance(empty, 2).collect()[0][0] is None
-    assert P.farthest_pair(empty, 2).count() == 0
+    assert FP.farthest_pair(empty, 2).count() == 0
     assert K.farthest_first(empty, 2, 3).count() == 0
     hull = H.convex_hull(empty.select("id", F.lit(0.0).alias("x"), F.lit(0.0).alias("y")))
     assert rows(H.hull_diameter(hull), "diameter", "n_vertices") == [(None, 0)]
     one = points_df(spark, [(3, 4)])
-    assert P.diameter_exact(one, 2).collect()[0][0] == 0.0
+    assert FP.diameter_exact(one, 2).collect()[0][0] == 0.0
     assert P.avg_pairwise_distance(one, 2).collect()[0][0] is None
 
 
@@ -168,20 +170,13 @@ def test_exact_orientation_on_nearly_collinear_points(spark):
     assert [r["id"] for r in sorted(hull, key=lambda r: r["rank"])] == want
 
 
-def test_catalogue_names(spark):
-    from spreadkit.operators import catalog
-
-    pts = points_df(spark, RECT)
-    assert catalog.dimension(pts) == 2
-    assert catalog.diameter_exact(pts).collect()[0][0] == 5.0
-    assert ranked_ids(catalog.k_center(pts, 4)) == [0, 2, 1, 3]
-    other = points_df(spark, [(0, 0), (3, 4)])
-    cross = rows(catalog.pairwise_distances(pts, other), "id_a", "id_b", "dist")
+def test_distances_between_and_within_sets(spark):
+    pts, other = points_df(spark, RECT), points_df(spark, [(0, 0), (3, 4)])
+    cross = rows(P.cross_distances(pts, other, 2), "id_a", "id_b", "dist")
     assert len(cross) == 12 and (3, 0, 3.0) in cross and (2, 1, math.sqrt(2)) in cross
-    sq = rows(catalog.pairwise_distances(pts, squared=True), "id_a", "id_b", "dist")
+    assert rows(place_distances(pts, other, 2, order="id"), "id", "label", "dist") == cross
+    sq = rows(P.pairwise_distances(pts, 2, squared=True), "id_a", "id_b", "dist")
     assert (0, 2, 25.0) in sq and len(sq) == 15
-    report = dict(rows(catalog.diameter_report(pts, 2, 7), "method", "diameter"))
-    assert report["exact"] == 5.0 and 2.5 <= report["sampled"] <= 5.0 and 2.5 <= report["kcenter"] <= 5.0
 
 
 def test_hashed_coreset_groups_spread_shared_factors(spark):

@@ -275,15 +275,16 @@ def test_round_robin_sizes_cover_all_records(spark, sf_dir):
 
 
 def test_many_tiles(spark, sf_dir, fvecs):
+    from spreadkit.operators import farthest as FP
     from spreadkit.operators import pairs as P
     from spreadkit.operators import selection as SEL
 
     pts = vectors.points(spark, sf_dir)
     best, pair = _all_pairs_max(fvecs)
     for block_rows in (7, 40):
-        fp = P.farthest_pair(pts, 16, block_rows=block_rows).collect()[0]
+        fp = FP.farthest_pair(pts, 16, block_rows=block_rows).collect()[0]
         assert (fp["id_a"], fp["id_b"], fp["dist"]) == (pair[0], pair[1], math.sqrt(best))
-        assert P.diameter_exact(pts, 16, block_rows=block_rows).collect()[0][0] == math.sqrt(best)
+        assert FP.diameter_exact(pts, 16, block_rows=block_rows).collect()[0][0] == math.sqrt(best)
         n = len(fvecs)
         assert P.pairwise_distances(pts, 16, block_rows=block_rows).count() == n * (n - 1) // 2
         for k in (5, 8):

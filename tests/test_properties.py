@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from spreadkit.operators import centers as K
 from spreadkit.operators import counting as C
+from spreadkit.operators import farthest as FP
 from spreadkit.operators import hull as H
-from spreadkit.operators import pairs as P
 from spreadkit.operators import sampling as S
 from spreadkit.operators import selection as SEL
 from spreadkit.operators.diameter import centers_diameter, diameter_estimate
@@ -45,7 +45,7 @@ def test_estimates_within_factor_two(spark, sf_dir):
     for value in (sampled, kc, est):
         assert exact / 2 <= value <= exact
     fv = vectors.points(spark, sf_dir)
-    exact_v = P.diameter_exact(fv, 16).collect()[0][0]
+    exact_v = FP.diameter_exact(fv, 16).collect()[0][0]
     est_v = diameter_estimate(fv, 16).collect()[0]["diameter_estimate"]
     assert exact_v / 2 <= est_v <= exact_v
 
