@@ -23,7 +23,7 @@ from spreadkit.functions.columns import distance, vector_columns
 from spreadkit.operators import kernels
 from spreadkit.operators.ordering import cached
 from spreadkit.operators.pairs import BLOCK_ROWS, CANDIDATE_PAIRS, SUMMARY_BLOCK_ROWS, candidates_kernel
-from spreadkit.session import materialize
+from spreadkit.plans.storage import new_work_dir
 
 # Farthest-point passes that look for a long pair.
 PASSES = 4
@@ -74,11 +74,15 @@ def _reach(points: DataFrame, d: int) -> Reach | None:
 def _shell_tiles(points: DataFrame, d: int, reach: Reach, block_rows: int | None) -> DataFrame:
     """Copies of the points for every tile of two blocks that may hold a pair of the needed length.
 
-    ``points`` are checkpointed. Tiles are named by ``_tp <= _tq`` and rows by their own block, ``_blk``.
+    Tiles are named by ``_tp <= _tq`` and rows by their own block, ``_blk``.
     """
     need = reach.length * (1 - SLACK)
-    out = points.withColumn("_r", distance(F.col("vec"), reach.center, d))
-    n = points.count()
+    # Written as a table, not checkpointed: a checkpoint remembers how the distance depends on all
+    # coordinates, and the optimizer would try every combination of their names.
+    folder = new_work_dir(points.sparkSession, "outer-points")
+    points.select("id", "vec", distance(F.col("vec"), reach.center, d).alias("_r")).write.parquet(folder)
+    out = points.sparkSession.read.parquet(folder)
+    n = out.count()
     if block_rows is None:
         blocks = 2 * math.isqrt(points.sparkSession.sparkContext.defaultParallelism) + 1
         block_rows = min(SUMMARY_BLOCK_ROWS, max(BLOCK_ROWS, math.ceil(n / blocks)))
@@ -154,7 +158,7 @@ def longest_pairs(points: DataFrame, d: int, block_rows: int | None = None) -> D
     if reach is None:
         return None
     enough = distance(F.col("vec"), reach.center, d) >= reach.length * (1 - SLACK) - reach.radius * (1 + SLACK)
-    outer = materialize(points.where(enough).groupBy("vec").agg(F.min("id").alias("id")))
+    outer = points.where(enough).groupBy("vec").agg(F.min("id").alias("id"))
     tiles = _shell_tiles(outer, d, reach, block_rows)
     return tiles.groupBy("_tp", "_tq").applyInPandas(_longest_kernel(d, reach.length * (1 - SLACK)), LONGEST)
 
@@ -210,6 +214,6 @@ def matching_candidates(points: DataFrame, d: int, pairs_to_pick: int, block_row
         reach.length = math.sqrt(kernels.sq_dist_to(held[last[:1]], held[last[1]])[0])
     enough = r >= reach.length * (1 - SLACK) - reach.radius * (1 + SLACK)
     outer = points.where(enough).withColumn("_copy", by_id).where(F.col("_copy") <= 2 * pairs_to_pick)
-    tiles = _shell_tiles(materialize(outer.select("id", "vec")), d, reach, block_rows)
+    tiles = _shell_tiles(outer, d, reach, block_rows)
     found = tiles.drop("_r").groupBy("_tp", "_tq").applyInPandas(candidates_kernel(d, need), CANDIDATE_PAIRS)
     return found.where(F.sqrt("sq") >= reach.length * (1 - SLACK))
