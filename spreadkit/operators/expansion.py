@@ -31,23 +31,20 @@ def expansion_sites(points: DataFrame, d: int, k: int) -> DataFrame:
         raise ValueError(f"k must be at least 1, got {k}")
     start = points.select(
         F.col("id").cast("long").alias("id"), F.col("vec").cast("array<double>").alias("vec"),
-        F.coalesce("dist", F.lit(float("inf"))).alias("dist"), F.lit(0).alias("site"),
+        F.struct(F.coalesce("dist", F.lit(float("inf"))).alias("dist"), F.lit(0).alias("site")).alias("near"),
     )
     with cached(start) as state:
         sites = []
         for rank in range(1, int(k) + 1):
-            order = F.struct("dist", (-F.col("id")).alias("neg_id"), "id", "vec")
-            best = state.where("dist > 0").agg(F.max(order).alias("b")).head()["b"]
+            order = F.struct("near.dist", (-F.col("id")).alias("neg_id"), "id", "vec")
+            best = state.where("near.dist > 0").agg(F.max(order).alias("b")).head()["b"]
             if best is None:
                 break
             sites.append((rank, best["id"], list(best["vec"]), best["dist"]))
-            # One struct, so that the distance is written once and both columns change together.
             newest = F.struct(distance(F.col("vec"), sites[-1][2], d).alias("dist"), F.lit(rank).alias("site"))
-            state = state.select("id", "vec", F.least(F.struct("dist", "site"), newest).alias("near")).select(
-                "id", "vec", "near.dist", "near.site"
-            )
+            state = state.withColumn("near", F.least("near", newest))
             if rank % CHECKPOINT_EVERY == 0:
                 state = materialize(state)
-        served = {r["site"]: r["n"] for r in state.groupBy("site").agg(F.count(F.lit(1)).alias("n")).collect()}
+        served = {r["site"]: r["n"] for r in state.groupBy("near.site").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = [(rank, i, vec, None if dist == float("inf") else dist, served.get(rank, 0)) for rank, i, vec, dist in sites]
     return points.sparkSession.createDataFrame(rows, SITES)

@@ -27,6 +27,7 @@ from spreadkit.operators import counting as C
 from spreadkit.operators import hull as H
 from spreadkit.operators import sampling as S
 from spreadkit.operators import selection as SEL
+from spreadkit.operators.copies import copied_files
 from spreadkit.operators.diameter import centers_diameter
 from spreadkit.plans import storage
 from spreadkit.session import materialize
@@ -36,11 +37,6 @@ from spreadkit.sources.text import number_lines, read_lines
 
 log = logging.getLogger("spreadkit.jobs")
 
-# Counted-path ledgers are broadcast up to this many paths (one row per landed file).
-MAX_BROADCAST_PATHS = 1_000_000
-# New files per run listed in the scan filter itself; more are matched by a broadcast semi join.
-MAX_LITERAL_PATHS = 10_000
-
 
 @dataclass
 class JobReport:
@@ -109,6 +105,24 @@ def class_frequency_job(spark: SparkSession, input_dir: str, output_dir: str, k:
     return report
 
 
+def first_landing_counts(spark: SparkSession, lines: DataFrame, copies_dir: str) -> JobReport:
+    """Count records per class with every file counted once, although some land again under a new path.
+
+    ``lines`` holds ``line_id, path, landed_at, line``. Writes the copies with their originals to ``copies_dir``
+    (``path, original``). The result has one row per class: ``n`` records in originals, ``n_copies`` in copies.
+    """
+    copied_files(lines).write.mode("overwrite").parquet(copies_dir)
+    copies = spark.read.parquet(copies_dir)
+
+    def counted(part: DataFrame) -> DataFrame:
+        return C.class_counts(C.tokenize_classes(spread(part.select("line")), line_id=None))
+
+    again = counted(lines.join(copies.select("path"), "path", "left_semi")).withColumnRenamed("n", "n_copies")
+    n_copies = F.coalesce("n_copies", F.lit(0)).cast("long")
+    counts = counted(lines).join(again, "class", "left").select("class", (F.col("n") - n_copies).alias("n"), n_copies.alias("n_copies"))
+    return JobReport(counts, {"copies": copies})
+
+
 # ---------------------------------------------------------------------------------------------
 # Ingest with quarantine
 
@@ -159,8 +173,7 @@ def upsert_class_counts(spark: SparkSession, lines: DataFrame, state_dir: str, c
 
     ``lines`` has ``path, landed_at, line``; all lines of a path share one ``landed_at``.
     New files are found on ``path, landed_at`` alone (a light scan) by an anti join with the
-    ledger of counted paths; only their lines are then read, through a filter on ``path``
-    that reaches the Parquet scan. ``counts`` and ``paths`` are versioned together and the
+    ledger of counted paths, whose lines are then taken by a semi join. ``counts`` and ``paths`` are versioned together and the
     commit marker of ``counts`` is written last, so a run that stops early leaves the previous
     version in force and its rerun counts exactly the same files.
     """
@@ -179,13 +192,7 @@ def upsert_class_counts(spark: SparkSession, lines: DataFrame, state_dir: str, c
     # The run's new paths are fixed once (written to the checkpoint folder), so the lines
     # counted and the ledger written below describe exactly the same files.
     added = materialize(candidates)
-    few = [r["path"] for r in added.limit(MAX_LITERAL_PATHS + 1).collect()]
-    if len(few) <= MAX_LITERAL_PATHS:
-        n_new = len(few)
-        todo = lines.filter(F.col("path").isin(few))
-    else:
-        n_new = added.count()
-        todo = lines.join(F.broadcast(added) if n_new <= MAX_BROADCAST_PATHS else added, "path", "left_semi")
+    todo = lines.join(added, "path", "left_semi")
     new_counts = C.class_counts(C.tokenize_classes(todo.select("line"), line_id=None))
     if prev is not None:
         old_counts = storage.read_version(spark, counts_dir, prev)
@@ -198,7 +205,7 @@ def upsert_class_counts(spark: SparkSession, lines: DataFrame, state_dir: str, c
     # Paths first (no marker), then counts with the marker that commits the run.
     ledger_out.write.mode("overwrite").parquet(f"{paths_dir}/v={version}")
     storage.write_version(merged, counts_dir, version)
-    log.info("class counts version %d committed (cutoff %s, %d new files)", version, cutoff, n_new)
+    log.info("class counts version %d committed (cutoff %s)", version, cutoff)
     return version
 
 
@@ -312,7 +319,9 @@ def diversity_job(spark: SparkSession, lines: DataFrame, k: int = 8, L: int = 16
             picked = spark.createDataFrame(picked.collect(), "rank int, id bigint, vec array<double>")
     finally:
         pts.unpersist()
-    report.values["score"] = SEL.selection_score(picked, d).collect()[0]["score"]
+    score = SEL.selection_score(picked, d).head()
+    # Without a valid point nothing is picked and there is no score.
+    report.values["score"] = score["score"] if score else None
     log.info("points %d, diversity score %s", report.values["n_points"], report.values["score"])
     report.result = picked
     return report

@@ -200,6 +200,29 @@ def class_counts_upsert(spark: SparkSession, tables_dir: str, year: int = 2026)
     return jobs.class_counts_upsert_runs(spark, lines, state, [*jobs.month_end_cutoffs(year), None])
 
 
+def class_counts_first_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per class with every file counted once, and those in copies that landed again.
+
+    The list of copies with their originals is written under the checkpoint root.
+    """
+    from spreadkit.plans import jobs, storage
+
+    lines = read_table(spark, tables_dir, "class_lines")
+    return jobs.first_landing_counts(spark, lines, storage.new_work_dir(spark, "copied-files")).result
+
+
+def record_labels_upsert(spark: SparkSession, tables_dir: str, year: int = 2026) -> DataFrame:
+    """Every record's current class, kept by monthly runs over newly landed files, then a final run.
+
+    The stored table lives in a new folder under the checkpoint root.
+    """
+    from spreadkit.plans import jobs, record_labels, storage
+
+    lines = read_table(spark, tables_dir, "class_lines").select("line_id", "path", "landed_at", "line")
+    state = storage.new_work_dir(spark, "record-labels")
+    return record_labels.record_labels_runs(spark, lines, state, [*jobs.month_end_cutoffs(year), None])
+
+
 # DuckDB statements of what the reports above return, over the tables registered as views.
 # The tokenizer is restated with a window over exploded tokens, independent of the Spark form.
 _RECORDS_SQL = r"""

@@ -199,6 +199,24 @@ def hull_diameter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.hull_diameter_job(spark, read_table(spark, tables_dir, "pickup_lines"), hull_dir).result
 
 
+def pickup_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid pickups with swapped coordinates put right and impossible points set aside.
+
+    The tables are written under the checkpoint root; see :func:`spreadkit.plans.repair.repair_pickups`.
+    """
+    from spreadkit.plans import repair, storage
+
+    folder = storage.new_work_dir(spark, "pickup-repair")
+    return repair.repair_pickups(spark, read_table(spark, tables_dir, "pickup_lines"), folder).result
+
+
+def depot_expansion_plan(spark: SparkSession, tables_dir: str, k: int = CENTERS_K) -> DataFrame:
+    """Sites for k further depots where repaired pickups lie farthest from any, and the pickups each would serve."""
+    from spreadkit.plans import repair
+
+    return repair.plan_depots(pickup_repair_job(spark, tables_dir), read_table(spark, tables_dir, "depots"), k)
+
+
 # DuckDB statements of what the reports above return, over the tables registered as views.
 def judged_lines_sql(table: str, d: int) -> str:
     """Lines of ``table`` with ``reason`` (NULL when accepted) and ``vec``, for d-dimensional points."""
