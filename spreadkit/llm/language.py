@@ -163,8 +163,8 @@ def training_texts(labelled: DataFrame, max_chars: int = TRAINING_CHARS) -> Data
 
     Texts are drawn by hash at a rate that gives about ``max_chars`` characters of different texts.
     A language of few different texts, or of very long ones, might draw none. So the hashes are
-    also dealt into ``FIRST_TEXTS`` parts, and the first text of each part is always taken. Of a very
-    long text only the beginning is learned from. Copies count once.
+    also dealt into ``FIRST_TEXTS`` parts, and the first text of each part is always taken. Texts are
+    taken whole. Copies count once.
     """
     known = labelled.select("lang", "text").where("lang IS NOT NULL AND text <> ''").withColumn("hash", F.xxhash64("text"))
     texts = known.groupBy("lang", "hash").agg(F.max(F.length("text")).alias("chars"))
@@ -176,9 +176,8 @@ def training_texts(labelled: DataFrame, max_chars: int = TRAINING_CHARS) -> Data
     max_chars = min(max_chars, MODEL_CHARS // max(1, languages.count()) ** 2 + 1)
     draw = F.pmod(F.xxhash64("hash"), F.lit(1_000_000_000)) / 1_000_000_000
     taken = (draw < max_chars / F.col("chars")) | F.array_contains("first", F.col("hash"))
-    excerpt = F.substring("text", 1, max_chars // FIRST_TEXTS + 1).alias("text")
     # One row per language.
-    drawn = known.join(F.broadcast(languages), "lang").where(taken).select("lang", "hash", excerpt)
+    drawn = known.join(F.broadcast(languages), "lang").where(taken).select("lang", "hash", "text")
     return materialize(drawn.dropDuplicates(["lang", "hash"]).select("lang", "text"))
 
 

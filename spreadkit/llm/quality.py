@@ -24,8 +24,8 @@ from spreadkit.session import materialize
 
 # Labelled texts of each class to learn from, at most about so many, chosen by hash.
 TRAINING_ROWS = 8_000
-# Three quarters of them feed the dictionaries, with an excerpt of at most so many characters.
-EXCERPT_CHARS = 2_000
+# Three quarters of them feed the dictionaries, in pieces of so many characters from all over the texts.
+PIECE_CHARS = 2_000
 DICTIONARY_BYTES = 1_000_000
 LEVEL = 3
 BLOCK_BYTES = 4_000
@@ -108,10 +108,14 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_R
     sample = materialize(
         docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
     )
-    room = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1
-    begin = (F.pmod(F.xxhash64("text"), room) + 1).cast("int")
-    excerpts = sample.where("part > 0").select("quality", F.substring("text", begin, F.lit(EXCERPT_CHARS)).alias("text"))
-    found = excerpts.orderBy(F.xxhash64("text"), "text").toPandas()
+    starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(PIECE_CHARS))
+    cut = F.explode(F.transform(starts, lambda at: F.substring("text", at, F.lit(PIECE_CHARS)))).alias("text")
+    pieces = sample.where("part > 0").select("quality", cut).withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000)
+    # Long texts have many pieces; each class gives about max_rows of all.
+    held = {r["quality"]: r["count"] for r in pieces.groupBy("quality").count().collect()}
+    rates = [min(1.0, max_rows / held.get(q, 1)) for q in (0, 1)]
+    drawn = pieces.where(F.col("draw") < F.when(F.col("quality") == 1, rates[1]).otherwise(rates[0]))
+    found = drawn.orderBy(F.xxhash64("text"), "text").select("quality", "text").toPandas()
     good, bad = build_dictionaries(*(found.loc[found["quality"] == q, "text"].tolist() for q in (1, 0)))
     shared = docs.sparkSession.sparkContext.broadcast(CompressionClassifier(good, bad))
 
