@@ -33,8 +33,9 @@ SEQUENCE_TOKENS = 2048
 BLOCK_TOKENS = 4_000_000
 # Cost of a piece of n tokens, up to a factor: n + QUADRATIC * n * n.
 QUADRATIC = 1 / 4096
-# Entries of each of a worker's two caches, about 150 bytes apiece.
-CACHE_ENTRIES = 1_000_000
+# Entries of a worker's two caches, about 200 bytes apiece. Chunks are soon put together again from words.
+CACHED_CHUNKS = 300_000
+CACHED_WORDS = 500_000
 CACHED_CHUNK_CHARS = 64
 # Texts encoded together, unless a single one is longer.
 ENCODED_CHARS = 1_000_000
@@ -85,8 +86,8 @@ class WordTokenizer:
 
     def _learn(self, chunks: list[str]) -> None:
         # Frequent words come up early, so the later half is the one to forget.
-        while len(self._words) > CACHE_ENTRIES:
-            for _ in range(CACHE_ENTRIES // 2):
+        while len(self._words) > CACHED_WORDS:
+            for _ in range(CACHED_WORDS // 2):
                 self._words.popitem()
         words, plain = self._words, PLAIN_CHUNK.fullmatch
         heads, tails = [], []
@@ -109,7 +110,7 @@ class WordTokenizer:
         plain = [not (RESERVED.search(t) or self._added.search(t)) for t in texts]
         split = [t.split() if p else [] for t, p in zip(texts, plain)]
         chunks = self._chunks
-        if len(chunks) > CACHE_ENTRIES:
+        if len(chunks) > CACHED_CHUNKS:
             chunks.clear()
         new = list(set(chain.from_iterable(split)).difference(chunks))
         if new:

@@ -58,7 +58,8 @@ def test_packing_keeps_every_token_once_without_padding(spark):
 
 
 def test_word_tokenizer_forgets_and_learns_again(monkeypatch):
-    monkeypatch.setattr(packing, "CACHE_ENTRIES", 10)
+    monkeypatch.setattr(packing, "CACHED_CHUNKS", 20)
+    monkeypatch.setattr(packing, "CACHED_WORDS", 10)
     words = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
     plain = tokenizer(packing.VOCABULARY)
     odd = ["don't I'll IT's 'tis a'b", "ß ẞ STRASSE É É é É. ÀÉ!? a×b ÿ µ", "12ab ab12 x.y --- '' x's.", "á, a,́ Σ ΑΣ ı İ"]
