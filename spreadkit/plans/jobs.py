@@ -27,6 +27,7 @@ from spreadkit.operators import counting as C
 from spreadkit.operators import hull as H
 from spreadkit.operators import sampling as S
 from spreadkit.operators import selection as SEL
+from spreadkit.operators.balance import balanced_parts, heavy_ids
 from spreadkit.operators.copies import copied_files
 from spreadkit.operators.diameter import centers_diameter
 from spreadkit.plans import storage
@@ -123,6 +124,27 @@ def first_landing_counts(spark: SparkSession, lines: DataFrame, copies_dir: str)
     return JobReport(counts, {"copies": copies})
 
 
+def balanced_records_job(spark: SparkSession, lines: DataFrame, output_dir: str, parts: int = 200) -> JobReport:
+    """Write the records of ``lines`` into parts of nearly equal size, so that no part is held up by a hot id.
+
+    Writes ``output_dir/records``, one folder per part, which can be read alone, and ``output_dir/heavy_ids``: ids
+    too frequent for one part, with their records. Reports the size of the largest part. See
+    :mod:`spreadkit.operators.balance` for how ids are dealt.
+    """
+    records = C.tokenize_classes(spread(lines.select("line_id", "line"), key="line_id")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = records.count()
+        heavy_ids(records, parts, n).write.mode("overwrite").parquet(f"{output_dir}/heavy_ids")
+        dealt = balanced_parts(records, parts)
+        dealt.repartition(parts, "part").write.mode("overwrite").partitionBy("part").parquet(f"{output_dir}/records")
+    finally:
+        records.unpersist()
+    written = spark.read.schema("line_id bigint, token_no int, record_id bigint, class string, part int").parquet(f"{output_dir}/records")
+    largest = written.groupBy("part").count().agg(F.max("count")).head()[0]
+    log.info("%d records in %d parts, the largest has %s", n, parts, largest)
+    return JobReport(written, {"largest_part": largest, "heavy_ids": spark.read.parquet(f"{output_dir}/heavy_ids")})
+
+
 # ---------------------------------------------------------------------------------------------
 # Ingest with quarantine
 

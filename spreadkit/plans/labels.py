@@ -223,6 +223,14 @@ def record_labels_upsert(spark: SparkSession, tables_dir: str, year: int = 2026)
     return record_labels.record_labels_runs(spark, lines, state, [*jobs.month_end_cutoffs(year), None])
 
 
+def balanced_records_job(spark: SparkSession, tables_dir: str, parts: int = 200) -> DataFrame:
+    """All records with the part, of nearly equal ones, that holds them; written under the checkpoint root."""
+    from spreadkit.plans import jobs, storage
+
+    lines = read_table(spark, tables_dir, "class_lines")
+    return jobs.balanced_records_job(spark, lines, storage.new_work_dir(spark, "balanced-records"), parts).result
+
+
 # DuckDB statements of what the reports above return, over the tables registered as views.
 # The tokenizer is restated with a window over exploded tokens, independent of the Spark form.
 _RECORDS_SQL = r"""
