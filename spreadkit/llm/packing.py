@@ -34,8 +34,8 @@ BLOCK_TOKENS = 4_000_000
 # Cost of a piece of n tokens, up to a factor: n + QUADRATIC * n * n.
 QUADRATIC = 1 / 4096
 # Entries of a worker's two caches, about 200 bytes apiece. Chunks are soon put together again from words.
-CACHED_CHUNKS = 300_000
-CACHED_WORDS = 500_000
+CACHED_CHUNKS = 150_000
+CACHED_WORDS = 250_000
 CACHED_CHUNK_CHARS = 64
 # Texts encoded together, unless a single one is longer.
 ENCODED_CHARS = 1_000_000
