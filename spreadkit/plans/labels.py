@@ -223,6 +223,30 @@ def record_labels_upsert(spark: SparkSession, tables_dir: str, year: int = 2026)
     return record_labels.record_labels_runs(spark, lines, state, [*jobs.month_end_cutoffs(year), None])
 
 
+def label_conflict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of classes that the same record ids carry, with the number of such ids.
+
+    The ids in conflict, with all their classes, are written under the checkpoint root.
+    """
+    from spreadkit.plans import label_conflicts, storage
+
+    lines = read_table(spark, tables_dir, "class_lines")
+    return label_conflicts.label_conflict_job(spark, lines, storage.new_work_dir(spark, "label-conflicts")).result
+
+
+def monthly_class_report_job(spark: SparkSession, tables_dir: str, year: int = 2026) -> DataFrame:
+    """Class counts per month as first published and as late files restate them.
+
+    Taken in by monthly runs over newly landed files, then a final run. The stored report lives in a new folder
+    under the checkpoint root.
+    """
+    from spreadkit.plans import jobs, monthly, storage
+
+    lines = read_table(spark, tables_dir, "class_lines").select("path", "landed_at", "line")
+    state = storage.new_work_dir(spark, "monthly-classes")
+    return monthly.monthly_report_runs(spark, lines, state, [*jobs.month_end_cutoffs(year), None])
+
+
 def balanced_records_job(spark: SparkSession, tables_dir: str, parts: int = 200) -> DataFrame:
     """All records with the part, of nearly equal ones, that holds them; written under the checkpoint root."""
     from spreadkit.plans import jobs, storage

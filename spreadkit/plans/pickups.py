@@ -16,6 +16,7 @@ from spreadkit.operators import depots as DP
 from spreadkit.operators import hull as H
 from spreadkit.operators import sampling as S
 from spreadkit.operators.diameter import centers_diameter, diameter_estimate
+from spreadkit.operators.isolation import nearest_other
 from spreadkit.operators.ordering import cached
 from spreadkit.session import materialize
 from spreadkit.sources.points import judge_lines, point_line_rejects, read_points
@@ -305,3 +306,12 @@ def pickup_spread_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     pts = xy(spark, tables_dir, keep=("path",))
     return _spread_by(pts, "path")
+
+
+def pickup_isolation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance of every pickup location to the nearest other one, however far: shows outliers and typing errors.
+
+    A location is a pair of coordinates with ``n`` pickups; ``id`` is the lowest of theirs.
+    """
+    places = xy(spark, tables_dir).groupBy("x", "y").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"))
+    return nearest_other(materialize(places)).select("id", F.col("x").alias("lat"), F.col("y").alias("lon"), "n", "dist")

@@ -75,12 +75,8 @@ def merge_record_labels(
     last = before[-1] if before else None
     run = 0 if last is None else last + 1
     landed = lines if cutoff is None else lines.where(F.col("landed_at") <= F.lit(cutoff))
-    added = landed.select("path").distinct()
-    if before:
-        merged = spark.read.schema("path string").parquet(*[f"{state_dir}/paths/run={r}" for r in before])
-        added = added.join(merged, "path", "left_anti")
     # Fixed once, so the lines merged and the paths recorded describe the same files.
-    added = materialize(added)
+    added = materialize(storage.paths_not_taken(landed, f"{state_dir}/paths", before))
     bucket = F.pmod(F.xxhash64("record_id"), F.lit(buckets)).cast("int").alias("bucket")
     new = materialize(newest_labels(lines.join(added, "path", "left_semi")).select("*", bucket))
     touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]

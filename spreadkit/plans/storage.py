@@ -51,3 +51,12 @@ def write_version(df: DataFrame, table_dir: str, version: int) -> None:
     spark = df.sparkSession
     marker = spark.range(1).select(F.lit(version).alias("version"))
     marker.write.mode("overwrite").parquet(f"{table_dir}/_commits/v={version}")
+
+
+def paths_not_taken(lines: DataFrame, ledger_dir: str, runs: list[int]) -> DataFrame:
+    """The paths of ``lines`` that none of the finished ``runs`` has recorded in ``ledger_dir/run=<n>``."""
+    paths = lines.select("path").distinct()
+    if not runs:
+        return paths
+    taken = lines.sparkSession.read.schema("path string").parquet(*[f"{ledger_dir}/run={r}" for r in runs])
+    return paths.join(taken, "path", "left_anti")
