@@ -94,10 +94,20 @@ LEADS = [
     f"{verb} under {the}" for verb in ("", "licensed", "released", "distributed", "available")
     for the in ("", "the", "a", "an", "the terms of the")
 ]
+# These may also stand before a bare identifier.
+IDENTIFIER_LEADS = [
+    "SPDX-License-Identifier:", "License:",
+    *(f"{verb} under" for verb in ("licensed", "dual-licensed", "released", "distributed", "available")),
+]
+# Begins templates that count only right after another notice, as in "MIT or Apache-2.0".
+JOINED = "…"
+JOINING = [f"{word} {the}" for word in ("", "and", "or") for the in ("", "the")]
 for _license, _names in NAMES.items():
     _notices = TEMPLATES.setdefault(_license, [])
+    _identifiers = [f"{_license}{end}" for end in ("", "-only", "-or-later")]
     _notices += [f"{lead} «{name}»" for name in _names for lead in LEADS]
-    _notices += [f"{lead} «{_license}{end}»" for lead in ("SPDX-License-Identifier:", "License:") for end in ("", "-only", "-or-later")]
+    _notices += [f"{lead} «{name}»" for name in _identifiers for lead in IDENTIFIER_LEADS]
+    _notices += [f"{JOINED} {lead} «{name}»" for name in [*_names, *_identifiers] for lead in JOINING]
 # Full texts, each with the words that tell it from similar ones.
 FULL_TEXTS = {
     "Apache-2.0": "Apache License Version 2.0",
@@ -124,7 +134,18 @@ for _license, _telling in FULL_TEXTS.items():
 COVERAGE = 0.85
 WORD = re.compile(r"[^\W_]+(?:[.+-][^\W_]+)*")
 
-FOUND = "array<struct<license:string,start:int,end:int,coverage:double>>"
+# What may stand between a notice and one joined to it.
+BETWEEN = re.compile(r"[\s,/]*")
+
+FOUND = "array<struct<license:string,kind:string,start:int,end:int,coverage:double>>"
+KINDS = ("full text", "header", "text")
+
+
+def license_and_kind(name: str) -> tuple[str, str]:
+    """The license that a template's name stands for, and whether it is named, or quoted by header or text."""
+    kind = next((k for k in KINDS if name.endswith(f" {k}")), "name")
+    license = name.removesuffix(f" {kind}")
+    return re.sub(r"(GPL-\d)\Z", r"\1.0", license), kind
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -172,6 +193,7 @@ class Template:
         pieces = re.split("[«»]", text.lower().replace("licence", "license"))
         parts = [WORD.findall(piece) for piece in (pieces if len(pieces) == 3 else ("", "", text.lower()))]
         self.name, self.words = name, sum(parts, [])
+        self.joined = text.startswith(JOINED)
         self.telling, self.begin = parts[1], len(parts[0])
         self.spare = int(len(self.words) * (1 - coverage))
         self.places: dict[str, list[int]] = {}
@@ -234,7 +256,7 @@ class LicenseFinder:
         return found
 
     def find(self, text: str | None) -> list[tuple[str, int, int, float]]:
-        """Notices (license, start, end, coverage); where several overlap, the longest template's."""
+        """Notices (template, start, end, coverage); where several overlap, the one with most words in a row."""
         low = (text or "").lower()
         if len(low) != len(text or ""):  # a letter whose lower case has more characters
             low = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
@@ -247,27 +269,55 @@ class LicenseFinder:
         at: dict[str, list[int]] = {}
         for i, word in enumerate(words):
             at.setdefault(word, []).append(i)
-        found = [
-            (len(t.words), t.name, spans[first][0], spans[end - 1][1], share)
-            for t in likely for first, end, share in self._notices(words, at, t)
-        ]
+
+        def matches(joined: bool) -> list[tuple[float, str, int, int, float]]:
+            # Words that match weigh for a notice, words between them against it.
+            return [
+                (2 * share * len(t.words) - (end - first), t.name, spans[first][0], spans[end - 1][1], share)
+                for t in likely if t.joined == joined for first, end, share in self._notices(words, at, t)
+            ]
+
         kept: list[tuple[str, int, int, float]] = []
-        for _, name, start, end, share in sorted(found, key=lambda f: (-f[0] * f[4], f[2], f[1])):
+        for _, name, start, end, share in sorted(matches(False), key=lambda f: (-f[0], f[2], f[1])):
             if all(end <= s or e <= start for _, s, e, _ in kept):
                 kept.append((name, start, end, share))
-        return sorted(kept, key=lambda k: k[1])
+        kept.sort(key=lambda k: k[1])
+        return self._with_joined(low, kept, matches(True)) if kept else []
+
+    @staticmethod
+    def _with_joined(
+        text: str, kept: list[tuple[str, int, int, float]], joined: list[tuple[float, str, int, int, float]]
+    ) -> list[tuple[str, int, int, float]]:
+        """Add further licenses named right after a notice, one after the other; the longest name counts."""
+        joined.sort(key=lambda f: (f[2], -f[0], f[1]))
+        starts, out = [f[2] for f in joined], []
+        for i, notice in enumerate(kept):
+            out.append(notice)
+            limit = kept[i + 1][1] if i + 1 < len(kept) else len(text)
+            while True:
+                end = BETWEEN.match(text, out[-1][2]).end()
+                k = bisect_left(starts, end)
+                while k < len(joined) and starts[k] == end and joined[k][3] > limit:
+                    k += 1
+                if k == len(joined) or starts[k] != end:
+                    break
+                out.append(joined[k][1:])
+        return out
 
 
 def license_notices(text: Column, templates: dict[str, str | list[str]] = TEMPLATES, coverage: float = COVERAGE) -> Column:
-    """License notices of each whole text, with positions in characters; null texts have none."""
+    """License notices of each whole text, with positions in characters; null texts have none.
+
+    ``license`` is the license's identifier, ``kind`` how it is stated: by name, header or text. Each license of a
+    choice ("MIT or Apache-2.0") is a notice. Time grows with a text's length, also for very long ones.
+    """
 
     @pandas_udf(FOUND)
     def notices(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         finder = LicenseFinder(templates, coverage)
         for texts in batches:
-            yield pd.Series(
-                [[dict(zip(("license", "start", "end", "coverage"), f)) for f in finder.find(t)] for t in texts],
-                dtype=object,
-            )
+            rows = [[(*license_and_kind(name), *place) for name, *place in finder.find(t)] for t in texts]
+            fields = ("license", "kind", "start", "end", "coverage")
+            yield pd.Series([[dict(zip(fields, r)) for r in found] for found in rows], dtype=object)
 
     return notices(text)

@@ -169,6 +169,24 @@ def test_licenses_are_told_apart_by_name_and_version():
     assert [[f[0] for f in finder.find(text)] for text in wanted] == [[name] for name in wanted.values()]
 
 
+def test_every_license_of_a_choice_is_found():
+    finder = licenses.LicenseFinder(licenses.TEMPLATES, licenses.COVERAGE)
+    for text, wanted in {
+        "Licensed under the MIT license and Apache 2.0": ["MIT", "Apache-2.0"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+        "dual-licensed under MIT or Apache-2.0": ["MIT", "Apache-2.0"],
+        "Licensed under MIT/Apache-2.0.": ["MIT", "Apache-2.0"],
+        "Released under the MIT License, the BSD 3-Clause or the GPL version 3, at your option": ["MIT", "BSD-3-Clause", "GPL-3.0"],
+        "Released under the MIT License. Apache 2.0 was released later.": ["MIT"],
+        "We compared MIT or Apache 2.0 with others.": [],
+    }.items():
+        found = finder.find(text)
+        assert [licenses.license_and_kind(f[0])[0] for f in found] == wanted, text
+        assert all(a[2] <= b[1] for a, b in zip(found, found[1:]))
+    assert licenses.license_and_kind("GPL-3 full text") == ("GPL-3.0", "full text")
+    assert licenses.license_and_kind("MIT") == ("MIT", "name")
+
+
 def test_license_notices_close_together_are_all_found():
     finder = licenses.LicenseFinder(licenses.TEMPLATES, licenses.COVERAGE)
     text = " ".join(f"part{i} Licensed under the Apache License, Version 2.0." for i in range(5))
