@@ -3,13 +3,15 @@
     python -m spreadkit.plans.cli class-frequency --input /landing/labels --output /out --k 7
     python -m spreadkit.plans.cli ingest-points --input /landing/pickups --points /out/p --quarantine /out/q --d 2 --names lat,lon
     python -m spreadkit.plans.cli upsert-class-counts --lines /tables/class_lines.parquet --state /state --cutoff 2026-01-31T23:59:59.999999+00:00
+    python -m spreadkit.plans.cli label-conflicts --lines /tables/class_lines.parquet --output /out/conflicts
     python -m spreadkit.plans.cli diameter --lines /tables/pickup_lines.parquet --k-sample 100 --seed 7 --k-centers 8
     python -m spreadkit.plans.cli diameter --input /landing/pickups --pattern '2026-0[1-6]-*/*.csv'
     python -m spreadkit.plans.cli hull-diameter --lines /tables/pickup_lines.parquet --hull /out/hull
     python -m spreadkit.plans.cli diversity --lines /tables/vector_lines.parquet --k 8 --L 16 --d 8
 
 Each command prints one JSON object: the job's reported values and elapsed seconds per step,
-plus the rows of its result when that result is small (a report, not a table).
+plus the rows of its result. A result of more than ``SMALL_RESULT_ROWS`` rows is written to a new folder
+under the checkpoint root instead, which the summary names.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spreadkit.plans import jobs
+from spreadkit.plans import jobs, storage
+from spreadkit.plans.label_conflicts import label_conflict_job
 from spreadkit.sources.text import number_lines
 
 SMALL_RESULT_ROWS = 1000
@@ -59,6 +62,10 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--state", required=True)
     p.add_argument("--cutoff", default=None, help="ISO-8601 landing-time cutoff (default: none)")
 
+    p = sub.add_parser("label-conflicts", help="find record ids that carry several classes")
+    p.add_argument("--lines", required=True)
+    p.add_argument("--output", required=True)
+
     p = sub.add_parser("diameter", help="exact, sampled and k-center diameters of 2-D points")
     _add_point_input(p)
     p.add_argument("--k-sample", type=int, default=100)
@@ -102,6 +109,9 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
         lines = spark.read.parquet(args.lines).select("path", "landed_at", "line")
         version = jobs.upsert_class_counts(spark, lines, args.state, cutoff)
         return {"command": args.command, "version": version}
+    elif args.command == "label-conflicts":
+        report = label_conflict_job(spark, spark.read.parquet(args.lines), args.output)
+        report.values.pop("conflicts", None)
     elif args.command == "diameter":
         report = jobs.diameter_job(spark, _point_lines(spark, args), args.k_sample, args.seed, args.k_centers)
     elif args.command == "hull-diameter":
@@ -115,6 +125,9 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
     rows = report.result.limit(SMALL_RESULT_ROWS + 1).collect()
     if len(rows) <= SMALL_RESULT_ROWS:
         summary["result"] = [_jsonable(r.asDict()) for r in rows]
+    else:
+        summary["result_path"] = storage.new_work_dir(spark, f"{args.command}-result")
+        report.result.write.parquet(summary["result_path"])
     return summary
 
 

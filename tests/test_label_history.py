@@ -7,10 +7,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from spreadkit.operators.isolation import nearest_other
-from spreadkit.plans import label_conflicts, labels, monthly, pickups
+from spreadkit.plans import cli, label_conflicts, labels, monthly, pickups
 
 UTC = dt.timezone.utc
 LINES = "line_id long, path string, landed_at timestamp, line string"
@@ -34,6 +33,20 @@ def test_conflicting_labels(spark, tables, tmp_path):
     assert written == {(i, c): n for i, found in several.items() for c, n in found.items()}
 
 
+def test_large_results_of_commands_are_written(spark, tmp_path, monkeypatch):
+    data = [(i, "p", None, f"{i} a {i} b 9 c") for i in (7, 8, 9)]
+    spark.createDataFrame(data, LINES).write.parquet(str(tmp_path / "lines"))
+    command = ["label-conflicts", "--lines", str(tmp_path / "lines"), "--output", str(tmp_path / "out")]
+    found = cli.run(command, spark)
+    want = [("a", "b", 3), ("a", "c", 1), ("b", "c", 1)]
+    assert found["values"] == {"ids_in_conflict": 3, "ids": 3}
+    assert sorted(tuple(r.values()) for r in found["result"]) == want
+    monkeypatch.setattr(cli, "SMALL_RESULT_ROWS", 2)
+    found = cli.run(command, spark)
+    assert "result" not in found
+    assert sorted(tuple(r) for r in spark.read.parquet(found["result_path"]).collect()) == want
+
+
 def test_months_add_up_to_all_records(spark, tables):
     got = labels.monthly_class_report_job(spark, tables).collect()
     assert all(r["n_published"] <= r["n"] for r in got)
