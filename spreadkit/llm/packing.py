@@ -39,6 +39,8 @@ CACHED_WORDS = 250_000
 CACHED_CHUNK_CHARS = 64
 # Texts encoded together, unless a single one is longer.
 ENCODED_CHARS = 1_000_000
+# New words encoded in one call; the library needs far more room for them than their ids take.
+LEARNED_WORDS = 5_000
 # Stands between new words when they are encoded together.
 BREAK = "\x01"
 # The break, and characters that only Python's split() takes for white space.
@@ -78,11 +80,13 @@ class WordTokenizer:
         return np.array(found[0].ids, "<u4")
 
     def _learn_words(self, new: list[str]) -> None:
-        """Encode words in one call and cut their ids at the breaks between them."""
-        ids = self._library(f" {BREAK} ".join(new))
-        cuts = np.flatnonzero(ids == self._break)
-        begin, packed = [0, *(4 * cuts + 4).tolist()], ids.tobytes()
-        self._words.update((w, packed[b:e]) for w, b, e in zip(new, begin, [*(4 * cuts).tolist(), None]))
+        """Encode many words in one call and cut their ids at the breaks between them."""
+        for first in range(0, len(new), LEARNED_WORDS):
+            part = new[first:first + LEARNED_WORDS]
+            ids = self._library(f" {BREAK} ".join(part))
+            cuts = np.flatnonzero(ids == self._break)
+            begin, packed = [0, *(4 * cuts + 4).tolist()], ids.tobytes()
+            self._words.update((w, packed[b:e]) for w, b, e in zip(part, begin, [*(4 * cuts).tolist(), None]))
 
     def _learn(self, chunks: list[str]) -> None:
         # Frequent words come up early, so the later half is the one to forget.
