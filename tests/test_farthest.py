@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spreadkit.operators import farthest as FP
 from spreadkit.operators import selection as SEL
+from spreadkit.plans import vectors
 from tests import brute
 
 
@@ -65,3 +66,21 @@ def test_extreme_lengths(spark):
     far = {0: [1e300, 0.0], 1: [1e-300, 0.0], 2: [0.0, 0.0]}
     assert FP.diameter_exact(table(spark, {1: far[1], 2: far[2]}), 2).head()[0] == 0.0
     assert FP.farthest_pair(table(spark, {5: [2.0, 2.0], 3: [2.0, 2.0], 4: [2.0, 2.0]}), 2).head()[:2] == (3, 4)
+
+
+@pytest.fixture
+def partly_unusable(spark, tmp_path):
+    """A table of stored vectors with short, empty, null and infinite ones among them; its usable points."""
+    rng = np.random.default_rng(5)
+    points = dict(enumerate(rng.normal(size=(60, vectors.D)).tolist()))
+    bad = [[1.0] * (vectors.D - 1), [], None, [math.inf] * vectors.D, [None] * vectors.D]
+    rows = [*points.items(), *enumerate(bad * 4, start=100)]
+    df = spark.createDataFrame(rows, "vec_id bigint, vec array<double>")
+    df.repartition(1).write.parquet(str(tmp_path / "feature_vectors.parquet"))
+    return str(tmp_path), points
+
+
+def test_matching_leaves_unusable_vectors_out(spark, partly_unusable):
+    folder, points = partly_unusable
+    picked = vectors.vector_greedy_matching(spark, folder).orderBy("rank").collect()
+    assert [r["id"] for r in picked] == brute.greedy_matching(points, vectors.K_PICK)
