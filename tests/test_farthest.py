@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spreadkit.operators import farthest as FP
+from spreadkit.operators import pairs as P
 from spreadkit.operators import selection as SEL
 from spreadkit.plans import vectors
 from tests import brute
@@ -84,3 +85,21 @@ def test_matching_leaves_unusable_vectors_out(spark, partly_unusable):
     folder, points = partly_unusable
     picked = vectors.vector_greedy_matching(spark, folder).orderBy("rank").collect()
     assert [r["id"] for r in picked] == brute.greedy_matching(points, vectors.K_PICK)
+
+
+def test_listing_pairs_moves_each_point_to_few_tiles(spark, monkeypatch):
+    tiles, laid = P._tiles, []
+    monkeypatch.setattr(P, "_tiles", lambda *a: laid.append(tiles(*a)) or laid[-1])
+    P.pairwise_distances(spark.range(18_000).selectExpr("id", "array(double(id)) AS vec"), 1)
+    assert laid[0].count() <= 6 * 18_000
+
+
+def test_pairs_leave_in_batches(spark, monkeypatch):
+    monkeypatch.setattr(P, "PAIRS_PER_BATCH", 1_000)
+    held = np.random.default_rng(2).normal(size=(500, 2))
+    for block_rows in (None, 200):
+        found = P.pairwise_distances(table(spark, dict(enumerate(held.tolist()))), 2, block_rows).toPandas()
+        assert len(found) == 500 * 499 // 2 and (found["id_a"] < found["id_b"]).all()
+        assert not found.duplicated(["id_a", "id_b"]).any()
+        want = np.linalg.norm(held[found["id_a"]] - held[found["id_b"]], axis=1)
+        assert found["dist"].to_numpy() == pytest.approx(want, rel=1e-12)
