@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spreadkit.operators import farthest as FP
+from spreadkit.operators import kernels
 from spreadkit.operators import pairs as P
 from spreadkit.operators import selection as SEL
 from spreadkit.plans import vectors
@@ -103,3 +104,11 @@ def test_pairs_leave_in_batches(spark, monkeypatch):
         assert not found.duplicated(["id_a", "id_b"]).any()
         want = np.linalg.norm(held[found["id_a"]] - held[found["id_b"]], axis=1)
         assert found["dist"].to_numpy() == pytest.approx(want, rel=1e-12)
+
+
+@pytest.mark.parametrize("kind", ["grid", "sphere", "outliers", "copies"])
+def test_sums_of_distances_keep_their_digits(kind):
+    points = np.array(list(made_up_points(kind, 700).values())) + 1e6
+    want = np.sqrt(kernels.sq_dist_block(points, points))
+    assert kernels.sum_of_distances(points, points, True, columns=300) == pytest.approx(want.sum() / 2, rel=1e-12)
+    assert kernels.sum_of_distances(points[:300], points[300:], False) == pytest.approx(want[:300, 300:].sum(), rel=1e-12)
