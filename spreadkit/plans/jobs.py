@@ -214,7 +214,7 @@ def upsert_class_counts(spark: SparkSession, lines: DataFrame, state_dir: str, c
     # The run's new paths are fixed once (written to the checkpoint folder), so the lines
     # counted and the ledger written below describe exactly the same files.
     added = materialize(candidates)
-    todo = lines.join(added, "path", "left_semi")
+    todo = storage.lines_of(lines, added)
     new_counts = C.class_counts(C.tokenize_classes(todo.select("line"), line_id=None))
     if prev is not None:
         old_counts = storage.read_version(spark, counts_dir, prev)

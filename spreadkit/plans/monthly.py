@@ -66,7 +66,7 @@ def restate_months(spark: SparkSession, lines: DataFrame, state_dir: str, cutoff
     # Fixed once, so the lines counted and the paths recorded describe the same files.
     added = materialize(storage.paths_not_taken(landed, f"{state_dir}/paths", before))
     part = F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("none")).alias("part")
-    new = materialize(month_counts(spread(lines.join(added, "path", "left_semi"))))
+    new = materialize(month_counts(spread(storage.lines_of(lines, added))))
     touched = [r["part"] for r in new.select(part).distinct().collect()]
 
     held = _held(spark, state_dir, last)

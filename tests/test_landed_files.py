@@ -121,3 +121,19 @@ def test_a_run_rewrites_only_the_buckets_it_touches(spark):
     got = {r["record_id"]: (r["class"], r["n"]) for r in record_labels.current_labels(spark, state).collect()}
     assert len(got) == 199 and got[7] == ("old", 2) and got[8] == ("newer", 3) and got[9] == ("old", 1)
     assert record_labels.current_labels(spark, storage.new_work_dir(spark, "none")).count() == 0
+
+
+def test_lines_stay_in_place_when_new_files_are_taken(spark, monkeypatch):
+    lines = spark.range(100).selectExpr("concat('f', id % 10) AS path", "id AS line_id")
+    paths = spark.createDataFrame([("f1",), ("f7",)], "path string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As if the lines were too many for Spark to think of a broadcast by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for most, moves in ((2, False), (1, True)):
+            monkeypatch.setattr(storage, "MAX_BROADCAST_PATHS", most)
+            found = storage.lines_of(lines, paths)
+            assert {r["line_id"] % 10 for r in found.collect()} == {1, 7} and found.count() == 20
+            assert ("hashpartitioning(path" in found._jdf.queryExecution().toString()) == moves
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
