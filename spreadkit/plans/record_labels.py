@@ -63,6 +63,12 @@ def _holders(spark: SparkSession, state_dir: str, version: int | None) -> dict[i
     return {r["bucket"]: r["run"] for r in storage.read_version(spark, f"{state_dir}/manifest", version).collect()}
 
 
+def _merged(rows: DataFrame, buckets: int) -> DataFrame:
+    """One row per record id. Dealt out by bucket first, so that rows move once for both merging and writing."""
+    dealt = rows.repartition(buckets, "bucket")
+    return dealt.groupBy("bucket", "record_id").agg(F.max("newest").alias("newest"), F.sum("n").alias("n"))
+
+
 def merge_record_labels(
     spark: SparkSession, lines: DataFrame, state_dir: str, cutoff: datetime | None = None, buckets: int = BUCKETS
 ) -> int:
@@ -78,15 +84,13 @@ def merge_record_labels(
     # Fixed once, so the lines merged and the paths recorded describe the same files.
     added = materialize(storage.paths_not_taken(landed, f"{state_dir}/paths", before))
     bucket = F.pmod(F.xxhash64("record_id"), F.lit(buckets)).cast("int").alias("bucket")
-    new = materialize(newest_labels(lines.join(added, "path", "left_semi")).select("*", bucket))
+    new = materialize(newest_labels(storage.lines_of(lines, added)).select("*", bucket))
     touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
 
     held = _holders(spark, state_dir, last)
     old = _read_buckets(spark, state_dir, {b: held[b] for b in touched if b in held})
-    both = old.select("*", bucket).unionByName(new).groupBy("bucket", "record_id").agg(
-        F.max("newest").alias("newest"), F.sum("n").alias("n")
-    )
-    both.repartition(buckets, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{state_dir}/labels/run={run}")
+    both = _merged(old.select("*", bucket).unionByName(new), buckets)
+    both.write.mode("overwrite").partitionBy("bucket").parquet(f"{state_dir}/labels/run={run}", compression="zstd")
     added.write.mode("overwrite").parquet(f"{state_dir}/paths/run={run}")
     held |= dict.fromkeys(touched, run)
     storage.write_version(spark.createDataFrame(sorted(held.items()), "bucket int, run int"), manifest, run)

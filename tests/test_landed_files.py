@@ -137,3 +137,10 @@ def test_lines_stay_in_place_when_new_files_are_taken(spark, monkeypatch):
             assert ("hashpartitioning(path" in found._jdf.queryExecution().toString()) == moves
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_stored_labels_move_once_in_a_run(spark):
+    rows = spark.createDataFrame([(1, None, 2, 0), (1, None, 3, 0), (2, None, 1, 1)], f"{record_labels.STORED}, bucket int")
+    merged = record_labels._merged(rows, 2)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert {(r["record_id"], r["n"]) for r in merged.collect()} == {(1, 5), (2, 1)}
