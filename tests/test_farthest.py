@@ -88,6 +88,13 @@ def test_matching_leaves_unusable_vectors_out(spark, partly_unusable):
     assert [r["id"] for r in picked] == brute.greedy_matching(points, vectors.K_PICK)
 
 
+def test_matching_score_leaves_unusable_vectors_out(spark, partly_unusable):
+    folder, points = partly_unusable
+    held = [points[i] for i in brute.greedy_matching(points, vectors.K_PICK)]
+    want = np.mean([math.dist(a, b) for i, a in enumerate(held) for b in held[i + 1:]])
+    assert vectors.greedy_matching_score(spark, folder).head()[0] == pytest.approx(want, rel=1e-12)
+
+
 def test_listing_pairs_moves_each_point_to_few_tiles(spark, monkeypatch):
     tiles, laid = P._tiles, []
     monkeypatch.setattr(P, "_tiles", lambda *a: laid.append(tiles(*a)) or laid[-1])
