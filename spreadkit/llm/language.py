@@ -32,8 +32,8 @@ FIRST_TEXTS = 16
 REJECT_DEVIATIONS = 6.0
 # Short texts, and texts with numbers or codes among their words, vary by this many bits at least.
 LEAST_DEVIATION = 0.4
-# Characters scored at once.
-BLOCK_CHARS = 1_000_000
+# Characters scored at once, unless a single text is longer. Each takes about 100 bytes meanwhile.
+BLOCK_CHARS = 200_000
 
 GRAMS = "lang string, gram bigint, n bigint"
 RESULT = "lang string, score double, cross_entropy double, rejected boolean"

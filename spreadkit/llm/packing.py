@@ -19,7 +19,8 @@ from operator import add
 from typing import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ CACHED_WORDS = 250_000
 CACHED_CHUNK_CHARS = 64
 # Texts encoded together, unless a single one is longer.
 ENCODED_CHARS = 1_000_000
+# Pieces that leave a task together, of at most SEQUENCE_TOKENS ids each.
+WRITTEN_PIECES = 1_000
 # New words encoded in one call; the library needs far more room for them than their ids take.
 LEARNED_WORDS = 5_000
 # Stands between new words when they are encoded together.
@@ -195,40 +198,48 @@ def pack(
     packed row by row. An empty table gives no rows. Other columns are ignored.
     """
 
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path(folder, name))
         next_sequence = TaskContext.get().partitionId() << 32
-        ids: list[int] = []
+        ids: list[int | None] = []
         tokens: list[np.ndarray] = []
         held = 0
 
-        def flush() -> pd.DataFrame:
+        def flush() -> Iterator[pa.RecordBatch]:
             nonlocal held, next_sequence
             lengths = np.array([len(t) for t in tokens], dtype=np.int64)
-            rows = [
-                (ids[doc], start, length, int(lengths[doc]), next_sequence + seq, offset,
-                 tokens[doc][start:start + length].tobytes())
-                for doc, start, length, seq, offset in assign(lengths, size)
-            ]
+            pieces = assign(lengths, size)
+            for first in range(0, len(pieces), WRITTEN_PIECES):
+                docs_, starts, sizes, sequences, offsets = zip(*pieces[first:first + WRITTEN_PIECES])
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": pa.array([ids[doc] for doc in docs_], pa.int64()),
+                    "start": pa.array(starts, pa.int64()),
+                    "length": pa.array(sizes, pa.int64()),
+                    "doc_tokens": pa.array(lengths[list(docs_)]),
+                    "sequence_id": pa.array([next_sequence + seq for seq in sequences], pa.int64()),
+                    "offset": pa.array(offsets, pa.int64()),
+                    "ids": pa.array([tokens[d][s:s + n].tobytes() for d, s, n in zip(docs_, starts, sizes)], pa.binary()),
+                })
             next_sequence += len(sequence_room(int(lengths.sum()), size))
             ids.clear()
             tokens.clear()
             held = 0
-            columns = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
-            out = pd.DataFrame(rows, columns=columns)
-            return out.astype({"doc_id": "Int64"})
 
         closing = np.array([END_ID], "<u4")
-        for batch in batches:
-            sizes = batch["text"].str.len().fillna(0).cumsum()
-            for _, part in batch.groupby(sizes // ENCODED_CHARS):
-                for doc, found in zip(part["doc_id"], tokenizer.encode(part["text"].tolist())):
-                    ids.append(None if pd.isna(doc) else int(doc))
+        for batch in filter(len, batches):
+            # Only one block of texts at a time becomes Python strings.
+            chars = pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+            block = np.cumsum(chars, dtype=np.int64) // ENCODED_CHARS
+            cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(batch)]
+            for first, end in zip(cuts, cuts[1:]):
+                part = batch.slice(first, end - first)
+                ids += part["doc_id"].to_pylist()
+                for found in tokenizer.encode(part["text"].to_pylist()):
                     tokens.append(np.concatenate([found, closing]))
                     held += len(found) + 1
                 if held >= BLOCK_TOKENS:
-                    yield flush()
+                    yield from flush()
         if held:
-            yield flush()
+            yield from flush()
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(packed, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(packed, PIECES)

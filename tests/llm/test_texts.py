@@ -4,6 +4,7 @@ Credentials, control strings and chat turns here are made up for the tests.
 """
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -57,6 +58,24 @@ def test_packing_keeps_every_token_once_without_padding(spark):
     assert packing.pack(docs.limit(0)).count() == 0
 
 
+def test_packing_in_many_blocks_keeps_ids_and_tokens(spark, monkeypatch):
+    monkeypatch.setattr(packing, "ENCODED_CHARS", 50)
+    monkeypatch.setattr(packing, "BLOCK_TOKENS", 200)
+    monkeypatch.setattr(packing, "WRITTEN_PIECES", 3)
+    rows = [(None if i % 7 == 3 else 2**60 + i, f"word{i} " * (i % 9)) for i in range(60)]
+    want = tokenizer(packing.VOCABULARY)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    pieces = packing.pack(docs, size=16).collect()
+    for doc, text in rows:
+        if doc is not None:
+            own = sorted((p for p in pieces if p["doc_id"] == doc), key=lambda p: p["start"])
+            ids = np.frombuffer(b"".join(p["ids"] for p in own), "<u4").tolist()
+            assert ids == want.encode(text, add_special_tokens=False).ids + [1]
+    places = {(p["sequence_id"], p["offset"]) for p in pieces}
+    assert len(places) == len(pieces)
+    assert sum(p["length"] for p in pieces) == sum(len(want.encode(t, add_special_tokens=False).ids) + 1 for _, t in rows)
+
+
 def test_word_tokenizer_forgets_and_learns_again(monkeypatch):
     monkeypatch.setattr(packing, "CACHED_CHUNKS", 20)
     monkeypatch.setattr(packing, "CACHED_WORDS", 10)
@@ -224,6 +243,19 @@ def test_quality_counts_all_parts_of_a_long_text():
     assert classifier.difference(f"{first} {later}") < 0
 
 
+def test_scoring_languages_takes_bounded_memory():
+    counts = {lang: np.unique(language.grams(f"{lang} words " * 50), return_counts=True) for lang in "abcdefgh"}
+    models = language.LanguageModels(counts)
+    texts_ = [f"{'abcdefgh'[i % 8]} words {i} " * 100 for i in range(1000)]
+    tracemalloc.start()
+    found = models.cross_entropy(texts_)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40_000_000
+    alone = np.concatenate([models.cross_entropy([t]) for t in texts_[::100]])
+    assert np.allclose(found[::100], alone, rtol=1e-6)
+
+
 def test_every_language_is_learned(spark):
     # Made-up languages: 210 of one text each, and a larger one of three long texts with many copies.
     rows = [(f"word{i} " * 30, f"l{i}") for i in range(210)] + [(f"copy {i % 3} " * 500, "copies") for i in range(300)]
