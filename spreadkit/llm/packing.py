@@ -13,10 +13,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
-from itertools import chain
-from operator import add
-from typing import Iterator
+from typing import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadkit.llm.bpe import tokenizer_path
+from spreadkit.llm.bpe import byte_symbols, tokenizer_path
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
@@ -34,22 +33,23 @@ SEQUENCE_TOKENS = 2048
 BLOCK_TOKENS = 4_000_000
 # Cost of a piece of n tokens, up to a factor: n + QUADRATIC * n * n.
 QUADRATIC = 1 / 4096
-# Entries of a worker's two caches, about 200 bytes apiece. Chunks are soon put together again from words.
-CACHED_CHUNKS = 150_000
+# Entries of a worker's caches, about 150 bytes apiece. Chunks other than plain words take longer to
+# encode, so they have a cache of their own and stay when words are forgotten.
 CACHED_WORDS = 250_000
-CACHED_CHUNK_CHARS = 64
+CACHED_CHUNKS = 20_000
+CACHED_CHUNK_BYTES = 64
 # Texts encoded together, unless a single one is longer.
-ENCODED_CHARS = 1_000_000
+ENCODED_CHARS = 2_000_000
 # Pieces that leave a task together, of at most SEQUENCE_TOKENS ids each.
 WRITTEN_PIECES = 1_000
-# New words encoded in one call; the library needs far more room for them than their ids take.
-LEARNED_WORDS = 5_000
-# Stands between new words when they are encoded together.
-BREAK = "\x01"
-# The break, and characters that only Python's split() takes for white space.
-RESERVED = re.compile("[\x01\x1c-\x1f]")
-# Latin letters, then ASCII punctuation: the vocabulary takes these apart and ignores case.
-PLAIN_CHUNK = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+# Latin letters or ASCII punctuation alone: the vocabulary neither changes nor divides these, except for case.
+PLAIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[!-/:-@\[-`{-~]+")
+BYTES = np.arange(256)
+PUNCTUATION = np.isin(BYTES, [b for b in range(33, 127) if not chr(b).isalnum()])
+LETTER_OR_DIGIT = np.isin(BYTES, [b for b in range(128) if chr(b).isalnum()])
+# In UTF-8, the letters from À to ÿ are this byte and one of those.
+LATIN = 0xC3
+LATIN_LETTER = (BYTES >= 0x80) & (BYTES < 0xC0) & (BYTES != 0x97) & (BYTES != 0xB7)
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
@@ -57,12 +57,52 @@ PIECES = (
 )
 
 
+def spread_words(texts: pa.Array) -> list[bytes]:
+    """The texts with a blank between each letter or digit and punctuation after it, in lower case.
+
+    The vocabulary always divides texts there, so their ids stay the same. Only capitals from A to Z
+    change, and only where no accent can follow that would combine with the small letter alone.
+    """
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    _, offsets, data = texts.buffers()
+    edges = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    if edges[0] == edges[-1]:
+        return [b""] * len(texts)
+    found = np.frombuffer(data, np.uint8)[edges[0]:edges[-1]]
+    after = np.append(found[1:], np.uint8(32))
+    lower = found + ((found - np.uint8(65) < 26) & ((after < 0x80) | (after == LATIN))) * np.uint8(32)
+    cuts = np.flatnonzero(PUNCTUATION[after])
+    last = found[cuts]
+    latin = LATIN_LETTER[last] & (found[cuts - 1] == LATIN) & (cuts > 0)
+    cuts = cuts[LETTER_OR_DIGIT[last] | latin] + 1
+    spread = np.insert(lower, cuts, np.uint8(32)).tobytes()
+    edges = edges - edges[0]
+    edges = (edges + np.searchsorted(cuts, edges)).tolist()
+    return [spread[begin:end] for begin, end in zip(edges, edges[1:])]
+
+
+class _Cache(dict):
+    """Packed ids of chunks, encoded on first use. Frequent ones come up early, so the later half is forgotten."""
+
+    def __init__(self, encode: Callable[[bytes], bytes], most: int):
+        super().__init__()
+        self._encode, self._most = encode, most
+
+    def __missing__(self, chunk: bytes) -> bytes:
+        ids = self._encode(chunk)
+        if len(chunk) <= CACHED_CHUNK_BYTES:
+            if len(self) >= self._most:
+                for _ in range(self._most // 2):
+                    self.popitem()
+            self[chunk] = ids
+        return ids
+
+
 class WordTokenizer:
     """Token ids of texts under a vocabulary that drops white space.
 
     White space never joins words there, so ids of a chunk between white space don't depend on
-    its neighbours and are cached. So are those of the words that chunks are made of. The library
-    encodes only words not seen before.
+    its neighbours and are cached. The library encodes only chunks not seen before.
     """
 
     def __init__(self, path: str):
@@ -72,64 +112,38 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._model = self._tokenizer.model
+        self._symbols = dict(enumerate(byte_symbols()))
+        self._packed = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
         added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
-        self._chunks: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {"": b""}
-        (self._break,) = self._library(BREAK)
+        self._added = "|".join(map(re.escape, added))
+        self._words = _Cache(self._word, CACHED_WORDS)
+        self._chunks = _Cache(lambda chunk: self._library(chunk.decode()), CACHED_CHUNKS)
 
-    def _library(self, text: str) -> np.ndarray:
+    def _library(self, text: str) -> bytes:
         found = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found[0].ids, "<u4")
-
-    def _learn_words(self, new: list[str]) -> None:
-        """Encode many words in one call and cut their ids at the breaks between them."""
-        for first in range(0, len(new), LEARNED_WORDS):
-            part = new[first:first + LEARNED_WORDS]
-            ids = self._library(f" {BREAK} ".join(part))
-            cuts = np.flatnonzero(ids == self._break)
-            begin, packed = [0, *(4 * cuts + 4).tolist()], ids.tobytes()
-            self._words.update((w, packed[b:e]) for w, b, e in zip(part, begin, [*(4 * cuts).tolist(), None]))
-
-    def _learn(self, chunks: list[str]) -> None:
-        # Frequent words come up early, so the later half is the one to forget.
-        while len(self._words) > CACHED_WORDS:
-            for _ in range(CACHED_WORDS // 2):
-                self._words.popitem()
-        words, plain = self._words, PLAIN_CHUNK.fullmatch
-        heads, tails = [], []
-        for chunk in chunks:
-            found = plain(chunk)
-            heads.append(found[1].lower() if found else chunk)
-            tails.append(found[2] if found else "")
-        new = set(heads).union(tails).difference(words)
-        if new:
-            self._learn_words(list(new))
-        ids = words.__getitem__
-        self._chunks.update(zip(chunks, map(add, map(ids, heads), map(ids, tails))))
-        for w in new:
-            if len(w) > CACHED_CHUNK_CHARS:
-                del words[w]
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        return array("I", found[0].ids).tobytes()
+
+    def _word(self, chunk: bytes) -> bytes:
+        """Ids of a chunk. Plain words need no preparation but lower case before the vocabulary's merges."""
+        word = chunk.decode()
+        if not (chunk.isalpha() or PLAIN_WORD.fullmatch(word)):
+            return self._chunks[chunk]
+        word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self._symbols)
+        return b"".join([self._packed[t.id] for t in self._model.tokenize(word)])
+
+    def encode(self, texts: pa.Array | list[str | None]) -> list[np.ndarray]:
         """Ids of each text; null counts as empty."""
-        texts = [t or "" for t in texts]
-        plain = [not (RESERVED.search(t) or self._added.search(t)) for t in texts]
-        split = [t.split() if p else [] for t, p in zip(texts, plain)]
-        chunks = self._chunks
-        if len(chunks) > CACHED_CHUNKS:
-            chunks.clear()
-        new = list(set(chain.from_iterable(split)).difference(chunks))
-        if new:
-            self._learn(new)
-        out = [
-            np.frombuffer(b"".join(map(chunks.__getitem__, words)), "<u4") if p else self._library(t)
-            for t, p, words in zip(texts, plain, split)
-        ]
-        for c in new:
-            if len(c) > CACHED_CHUNK_CHARS:
-                del chunks[c]
-        return out
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        ids = self._words.__getitem__
+        out = [b"".join(map(ids, text.split())) for text in spread_words(texts)]
+        if self._added:
+            # Added tokens are found in whole texts, before anything else.
+            for i in pc.indices_nonzero(pc.match_substring_regex(texts, self._added)).to_pylist():
+                out[i] = self._library(texts[i].as_py())
+        return [np.frombuffer(packed, "<u4") for packed in out]
 
 
 @lru_cache(maxsize=4)
@@ -227,14 +241,14 @@ def pack(
 
         closing = np.array([END_ID], "<u4")
         for batch in filter(len, batches):
-            # Only one block of texts at a time becomes Python strings.
+            # Only one block of texts at a time is taken apart.
             chars = pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
             block = np.cumsum(chars, dtype=np.int64) // ENCODED_CHARS
             cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(batch)]
             for first, end in zip(cuts, cuts[1:]):
                 part = batch.slice(first, end - first)
                 ids += part["doc_id"].to_pylist()
-                for found in tokenizer.encode(part["text"].to_pylist()):
+                for found in tokenizer.encode(part["text"]):
                     tokens.append(np.concatenate([found, closing]))
                     held += len(found) + 1
                 if held >= BLOCK_TOKENS:

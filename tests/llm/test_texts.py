@@ -7,6 +7,7 @@ import os
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -86,6 +87,16 @@ def test_word_tokenizer_forgets_and_learns_again(monkeypatch):
         assert words.encode([text])[0].tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+def test_words_are_encoded_once_whatever_stands_around_them():
+    words = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+    plain = tokenizer(packing.VOCABULARY)
+    found = ["Fire, fire. FIRE!? fire's (fire)", "été, été. été?", None, "J\u030c, j\u030c. W\u030a", ".fire"]
+    for text, ids in zip(found, words.encode(found)):
+        assert ids.tolist() == plain.encode(text or "", add_special_tokens=False).ids
+    spread = b" ".join(packing.spread_words(pa.array(found[:3]))).decode().split()
+    assert spread == "fire , fire . fire !? fire 's (fire ) été , été . été ?".split()
+
+
 def test_packing_balances_cost():
     lengths = np.random.default_rng(3).integers(1, 900, 3000)
     cost = {}
