@@ -1,7 +1,11 @@
-"""Tables written between stages, and connected components of large graphs."""
+"""Tables written between stages, memory of Python workers, and connected components of large graphs."""
 
 from __future__ import annotations
 
+from functools import wraps
+from typing import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +39,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return Scratch(df.sparkSession).write(df, name)
 
 
+def frees_memory(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """Let a function over Arrow batches return its memory to the system when a task is done.
+
+    Python workers stay for later tasks, and Arrow would keep the room of the largest batches.
+    """
+
+    @wraps(work)
+    def freeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return freeing
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from every node of ``links`` (columns ``a``, ``b``).
 

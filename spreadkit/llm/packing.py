@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadkit.llm.bpe import byte_symbols, tokenizer_path
+from spreadkit.llm.components import frees_memory
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
@@ -33,7 +34,7 @@ SEQUENCE_TOKENS = 2048
 BLOCK_TOKENS = 4_000_000
 # Cost of a piece of n tokens, up to a factor: n + QUADRATIC * n * n.
 QUADRATIC = 1 / 4096
-# Entries of a worker's caches, about 150 bytes apiece. Chunks other than plain words take longer to
+# Entries of a task's caches, about 150 bytes apiece. Chunks other than plain words take longer to
 # encode, so they have a cache of their own and stay when words are forgotten.
 CACHED_WORDS = 250_000
 CACHED_CHUNKS = 20_000
@@ -120,6 +121,11 @@ class WordTokenizer:
         self._words = _Cache(self._word, CACHED_WORDS)
         self._chunks = _Cache(lambda chunk: self._library(chunk.decode()), CACHED_CHUNKS)
 
+    def forget(self) -> None:
+        """Empty the caches. Other work of the same Python worker then has their room."""
+        self._words.clear()
+        self._chunks.clear()
+
     def _library(self, text: str) -> bytes:
         found = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return array("I", found[0].ids).tobytes()
@@ -212,6 +218,7 @@ def pack(
     packed row by row. An empty table gives no rows. Other columns are ignored.
     """
 
+    @frees_memory
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path(folder, name))
         next_sequence = TaskContext.get().partitionId() << 32
@@ -255,5 +262,6 @@ def pack(
                     yield from flush()
         if held:
             yield from flush()
+        tokenizer.forget()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(packed, PIECES)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import IntegerType
 
-from spreadkit.llm.components import Scratch, connected_components, written
+from spreadkit.llm.components import Scratch, connected_components, frees_memory, written
 
 # The most frequent n-grams, this many at most, are ordered by frequency; the others by hash. Any
 # fixed order gives the same links; this one keeps candidates few.
@@ -134,6 +134,7 @@ def _sets_of(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[list[n
 def gram_sets(docs: DataFrame, n: int) -> DataFrame:
     """``doc_id``, set size, packed n-gram hashes and the set's own hash for every document."""
 
+    @frees_memory
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets, table in _sets_of(batches, n):
             grams = pa.array([s.tobytes() for s in sets], pa.binary())
@@ -154,6 +155,7 @@ def frequent_grams(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
             kept = kept[np.argsort(-times[kept], kind="stable")[:FREQUENT_PER_BLOCK]]
         return pa.RecordBatch.from_pydict({"gram": grams[kept], "n": times[kept]})
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Equal sets that are counted together count once.
         different: dict[bytes, np.ndarray] = {}
@@ -199,6 +201,7 @@ def _differing_bits(a: bytes, b: bytes) -> int:
 def prefixes(docs: DataFrame, n: int, frequent: Broadcast, percent: int) -> DataFrame:
     """Every document's set size, set hash and the shortest prefix that a similar set must meet."""
 
+    @frees_memory
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, counts = frequent.value
         for sets, table in _sets_of(batches, n):

@@ -97,6 +97,18 @@ def test_words_are_encoded_once_whatever_stands_around_them():
     assert spread == "fire , fire . fire !? fire 's (fire ) été , été . été ?".split()
 
 
+def test_packing_leaves_no_words_in_python_workers(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    packed = packing.pack(texts(spark, [f"word{i} fire" for i in range(200)]))
+    assert packed.select("doc_id").distinct().count() == 200
+
+    def kept(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(packing.word_tokenizer(path)._words)]})
+
+    assert {r["n"] for r in spark.range(64).repartition(16).mapInArrow(kept, "n long").collect()} == {0}
+
+
 def test_packing_balances_cost():
     lengths = np.random.default_rng(3).integers(1, 900, 3000)
     cost = {}
